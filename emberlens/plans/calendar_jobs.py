@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from emberlens.functions.geo import mercator_x, mercator_y
 from emberlens.operators import temporal as t
 from emberlens.plans import inputs
+from emberlens.sources.fires import CLEAN_FIRES_SQL
+from emberlens.sources.reports import CLEAN_REPORTS_SQL
 
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,3 +138,144 @@ def reproject_fire_points(spark: SparkSession, data_dir: str) -> DataFrame:
     f = inputs.fires(spark, data_dir, ["fire_id", "lon", "lat"])
     return f.select("fire_id", mercator_x("lon").alias("x"), mercator_y("lat").alias("y"))
 
+
+
+# Reference SQL (DuckDB) over the raw tables, one statement per job above.
+_F = "WITH " + CLEAN_FIRES_SQL + "\n"
+_FR = "WITH " + CLEAN_FIRES_SQL + ",\n" + CLEAN_REPORTS_SQL + "\n"
+_SHARE = "round_even(CAST({n} AS DOUBLE) / {total} * 100 * 100, 0) / 100"
+
+DATASET_OVERVIEW_SQL = _F + """
+SELECT count(*) AS fire_count, min(acq_date) AS first_date, max(acq_date) AS last_date
+FROM clean_fires"""
+
+YEARLY_COUNTS_SQL = _F + "SELECT year, count(*) AS fire_count FROM clean_fires GROUP BY year"
+
+MONTHLY_SHARE_SQL = _F + f"""
+SELECT month, count(*) AS fire_count,
+       {_SHARE.format(n='count(*)', total='sum(count(*)) OVER ()')} AS percentage
+FROM clean_fires GROUP BY month"""
+
+DEKAD_COUNTS_SQL = _F + """
+SELECT month, ten_day, count(*) AS fire_count FROM clean_fires
+GROUP BY month, ten_day ORDER BY month, fire_count DESC, ten_day"""
+
+DEKAD_SUMMARY_SQL = _F + """
+SELECT count(*) AS n_groups, max(n) AS max_count
+FROM (SELECT count(*) AS n FROM clean_fires GROUP BY month, ten_day)"""
+
+YEARLY_FRP_STATS_SQL = _F + """
+SELECT year, avg(frp) AS frp_mean, stddev_samp(frp) AS frp_std, min(frp) AS frp_min,
+       max(frp) AS frp_max, quantile_cont(frp, 0.5) AS frp_median
+FROM clean_fires GROUP BY year"""
+
+MONTHLY_MEAN_FRP_SQL = _F + "SELECT month, avg(frp) AS mean_frp FROM clean_fires GROUP BY month"
+
+SPRING_AUTUMN_SUMMARY_SQL = _F + f""",
+m AS (SELECT month, count(*) AS n, sum(frp) AS s, count(frp) AS c FROM clean_fires GROUP BY month),
+p AS (SELECT *, {_SHARE.format(n='n', total='sum(n) OVER ()')} AS pct FROM m)
+SELECT CAST(coalesce(sum(n) FILTER (WHERE month IN (3, 4, 5)), 0) AS BIGINT) AS spring_count,
+       CAST(coalesce(sum(n) FILTER (WHERE month IN (9, 10, 11)), 0) AS BIGINT) AS autumn_count,
+       sum(s) FILTER (WHERE month IN (3, 4, 5)) / sum(c) FILTER (WHERE month IN (3, 4, 5))
+           AS spring_mean_frp,
+       sum(s) FILTER (WHERE month IN (9, 10, 11)) / sum(c) FILTER (WHERE month IN (9, 10, 11))
+           AS autumn_mean_frp,
+       round_even(coalesce(sum(pct) FILTER (WHERE month IN (3, 4, 5, 9, 10, 11)), 0) * 100, 0)
+           / 100 AS joint_percentage
+FROM p"""
+
+EXTREME_YEARS_SQL = _F + """,
+y AS (SELECT year, count(*) AS n FROM clean_fires GROUP BY year)
+SELECT (SELECT year FROM y ORDER BY n DESC, year LIMIT 1) AS max_year,
+       (SELECT max(n) FROM y) AS max_count,
+       (SELECT year FROM y ORDER BY n, year LIMIT 1) AS min_year,
+       (SELECT min(n) FROM y) AS min_count"""
+
+FRP_OVERVIEW_SQL = _F + """
+SELECT avg(frp) AS frp_mean, max(frp) AS frp_max, quantile_cont(frp, 0.5) AS frp_median
+FROM clean_fires"""
+
+TOP_MONTHS_SQL = _F + f""",
+m AS (SELECT month, count(*) AS fire_count,
+             {_SHARE.format(n='count(*)', total='sum(count(*)) OVER ()')} AS percentage
+      FROM clean_fires GROUP BY month)
+SELECT CAST(row_number() OVER (ORDER BY fire_count DESC, month) AS INTEGER) AS rank,
+       month, fire_count, percentage
+FROM m QUALIFY rank <= 3"""
+
+TOP_DEKADS_SQL = _F + """,
+d AS (SELECT month, ten_day, count(*) AS fire_count FROM clean_fires GROUP BY month, ten_day)
+SELECT CAST(row_number() OVER (ORDER BY fire_count DESC, month, ten_day) AS INTEGER) AS rank,
+       month, ten_day, fire_count
+FROM d QUALIFY rank <= 5"""
+
+MONTH_YEAR_MATRIX_SQL = _F + "SELECT month, " + ", ".join(
+    f"nullif(count(*) FILTER (WHERE year = {y}), 0) AS y{y}" for y in range(2010, 2020)) + """
+FROM clean_fires WHERE year BETWEEN 2010 AND 2019 GROUP BY month"""
+
+_WEEKLY = """weekly AS (
+    SELECT CAST(isoyear(acq_date) AS INTEGER) AS iso_year, CAST(week(acq_date) AS INTEGER) AS iso_week,
+           count(*) AS fire_count, avg(frp) AS mean_frp
+    FROM clean_fires GROUP BY ALL)"""
+
+WEEKLY_FIRE_STATS_SQL = _F + "," + _WEEKLY + "\nSELECT * FROM weekly"
+
+DEKAD_FIRE_STATS_SQL = _F + """
+SELECT year, month, ten_day, count(*) AS fire_count, avg(frp) AS mean_frp
+FROM clean_fires GROUP BY year, month, ten_day"""
+
+TOP_WEEKS_PER_YEAR_SQL = _F + "," + _WEEKLY + """
+SELECT iso_year,
+       CAST(row_number() OVER (PARTITION BY iso_year ORDER BY fire_count DESC, iso_week) AS INTEGER)
+           AS rank,
+       iso_week, fire_count
+FROM weekly QUALIFY rank <= 3"""
+
+ANOMALOUS_WEEKS_SQL = _F + "," + _WEEKLY + """,
+t AS (SELECT *, avg(fire_count) OVER (PARTITION BY iso_year)
+                + 2 * stddev_samp(fire_count) OVER (PARTITION BY iso_year) AS threshold
+      FROM weekly)
+SELECT iso_year, iso_week, fire_count, threshold FROM t WHERE fire_count > threshold"""
+
+SEASONAL_CURVE_SQL = _F + "," + _WEEKLY + """,
+years AS (SELECT CAST(y AS INTEGER) AS iso_year
+          FROM (SELECT min(iso_year) AS lo, max(iso_year) AS hi FROM weekly),
+               range(lo, hi + 1) r(y)),
+spine AS (SELECT iso_year, CAST(w AS INTEGER) AS iso_week FROM years,
+          range(1, week(make_date(iso_year, 12, 28)) + 1) r(w)),
+filled AS (SELECT s.iso_year, s.iso_week, CAST(coalesce(w.fire_count, 0) AS BIGINT) AS fire_count
+           FROM spine s LEFT JOIN weekly w USING (iso_year, iso_week))
+SELECT *, avg(fire_count) OVER (PARTITION BY iso_week) AS week_mean FROM filled"""
+
+HOTSPOT_GRID_SQL = _F + """,
+c AS (SELECT CAST(floor(lon / 0.25) AS INTEGER) AS cell_x, CAST(floor(lat / 0.25) AS INTEGER) AS cell_y,
+             count(*) AS fire_count FROM clean_fires GROUP BY ALL),
+y AS (SELECT count(DISTINCT year) AS n_years FROM clean_fires)
+SELECT cell_x, cell_y, fire_count, n_years, CAST(fire_count AS DOUBLE) / n_years AS mean_annual
+FROM c, y"""
+
+_COMPARISON = """comparison AS (
+    SELECT CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month,
+           coalesce(f.n, 0) AS modis_count, coalesce(s.n, 0) AS straw_count,
+           coalesce(f.n, 0) + coalesce(s.n, 0) AS total_events
+    FROM (SELECT year(acq_date) AS year, month(acq_date) AS month, count(*) AS n
+          FROM clean_fires GROUP BY ALL) f
+    FULL OUTER JOIN (SELECT year(obs_date) AS year, month(obs_date) AS month, count(*) AS n
+                     FROM clean_reports GROUP BY ALL) s USING (year, month))"""
+
+MONTHLY_SOURCE_COMPARISON_SQL = _FR + "," + _COMPARISON + "\nSELECT * FROM comparison"
+
+COMPARISON_SLICE_SQL = _FR + "," + _COMPARISON + """
+SELECT CAST(row_number() OVER (ORDER BY year, month) AS INTEGER) AS seq, year, month,
+       strftime(make_date(year, month, 1), '%Y-%m') AS label,
+       modis_count, straw_count, total_events
+FROM comparison QUALIFY seq <= 15"""
+
+FIRES_IN_STUDY_YEARS_SQL = _F + """
+SELECT fire_id, acq_date, lon, lat, frp, year, month, doy FROM clean_fires
+WHERE year BETWEEN 2010 AND 2019"""
+
+REPROJECT_FIRE_POINTS_SQL = _F + """
+SELECT fire_id, 6378137 * radians(lon) AS x,
+       6378137 * ln(tan(pi() / 4 + radians(lat) / 2)) AS y
+FROM clean_fires"""

@@ -128,3 +128,9 @@ def county_source_comparison(spark: SparkSession, data_dir: str,
         "county_id", "county", F.coalesce("modis_count", F.lit(0)).alias("modis_count"),
         F.coalesce("straw_count", F.lit(0)).alias("straw_count"))
 
+
+
+# Reference SQL (DuckDB) over the raw tables.
+PROVINCE_COUNTIES_SQL = """
+SELECT county_id, province, county FROM counties
+WHERE coalesce(regexp_matches(province_local, '黑龙江'), false)"""

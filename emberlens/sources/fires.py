@@ -61,30 +61,31 @@ def normalise_satellite(col: Column) -> Column:
     return F.concat(F.upper(F.substring(s, 1, 1)), F.lower(F.substring(s, 2, 1 << 20)))
 
 
-def validated_deliveries(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Latest delivery per fire id with parsed date and ``reject_reason``.
+def validate_latest(latest: DataFrame) -> DataFrame:
+    """Add the parsed date ``_date`` and ``reject_reason`` to latest deliveries."""
+    return latest.withColumn("_date", parse_date("acq_date")) \
+        .withColumn("reject_reason", reject_reason(F.col("_date")))
 
-    The result carries the raw date text as ``acq_date_raw`` so quarantined
-    rows keep what was delivered.
-    """
+
+def raw_columns_for(raw: DataFrame, columns: list[str] | None = None) -> list[str]:
+    """Raw columns needed to produce ``columns`` of the clean table."""
     wanted = columns or CLEAN_FIRE_COLUMNS
     needed = {"fire_id", *_VALIDATION_NEEDS}
     for c in wanted:
         needed.update(_RAW_NEEDS.get(c, [c]))
-    raw_cols = [c for c in raw.columns if c in needed]
-    latest = latest_delivery(raw.select(*raw_cols), raw_cols)
-    parsed = parse_date("acq_date")
-    return latest.withColumn("_date", parsed).withColumn("reject_reason", reject_reason(F.col("_date")))
+    return [c for c in raw.columns if c in needed]
 
 
-def clean_fires(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """The clean fires table: one valid row per fire id.
+def validated_deliveries(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Latest delivery per fire id with parsed ``_date`` and ``reject_reason``."""
+    raw_cols = raw_columns_for(raw, columns)
+    return validate_latest(latest_delivery(raw.select(*raw_cols), raw_cols))
 
-    ``columns`` selects a subset of :data:`CLEAN_FIRE_COLUMNS`; only the raw
-    columns those need (plus the ones validation reads) are shuffled.
-    """
+
+def shape_clean(validated: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Valid rows of validated deliveries, as clean fire columns."""
     wanted = columns or CLEAN_FIRE_COLUMNS
-    v = validated_deliveries(raw, wanted).where(F.col("reject_reason").isNull())
+    v = validated.where(F.col("reject_reason").isNull())
     d = F.col("_date")
     derived = {
         "acq_date": d,
@@ -98,7 +99,49 @@ def clean_fires(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return v.select(*[derived.get(c, F.col(c)).alias(c) for c in wanted])
 
 
+def clean_fires(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The clean fires table: one valid row per fire id.
+
+    ``columns`` selects a subset of :data:`CLEAN_FIRE_COLUMNS`; only the raw
+    columns those need (plus the ones validation reads) are shuffled.
+    """
+    return shape_clean(validated_deliveries(raw, columns), columns)
+
+
 def quarantined_fires(raw: DataFrame) -> DataFrame:
     """Chosen deliveries that failed validation, with the reason."""
     v = validated_deliveries(raw, CLEAN_FIRE_COLUMNS + ["acq_time", "source_file"])
     return v.where(F.col("reject_reason").isNotNull()).drop("_date")
+
+
+# Reference SQL (DuckDB) of the clean fires table over the raw
+# ``fire_detections`` view, used as a common table expression by the
+# reference queries of the jobs.
+CLEAN_FIRES_SQL = r"""
+latest_fires AS (
+    SELECT * FROM fire_detections
+    QUALIFY row_number() OVER (PARTITION BY fire_id ORDER BY ingested_at DESC) = 1
+),
+dated_fires AS (
+    SELECT *, CAST(CASE
+        WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2}') THEN try_strptime(t, '%Y-%m-%d')
+        WHEN regexp_full_match(t, '\d{4}/\d{1,2}/\d{1,2}') THEN try_strptime(t, '%Y/%m/%d')
+        WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+            THEN try_strptime(t, '%Y-%m-%d %H:%M:%S')
+    END AS DATE) AS d
+    FROM (SELECT *, regexp_replace(acq_date, '^\s+|\s+$', '', 'g') AS t FROM latest_fires)
+),
+clean_fires AS (
+    SELECT fire_id, d AS acq_date, lon, lat,
+           CASE WHEN isnan(frp) THEN NULL ELSE frp END AS frp,
+           brightness, confidence,
+           upper(substr(trim(satellite), 1, 1)) || lower(substr(trim(satellite), 2)) AS satellite,
+           daynight,
+           CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
+           CAST(dayofyear(d) AS INTEGER) AS doy,
+           CAST(least((day(d) - 1) // 10 + 1, 3) AS INTEGER) AS ten_day,
+           ingested_at
+    FROM dated_fires
+    WHERE acq_date IS NOT NULL AND d IS NOT NULL AND lon IS NOT NULL AND lat IS NOT NULL
+      AND NOT (lon = 0 AND lat = 0)
+)"""

@@ -55,3 +55,29 @@ def quarantined_reports(raw: DataFrame) -> DataFrame:
 def located_reports(reports: DataFrame) -> DataFrame:
     """Clean reports that carry both coordinates (spatial jobs need a point)."""
     return reports.where(F.col("has_point"))
+
+
+# Reference SQL (DuckDB) of the clean reports table over the raw
+# ``straw_reports`` view.
+CLEAN_REPORTS_SQL = r"""
+timed_reports AS (
+    SELECT *, CASE
+        WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+            THEN try_strptime(t, '%Y-%m-%d %H:%M:%S')
+        WHEN regexp_full_match(t, '\d{4}/\d{1,2}/\d{1,2} \d{1,2}:\d{2}')
+            THEN try_strptime(t, '%Y/%m/%d %H:%M')
+        WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2}') THEN try_strptime(t, '%Y-%m-%d')
+        WHEN regexp_full_match(t, '\d{4}年\d{1,2}月\d{1,2}日 \d{1,2}:\d{2}')
+            THEN try_strptime(t, '%Y年%m月%d日 %H:%M')
+    END AS ts
+    FROM (SELECT DISTINCT ON (report_id) *, regexp_replace(obs_time, '^\s+|\s+$', '', 'g') AS t
+          FROM straw_reports)
+),
+clean_reports AS (
+    SELECT report_id, ts AS obs_time, CAST(ts AS DATE) AS obs_date,
+           center_lon AS lon, center_lat AS lat,
+           center_lon IS NOT NULL AND center_lat IS NOT NULL AS has_point,
+           regexp_replace(admin_text, '^\s+|\s+$', '', 'g') AS admin_text,
+           pixel_count, burn_area_ha
+    FROM timed_reports WHERE ts IS NOT NULL
+)"""
