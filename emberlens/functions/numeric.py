@@ -33,6 +33,7 @@ def percent(part: Column | str, whole: Column | str) -> Column:
 
 
 def erfc(x: Column) -> Column:
-    """Complementary error function through the JVM's commons-math."""
-    return F.call_function("reflect", F.lit("org.apache.commons.math3.special.Erf"),
-                           F.lit("erfc"), x.cast("double")).cast("double")
+    """Complementary error function through the JVM's commons-math; NULL stays NULL."""
+    call = F.call_function("reflect", F.lit("org.apache.commons.math3.special.Erf"),
+                           F.lit("erfc"), F.coalesce(x.cast("double"), F.lit(0.0)))
+    return F.when(x.isNotNull(), call.cast("double"))
