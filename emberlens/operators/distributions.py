@@ -127,7 +127,8 @@ def mann_whitney(values: DataFrame, group_flag: str, value_col: str = "frp") ->
     ok = (n1 > 0) & (n2 > 0) & (var > 0)
     z = F.when(ok, (F.abs(u - n1 * n2 / 2) - 0.5) / F.sqrt(var))
     return s.select("n_agri", "n_other", F.when(ok, u).alias("u"), z.alias("z")).withColumn(
-        "p_value", F.least(F.lit(1.0), erfc(F.col("z") / F.lit(math.sqrt(2.0)))))
+        "p_value", F.when(F.col("z").isNotNull(),
+                          F.least(F.lit(1.0), erfc(F.col("z") / F.lit(math.sqrt(2.0))))))
 
 
 def mann_whitney_agri(classified: DataFrame) -> DataFrame:
