@@ -4,11 +4,13 @@ A global sort or a window over a whole class would put every row of the
 class in one task.  Instead values are first reduced to a histogram
 (value -> count, with map-side partial aggregation, so repeated values and
 hot spots collapse before the shuffle).  The histogram's values are cut
-into ranges at approximate quantiles; range totals are prefix-summed on a
-table of (groups x ranges) rows, and running counts inside a range use a
-window partitioned by (group, range).  Each row then knows ``before``, the
-number of rows of its group with a smaller value, which is all that exact
-quantiles, mid-ranks and ECDF steps need.
+into ranges by a fixed monotone function of the value (logarithmic steps,
+``RANGES_PER_OCTAVE`` per doubling), which needs no extra pass over the
+data; range totals are prefix-summed on a table of (groups x ranges) rows,
+and running counts inside a range use a window partitioned by (group,
+range), so each task holds the distinct values of one range only.  Each
+row then knows ``before``, the number of rows of its group with a smaller
+value, which is all that exact quantiles, mid-ranks and ECDF steps need.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_RANGES = 64
+RANGES_PER_OCTAVE = 16
 
 
 def value_histogram(df: DataFrame, group_cols: Sequence[str], value_col: str,
@@ -35,16 +37,17 @@ def value_histogram(df: DataFrame, group_cols: Sequence[str], value_col: str,
             .groupBy(*group_cols, value_col).agg(*aggs))
 
 
+def value_range(v: Column, per_octave: int = RANGES_PER_OCTAVE) -> Column:
+    """Monotone range number of a value: larger values never get a smaller range."""
+    a = F.floor(F.log2(F.abs(v) + 1) * per_octave)
+    return F.when(v >= 0, a).otherwise(-a - 1).cast("long")
+
+
 def with_rank_offsets(hist: DataFrame, group_cols: Sequence[str], value_col: str,
-                      count_col: str = "n", n_ranges: int = DEFAULT_RANGES) -> DataFrame:
+                      count_col: str = "n", per_octave: int = RANGES_PER_OCTAVE) -> DataFrame:
     """Add ``before`` (rows of the group with a smaller value) and ``n_group``."""
     g = list(group_cols)
-    cuts = [i / n_ranges for i in range(1, n_ranges)]
-    bounds = hist.agg(F.percentile_approx(value_col, cuts, 10000).alias("_cuts"))
-    v = F.col(value_col)
-    # One row of at most n_ranges doubles: a fixed-size broadcast.
-    h = hist.crossJoin(F.broadcast(bounds)).withColumn(
-        "_range", F.size(F.filter("_cuts", lambda b: b < v))).drop("_cuts")
+    h = hist.withColumn("_range", value_range(F.col(value_col), per_octave))
     totals = h.groupBy(*g, "_range").agg(F.sum(count_col).alias("_rt"))
     by_group = Window.partitionBy(*g) if g else Window.partitionBy()
     offsets = totals.select(
@@ -62,10 +65,10 @@ def with_rank_offsets(hist: DataFrame, group_cols: Sequence[str], value_col: str
 
 def ranked_histogram(df: DataFrame, group_cols: Sequence[str], value_col: str,
                      extra_counts: dict[str, Column] | None = None,
-                     n_ranges: int = DEFAULT_RANGES) -> DataFrame:
+                     per_octave: int = RANGES_PER_OCTAVE) -> DataFrame:
     """Histogram with ``n``, ``before`` and ``n_group`` per (group, value)."""
     return with_rank_offsets(value_histogram(df, group_cols, value_col, extra_counts),
-                             group_cols, value_col, "n", n_ranges)
+                             group_cols, value_col, "n", per_octave)
 
 
 def _prob_name(p: float) -> str:
@@ -85,6 +88,7 @@ def quantiles_from_ranked(ranked: DataFrame, group_cols: Sequence[str], value_co
     names = list(names or [_prob_name(p) for p in probs])
     v = F.col(value_col)
     n = F.col("n_group")
+
     def covers(k: Column) -> Column:
         return (F.col("before") <= k) & (k < F.col("before") + F.col("n"))
 
