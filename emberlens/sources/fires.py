@@ -4,8 +4,11 @@ A fire id can be delivered several times: exact re-deliveries and later
 revisions.  The row with the latest ``ingested_at`` decides.  That chosen
 row is then validated; an invalid chosen row removes the fire id from the
 clean table and goes to quarantine with a reason.  Collapsing uses one
-hash aggregation keyed by ``fire_id`` (``max_by`` with map-side partial
-aggregation), so repeats are combined before the shuffle.
+aggregation keyed by ``fire_id`` with map-side partial aggregation, so
+repeats are combined before the shuffle.  The date text is parsed before
+collapsing and every carried column gets its own ``max_by``: with only
+fixed-width values in the buffers Spark runs a hash aggregation instead of
+sorting all raw rows on both sides of the shuffle.
 """
 
 from __future__ import annotations
@@ -36,20 +39,21 @@ _VALIDATION_NEEDS = ["acq_date", "lon", "lat", "ingested_at"]
 def latest_delivery(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per ``fire_id``: the raw row with the latest ``ingested_at``.
 
-    Rows equal in (fire_id, ingested_at) are identical copies, so ties are
-    harmless.  ``columns`` limits the raw columns carried through the shuffle.
+    Rows equal in (fire_id, ingested_at) are identical copies, so taking each
+    column from a latest row separately yields one consistent row.
+    ``columns`` limits the raw columns carried through the shuffle.
     """
     cols = [c for c in (columns or raw.columns) if c not in ("fire_id", "ingested_at")]
-    packed = F.struct(*[F.col(c) for c in cols + ["ingested_at"]])
-    return (raw.groupBy("fire_id")
-            .agg(F.max_by(packed, F.col("ingested_at")).alias("_r"))
-            .select("fire_id", "_r.*"))
+    order = F.col("ingested_at")
+    return raw.groupBy("fire_id").agg(
+        *[F.max_by(F.col(c), order).alias(c) for c in cols],
+        F.max(order).alias("ingested_at"))
 
 
-def reject_reason(parsed_date: Column) -> Column:
+def reject_reason(parsed_date: Column, date_missing: Column) -> Column:
     """Why a chosen row is not a usable detection, or NULL when it is."""
     lon, lat = F.col("lon"), F.col("lat")
-    return (F.when(F.col("acq_date").isNull(), "missing_date")
+    return (F.when(date_missing, "missing_date")
             .when(parsed_date.isNull(), "unreadable_date")
             .when(lon.isNull() | lat.isNull(), "missing_coordinates")
             .when((lon == 0) & (lat == 0), "zero_coordinates"))
@@ -62,9 +66,9 @@ def normalise_satellite(col: Column) -> Column:
 
 
 def validate_latest(latest: DataFrame) -> DataFrame:
-    """Add the parsed date ``_date`` and ``reject_reason`` to latest deliveries."""
-    return latest.withColumn("_date", parse_date("acq_date")) \
-        .withColumn("reject_reason", reject_reason(F.col("_date")))
+    """Add ``_date`` and ``reject_reason`` to rows already one per fire id."""
+    return latest.withColumn("_date", parse_date("acq_date")).withColumn(
+        "reject_reason", reject_reason(F.col("_date"), F.col("acq_date").isNull()))
 
 
 def raw_columns_for(raw: DataFrame, columns: list[str] | None = None) -> list[str]:
@@ -76,10 +80,22 @@ def raw_columns_for(raw: DataFrame, columns: list[str] | None = None) -> list[st
     return [c for c in raw.columns if c in needed]
 
 
-def validated_deliveries(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Latest delivery per fire id with parsed ``_date`` and ``reject_reason``."""
+def validated_deliveries(raw: DataFrame, columns: list[str] | None = None,
+                         keep_date_text: bool = False) -> DataFrame:
+    """Latest delivery per fire id with parsed ``_date`` and ``reject_reason``.
+
+    The raw date text is kept as ``acq_date`` only with ``keep_date_text``
+    (for the quarantine, which shows what arrived).
+    """
     raw_cols = raw_columns_for(raw, columns)
-    return validate_latest(latest_delivery(raw.select(*raw_cols), raw_cols))
+    parsed = raw.select(*raw_cols).withColumns({
+        "_date": parse_date("acq_date"), "_date_missing": F.col("acq_date").isNull()})
+    if not keep_date_text:
+        parsed = parsed.drop("acq_date")
+    latest = latest_delivery(parsed)
+    return latest.withColumn(
+        "reject_reason", reject_reason(F.col("_date"), F.col("_date_missing"))
+    ).drop("_date_missing")
 
 
 def shape_clean(validated: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -110,7 +126,8 @@ def clean_fires(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
 
 def quarantined_fires(raw: DataFrame) -> DataFrame:
     """Chosen deliveries that failed validation, with the reason."""
-    v = validated_deliveries(raw, CLEAN_FIRE_COLUMNS + ["acq_time", "source_file"])
+    v = validated_deliveries(raw, CLEAN_FIRE_COLUMNS + ["acq_time", "source_file"],
+                             keep_date_text=True)
     return v.where(F.col("reject_reason").isNotNull()).drop("_date")
 
 
