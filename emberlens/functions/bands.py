@@ -37,6 +37,11 @@ def band_domain(spark: SparkSession, labels=FRP_BAND_LABELS) -> DataFrame:
                                  "band string, band_order int")
 
 
+def explode_bands(labels=FRP_BAND_LABELS) -> Column:
+    """One output row per band label (a generator over a literal array)."""
+    return F.explode(F.array(*[F.lit(lab) for lab in labels]))
+
+
 def band_column_name(label: str) -> str:
     """Column name for a band label: 'Weakly Favorable' -> 'weakly_favorable'."""
     return label.lower().replace(" ", "_")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from emberlens.functions.numeric import erfc, percent
 from emberlens.operators.crops import AGRI_CLASSES, agri_class
+from emberlens.operators.one_row import with_one_row
 from emberlens.operators.ranking import (exact_quantiles, quantiles_from_ranked,
                                          ranked_histogram)
 from emberlens.operators.temporal import frp_moments
@@ -72,8 +73,7 @@ def box_stats(classified: DataFrame, group_col: str = "fire_type", whisker: floa
 def flag_intense(classified: DataFrame, q: float = INTENSE_QUANTILE) -> DataFrame:
     """Add ``threshold`` (the exact q-quantile of all FRP) and ``intense``."""
     t = exact_quantiles(classified, [], "frp", [q], ["threshold"])
-    # One-row threshold: a fixed-size broadcast.
-    f = classified.crossJoin(F.broadcast(t))
+    f = with_one_row(classified, t)
     return f.withColumn("intense", F.coalesce(F.col("frp") > F.col("threshold"), F.lit(False)))
 
 
@@ -143,9 +143,8 @@ def agri_comparison(classified: DataFrame, alpha: float = 0.05) -> DataFrame:
     c = classified.where(F.col("frp").isNotNull()).withColumn("agri_class", agri_class("fire_type"))
     means = c.groupBy("agri_class").agg(F.avg("frp").alias("frp_mean"))
     med = exact_quantiles(c, ["agri_class"], "frp", [0.5], ["frp_median"])
-    # The test result is one row: a fixed-size broadcast.
-    test = F.broadcast(mann_whitney_agri(classified).select("p_value"))
-    return means.join(med, "agri_class").crossJoin(test).select(
+    test = mann_whitney_agri(classified).select("p_value")
+    return with_one_row(means.join(med, "agri_class"), test).select(
         "agri_class", "frp_mean", "frp_median", "p_value",
         F.coalesce(F.col("p_value") < F.lit(alpha), F.lit(False)).alias("significant"))
 

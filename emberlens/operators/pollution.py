@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from emberlens.functions.calendar import iso_week
 from emberlens.functions.numeric import percent
+from emberlens.operators.one_row import with_one_row
 from emberlens.operators.temporal import top_k
 
 # Weights of fire count, total FRP and maximum FRP in the pollution index.
@@ -55,8 +56,7 @@ def with_zscore(df: DataFrame, col: str, out: str = "z") -> DataFrame:
     z = (F.when(v.isNull(), F.lit(None).cast("double"))
          .when(F.col("_s") == 0, F.lit(0.0))
          .otherwise((v - F.col("_m")) / F.col("_s")))
-    # The statistics are one row: a fixed-size broadcast.
-    return df.crossJoin(F.broadcast(stats)).withColumn(out, z).drop("_m", "_s")
+    return with_one_row(df, stats).withColumn(out, z).drop("_m", "_s")
 
 
 def pollution_days(fires: DataFrame, weights=POLLUTION_WEIGHTS, threshold: float = PEAK_Z) -> DataFrame:
@@ -77,7 +77,7 @@ def pollution_peak_days(days: DataFrame, threshold: float = PEAK_Z) -> DataFrame
 def above_mean_days(days: DataFrame) -> DataFrame:
     """Days whose index exceeds the mean index, with the excess."""
     m = days.agg(F.avg("pollution_index").alias("_m"))
-    return (days.crossJoin(F.broadcast(m))
+    return (with_one_row(days, m)
             .where(F.col("pollution_index") > F.col("_m"))
             .select("acq_date", "pollution_index",
                     (F.col("pollution_index") - F.col("_m")).alias("excess")))

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberlens.operators.one_row import with_one_row
+
 CORRELATION_VARIABLES = ("fire_count", "total_frp", "avg_frp", "pollution_index")
 MODEL_FEATURES = ("fire_count", "total_frp", "max_frp")
 MODEL_LABEL = "pollution_index"
@@ -113,8 +115,7 @@ def predict_linear(days: DataFrame, coefs: DataFrame, features: Sequence[str] =
     pred = F.col("intercept")
     for f in features:
         pred = pred + F.col(f"coef_{f}") * F.col(f)
-    # The coefficients are one row: a fixed-size broadcast.
-    scored = rows.crossJoin(F.broadcast(coefs.drop("n_rows"))).withColumn("predicted", pred)
+    scored = with_one_row(rows, coefs.drop("n_rows")).withColumn("predicted", pred)
     return scored.select("acq_date", label, "predicted",
                          (F.col(label) - F.col("predicted")).alias("residual"))
 

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberlens.functions.bands import (FAVORABLE_BANDS, FRP_BAND_LABELS, band_column_name,
-                                       band_domain, frp_band)
+                                       band_domain, explode_bands, frp_band)
 from emberlens.functions.calendar import SEASONS, in_months, season
 from emberlens.functions.numeric import percent, round_half_even
+from emberlens.operators.one_row import with_one_row
 from emberlens.operators.temporal import top_k
 
 
@@ -68,9 +69,8 @@ def band_distribution(fires: DataFrame) -> DataFrame:
     agg = with_frp_band(fires).groupBy("band").agg(F.count(F.lit(1)).alias("n"))
     total = agg.agg(F.sum("n").alias("_total"))
     banded = agg.where(F.col("band").isNotNull())
-    # At most five band rows and one total row: fixed-size broadcasts.
-    d = band_domain(_spark(fires)).crossJoin(F.broadcast(total)) \
-        .join(F.broadcast(banded), "band", "left")
+    # At most four band rows: a fixed-size broadcast.
+    d = with_one_row(band_domain(_spark(fires)), total).join(F.broadcast(banded), "band", "left")
     n = F.coalesce("n", F.lit(0)).cast("long")
     return d.select("band", "band_order", n.alias("fire_count"),
                     F.coalesce(round_half_even(percent(n, "_total")), F.lit(0.0)).alias("percentage")) \
@@ -99,7 +99,7 @@ def peak_season_bands(fires: DataFrame) -> DataFrame:
     b = with_frp_band(with_peak_season(fires)).where(F.col("band").isNotNull())
     agg = b.groupBy("is_peak_season", "band").agg(F.count(F.lit(1)).alias("n"))
     flags = agg.select("is_peak_season").distinct()
-    grid = flags.crossJoin(F.broadcast(band_domain(_spark(fires)))) \
+    grid = flags.select("is_peak_season", explode_bands().alias("band")) \
         .join(agg, ["is_peak_season", "band"], "left") \
         .withColumn("band_count", F.coalesce("n", F.lit(0)).cast("long"))
     tot = F.sum("band_count").over(Window.partitionBy("is_peak_season"))
@@ -111,10 +111,13 @@ def dekad_band_counts(fires: DataFrame) -> DataFrame:
     """Counts for every (month present, dekad present, band), zeros included."""
     b = with_frp_band(fires).where(F.col("band").isNotNull())
     agg = b.groupBy("month", "ten_day", "band").agg(F.count(F.lit(1)).alias("n"))
-    months = agg.select("month").distinct()
-    dekads = agg.select("ten_day").distinct()
-    # Months (<= 12), dekads (<= 3) and bands (4): a bounded key grid.
-    grid = months.crossJoin(F.broadcast(dekads)).crossJoin(F.broadcast(band_domain(_spark(fires))))
+    # The months (at most 12) and dekads (at most 3) present, expanded with
+    # the bands into the key grid.
+    present = agg.agg(F.array_sort(F.collect_set("month")).alias("_m"),
+                      F.array_sort(F.collect_set("ten_day")).alias("_d"))
+    grid = present.select(F.explode("_m").alias("month"), "_d") \
+        .select("month", F.explode("_d").alias("ten_day")) \
+        .select("month", "ten_day", explode_bands().alias("band"))
     return grid.join(agg, ["month", "ten_day", "band"], "left").select(
         "month", "ten_day", "band", F.coalesce("n", F.lit(0)).cast("long").alias("fire_count"))
 

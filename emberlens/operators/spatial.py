@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberlens.functions.geo import inside_parts, on_edges, polygon_area_km2
+from emberlens.operators.one_row import with_one_row
 from emberlens.sources.counties import county_boundaries
 
 DEFAULT_CELL_DEG = 0.25
@@ -133,7 +134,7 @@ def county_fire_density(pairs: DataFrame, counties: DataFrame, fires: DataFrame)
     counts = pairs.where(F.col("county_id").isNotNull()).groupBy("county_id") \
         .agg(F.count(F.lit(1)).alias("fire_count"))
     n_years = fires.agg(F.countDistinct("year").alias("n_years"))
-    a = county_areas(counties).join(counts, "county_id", "left").crossJoin(F.broadcast(n_years))
+    a = with_one_row(county_areas(counties).join(counts, "county_id", "left"), n_years)
     fc = F.coalesce("fire_count", F.lit(0)).cast("long")
     dens = F.try_divide(F.try_divide(fc.cast("double"), F.col("n_years")),
                         F.col("area_km2") / 1000.0)

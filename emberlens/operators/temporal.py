@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from emberlens.functions.calendar import (PEAK_SEASON_MONTHS, iso_week, iso_year,
                                           weeks_in_iso_year, year_month_label)
 from emberlens.functions.numeric import percent, round_half_even
+from emberlens.operators.one_row import with_one_row
 from emberlens.operators.ranking import exact_quantiles
 
 STUDY_YEARS = tuple(range(2010, 2020))
@@ -145,7 +146,7 @@ def frp_overview(fires: DataFrame) -> DataFrame:
     """Overall mean, maximum and exact median of non-null FRP."""
     m = fires.agg(F.avg("frp").alias("frp_mean"), F.max("frp").alias("frp_max"))
     med = exact_quantiles(fires, [], "frp", [0.5], ["frp_median"])
-    return m.crossJoin(med).select("frp_mean", "frp_max", "frp_median")
+    return with_one_row(m, med).select("frp_mean", "frp_max", "frp_median")
 
 
 def top_months(fires: DataFrame, k: int = 3) -> DataFrame:
@@ -226,8 +227,7 @@ def hotspot_grid(fires: DataFrame, cell: float = 0.25) -> DataFrame:
     per_year = keyed.groupBy("cell_x", "cell_y", "year").agg(F.count(F.lit(1)).alias("n"))
     n_years = per_year.agg(F.countDistinct("year").alias("n_years"))
     cells = per_year.groupBy("cell_x", "cell_y").agg(F.sum("n").alias("fire_count"))
-    # One-row table: a fixed-size broadcast.
-    return cells.crossJoin(F.broadcast(n_years)).withColumn(
+    return with_one_row(cells, n_years).withColumn(
         "mean_annual", F.try_divide(F.col("fire_count").cast("double"), F.col("n_years")))
 
 

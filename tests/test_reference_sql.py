@@ -1,8 +1,11 @@
 """Every job with reference SQL returns the same rows as DuckDB running that SQL.
 
-Rows are compared as multisets after rounding doubles to 9 significant
-digits (sums in a different order may differ in the last bits).  Column
-names and order must match exactly.
+Rows are compared as multisets: they are ordered by their values with
+doubles rounded to 9 significant digits, then doubles must agree within a relative 1e-9
+or an absolute 1e-9.  Sums in a different order differ in the last bits,
+and a value formed by cancellation (an index minus its mean, close to
+zero) keeps only the absolute accuracy of its operands.  Column names and
+order must match exactly.
 """
 
 from __future__ import annotations
@@ -27,20 +30,37 @@ def _job(name):
     raise KeyError(name)
 
 
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.9g}") if v != 0 else 0.0
+def _plain(v):
+    """Python values comparable across engines (no tz, no Decimal)."""
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
-    if hasattr(v, "is_integer") and not isinstance(v, (int, bool)):
-        return _norm(float(v))
+    if hasattr(v, "is_integer") and not isinstance(v, (int, bool, float)):
+        return float(v)
     return v
 
 
+def _sort_key(row):
+    def k(v):
+        if isinstance(v, float):
+            return "nan" if math.isnan(v) else float(f"{v:.9g}")
+        return v
+    return repr(tuple(k(v) for v in row))
+
+
 def _rows(rows):
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+    return sorted((tuple(_plain(v) for v in r) for r in rows), key=_sort_key)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def _same_row(g, w) -> bool:
+    return len(g) == len(w) and all(_same(a, b) for a, b in zip(g, w))
 
 
 @pytest.fixture(scope="module")
@@ -61,5 +81,5 @@ def test_job_matches_reference_sql(name, spark, sf001, duck):
     got = _rows(df.collect())
     want = _rows(expected.fetchall())
     assert len(got) == len(want)
-    mismatches = [(g, w) for g, w in zip(got, want) if g != w]
+    mismatches = [(g, w) for g, w in zip(got, want) if not _same_row(g, w)]
     assert not mismatches[:5], mismatches[:5]
