@@ -63,20 +63,27 @@ def _same_row(g, w) -> bool:
     return len(g) == len(w) and all(_same(a, b) for a, b in zip(g, w))
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
+# sf0.01 is the regular sample; odd is a small copy of the tables with
+# NULLs, repeated rows and repeated keys.
+DATA_SETS = ("sf0.01", "odd")
+
+
+@pytest.fixture(scope="module", params=DATA_SETS)
+def data_set(request, data_root):
+    folder = f"{data_root}/{request.param}"
     con = duckdb.connect()
     for t in TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
-    yield con
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    yield folder, con
     con.close()
 
 
 @pytest.mark.parametrize("name", sorted(reference_queries()))
-def test_job_matches_reference_sql(name, spark, sf001, duck):
+def test_job_matches_reference_sql(name, spark, data_set):
+    folder, duck = data_set
     sql = reference_queries()[name]
     expected = duck.sql(sql)
-    df = _job(name)(spark, sf001)
+    df = _job(name)(spark, folder)
     assert df.columns == expected.columns
     got = _rows(df.collect())
     want = _rows(expected.fetchall())
