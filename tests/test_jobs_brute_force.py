@@ -215,3 +215,47 @@ def test_pollution_report_days_agree_with_the_daily_jobs(spark, sf0001, scratch_
     peaks = pollution_jobs.pollution_peak_days(spark, sf0001)
     flagged = got.where("is_peak").select(*peaks.columns)
     assert _close_rows(flagged.collect(), peaks.collect())
+
+
+def test_mann_whitney_job_against_pandas_ranks(spark, sf0001, clean_fires):
+    labels = crop_jobs.classify_fires_maize_first(spark, sf0001).select(
+        "fire_id", "fire_type").toPandas()
+    c = labels.merge(clean_fires[["fire_id", "frp"]], on="fire_id").dropna(subset=["frp"])
+    agri = c["fire_type"].isin(["maize_burn", "wheat_burn"]).to_numpy()
+    ranks = c["frp"].rank(method="average").to_numpy()
+    n1, n2 = int(agri.sum()), int((~agri).sum())
+    n = n1 + n2
+    ties = c["frp"].value_counts().to_numpy().astype(float)
+    row = crop_jobs.mann_whitney_test(spark, sf0001).collect()[0]
+    assert (row.n_agri, row.n_other) == (n1, n2)
+    var = n1 * n2 / 12 * (n + 1 - (ties ** 3 - ties).sum() / (n * (n - 1))) if n > 1 else 0
+    if n1 == 0 or n2 == 0 or var == 0:
+        assert row.u is None and row.z is None and row.p_value is None
+        return
+    u = ranks[agri].sum() - n1 * (n1 + 1) / 2
+    z = (abs(u - n1 * n2 / 2) - 0.5) / math.sqrt(var)
+    assert math.isclose(row.u, u, rel_tol=1e-12)
+    assert math.isclose(row.z, z, rel_tol=1e-9, abs_tol=1e-12)
+    assert math.isclose(row.p_value, min(1.0, math.erfc(z / math.sqrt(2))), rel_tol=1e-6,
+                        abs_tol=1e-15)
+
+
+def test_pollution_model_recovers_the_index_weights(spark, sf0001, duck):
+    days = duck.sql(pollution_jobs._DAYS + " SELECT fire_count, total_frp, max_frp, pollution_index "
+                    "FROM flagged").df().astype(float).dropna()
+    fit = pollution_jobs.fit_pollution_model(spark, sf0001).collect()[0]
+    assert fit.n_rows == len(days)
+    x = np.column_stack([np.ones(len(days)), days[["fire_count", "total_frp", "max_frp"]]])
+    beta = np.linalg.lstsq(x, days["pollution_index"].to_numpy(), rcond=None)[0]
+    assert abs(fit.intercept - beta[0]) < 1e-6
+    for got, want in zip((fit.coef_fire_count, fit.coef_total_frp, fit.coef_max_frp),
+                         (10.0, 0.5, 2.0)):
+        assert math.isclose(got, want, rel_tol=1e-6)
+    pred = pollution_jobs.predict_pollution(spark, sf0001)
+    assert pred.count() == len(days)
+    worst = pred.selectExpr("max(abs(residual))").collect()[0][0]
+    assert worst < 1e-6 * days["pollution_index"].abs().mean()
+    metrics = pollution_jobs.regression_metrics(spark, sf0001).collect()[0]
+    assert metrics.n == len(days)
+    assert math.isclose(metrics.r2, 1.0, abs_tol=1e-9)
+    assert metrics.rmse < 1e-6 * days["pollution_index"].mean()
