@@ -254,3 +254,43 @@ def comparison_slice(comparison: DataFrame, n: int = 15) -> DataFrame:
     label = year_month_label(F.make_date("year", "month", F.lit(1)))
     return first.select("seq", "year", "month", label.alias("label"),
                         "modis_count", "straw_count", "total_events")
+
+
+def day_night_split(fires: DataFrame) -> DataFrame:
+    """Per (year, month): day and night detections, their mean FRP, night share.
+
+    Needs ``is_night``.  Night detections point at fires that keep burning
+    after the daytime overpass.
+    """
+    night, day = F.col("is_night"), ~F.col("is_night")
+    g = fires.groupBy("year", "month").agg(
+        F.count_if(day).alias("day_count"), F.count_if(night).alias("night_count"),
+        F.avg(F.when(day, F.col("frp"))).alias("day_mean_frp"),
+        F.avg(F.when(night, F.col("frp"))).alias("night_mean_frp"))
+    return g.select("year", "month", "day_count", "night_count", "day_mean_frp",
+                    "night_mean_frp",
+                    percent("night_count", F.col("day_count") + F.col("night_count"))
+                    .alias("night_share_pct"))
+
+
+def burn_persistence(fires: DataFrame, cell: float = 0.25) -> DataFrame:
+    """Per grid cell: years with fires and the longest run of consecutive years.
+
+    Cells that burn year after year mark habitual burning rather than one-off
+    fires.  Rows are first reduced to one per (cell, year), so a hot cell
+    costs one row per year; the runs are numbered with a window per cell,
+    which holds at most one row per year of data.
+    """
+    keyed = fires.select(F.floor(F.col("lon") / cell).cast("int").alias("cell_x"),
+                         F.floor(F.col("lat") / cell).cast("int").alias("cell_y"), "year")
+    per_year = keyed.groupBy("cell_x", "cell_y", "year").agg(F.count(F.lit(1)).alias("n"))
+    in_cell = Window.partitionBy("cell_x", "cell_y").orderBy("year")
+    # Consecutive years share year - row_number: one value per run.
+    runs = per_year.withColumn("_run", F.col("year") - F.row_number().over(in_cell))
+    run_len = runs.groupBy("cell_x", "cell_y", "_run").agg(
+        F.count(F.lit(1)).alias("_len"), F.sum("n").alias("_n"),
+        F.min("year").alias("_first"), F.max("year").alias("_last"))
+    return run_len.groupBy("cell_x", "cell_y").agg(
+        F.sum("_n").alias("fire_count"), F.sum("_len").alias("n_years"),
+        F.min("_first").alias("first_year"), F.max("_last").alias("last_year"),
+        F.max("_len").alias("longest_run"))

@@ -115,6 +115,18 @@ def hotspot_grid(spark: SparkSession, data_dir: str, cell: float = 0.25) -> Data
     return t.hotspot_grid(inputs.fires(spark, data_dir, ["fire_id", "lon", "lat", "year"]), cell)
 
 
+def day_night_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day and night detections per year and month, with mean FRP and night share."""
+    return t.day_night_split(inputs.fires(spark, data_dir, ["fire_id", "year", "month", "frp",
+                                                            "is_night"]))
+
+
+def burn_persistence(spark: SparkSession, data_dir: str, cell: float = 0.25) -> DataFrame:
+    """Per grid cell: years with fires and the longest run of consecutive burning years."""
+    return t.burn_persistence(inputs.fires(spark, data_dir, ["fire_id", "lon", "lat", "year"]),
+                              cell)
+
+
 def monthly_source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly fire and report counts side by side."""
     return t.monthly_source_comparison(inputs.fires(spark, data_dir, ["fire_id", "acq_date"]),
@@ -279,3 +291,24 @@ REPROJECT_FIRE_POINTS_SQL = _F + """
 SELECT fire_id, 6378137 * radians(lon) AS x,
        6378137 * ln(tan(pi() / 4 + radians(lat) / 2)) AS y
 FROM clean_fires"""
+
+DAY_NIGHT_SPLIT_SQL = _F + """,
+g AS (SELECT year, month,
+             count(*) FILTER (WHERE upper(trim(daynight)) <> 'N') AS day_count,
+             count(*) FILTER (WHERE upper(trim(daynight)) = 'N') AS night_count,
+             avg(frp) FILTER (WHERE upper(trim(daynight)) <> 'N') AS day_mean_frp,
+             avg(frp) FILTER (WHERE upper(trim(daynight)) = 'N') AS night_mean_frp
+      FROM clean_fires GROUP BY year, month)
+SELECT year, month, day_count, night_count, day_mean_frp, night_mean_frp,
+       CAST(night_count AS DOUBLE) / (day_count + night_count) * 100 AS night_share_pct
+FROM g"""
+
+BURN_PERSISTENCE_SQL = _F + """,
+cy AS (SELECT CAST(floor(lon / 0.25) AS INTEGER) AS cell_x, CAST(floor(lat / 0.25) AS INTEGER) AS cell_y,
+              year, count(*) AS n FROM clean_fires GROUP BY ALL),
+runs AS (SELECT *, year - row_number() OVER (PARTITION BY cell_x, cell_y ORDER BY year) AS run FROM cy),
+r AS (SELECT cell_x, cell_y, run, count(*) AS len, sum(n) AS n, min(year) AS y0, max(year) AS y1
+      FROM runs GROUP BY ALL)
+SELECT cell_x, cell_y, CAST(sum(n) AS BIGINT) AS fire_count, CAST(sum(len) AS BIGINT) AS n_years,
+       min(y0) AS first_year, max(y1) AS last_year, max(len) AS longest_run
+FROM r GROUP BY cell_x, cell_y"""

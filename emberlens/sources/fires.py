@@ -35,6 +35,13 @@ _RAW_NEEDS = {
 }
 _VALIDATION_NEEDS = ["acq_date", "lon", "lat", "ingested_at"]
 
+# Clean columns derived from raw text before collapsing.  They are
+# fixed-width flags, so asking for them keeps the collapse a hash
+# aggregation, where carrying the text itself would not.
+_PRE_DERIVED = {
+    "is_night": (["daynight"], lambda: F.upper(F.trim(F.col("daynight"))) == "N"),
+}
+
 
 def latest_delivery(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per ``fire_id``: the raw row with the latest ``ingested_at``.
@@ -76,7 +83,7 @@ def raw_columns_for(raw: DataFrame, columns: list[str] | None = None) -> list[st
     wanted = columns or CLEAN_FIRE_COLUMNS
     needed = {"fire_id", *_VALIDATION_NEEDS}
     for c in wanted:
-        needed.update(_RAW_NEEDS.get(c, [c]))
+        needed.update(_PRE_DERIVED[c][0] if c in _PRE_DERIVED else _RAW_NEEDS.get(c, [c]))
     return [c for c in raw.columns if c in needed]
 
 
@@ -87,9 +94,13 @@ def validated_deliveries(raw: DataFrame, columns: list[str] | None = None,
     The raw date text is kept as ``acq_date`` only with ``keep_date_text``
     (for the quarantine, which shows what arrived).
     """
+    wanted = columns or CLEAN_FIRE_COLUMNS
     raw_cols = raw_columns_for(raw, columns)
+    pre = {c: make() for c, (_, make) in _PRE_DERIVED.items() if c in wanted}
     parsed = raw.select(*raw_cols).withColumns({
-        "_date": parse_date("acq_date"), "_date_missing": F.col("acq_date").isNull()})
+        "_date": parse_date("acq_date"), "_date_missing": F.col("acq_date").isNull(), **pre})
+    only_pre = {r for c in pre for r in _PRE_DERIVED[c][0]} - set(wanted)
+    parsed = parsed.drop(*only_pre)
     if not keep_date_text:
         parsed = parsed.drop("acq_date")
     latest = latest_delivery(parsed)
