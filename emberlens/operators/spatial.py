@@ -18,10 +18,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberlens.functions.calendar import with_iso_week
 from emberlens.functions.geo import inside_parts, on_edges, polygon_area_km2
+from emberlens.functions.numeric import percent
 from emberlens.operators.one_row import with_one_row
 from emberlens.sources.counties import county_boundaries
 
@@ -140,3 +142,23 @@ def county_fire_density(pairs: DataFrame, counties: DataFrame, fires: DataFrame)
                         F.col("area_km2") / 1000.0)
     return a.select("county_id", "county", fc.alias("fire_count"), "n_years", "area_km2",
                     dens.alias("density"))
+
+
+def county_peak_week(pairs: DataFrame) -> DataFrame:
+    """Each county's busiest ISO week of every ISO year and its share of that year.
+
+    ``pairs`` are fire-county pairs with ``acq_date``; unmatched fires are
+    ignored.  Pairs are counted per (county, ISO year, week) first, so the
+    window over a county's year holds at most 53 rows however many fires
+    the county has.  The earlier week wins a tie.
+    """
+    m = with_iso_week(pairs.where(F.col("county_id").isNotNull()))
+    weekly = m.groupBy("county_id", "county", "iso_year", "iso_week").agg(
+        F.count(F.lit(1)).alias("week_count"))
+    year = Window.partitionBy("county_id", "iso_year")
+    ranked = weekly.withColumns({
+        "year_count": F.sum("week_count").over(year),
+        "_rank": F.row_number().over(year.orderBy(F.desc("week_count"), F.asc("iso_week")))})
+    return ranked.where(F.col("_rank") == 1).select(
+        "county_id", "county", "iso_year", "iso_week", "week_count", "year_count",
+        percent("week_count", "year_count").alias("share_pct"))

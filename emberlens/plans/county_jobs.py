@@ -42,6 +42,12 @@ def straw_county_within(spark: SparkSession, data_dir: str) -> DataFrame:
         "report_id", "obs_date", "county_id", "county", "province")
 
 
+def county_peak_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each county's busiest ISO week per ISO year, with its share of the year's fires."""
+    f = inputs.fires(spark, data_dir, ["fire_id", "acq_date", "lon", "lat"])
+    return sp.county_peak_week(sp.fires_county_intersects(f, index(spark, data_dir)))
+
+
 def _burn_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     classified = wheat_first(spark, data_dir).select("fire_id", "year", "lon", "lat", "burn_type")
     return sp.fires_county_intersects(classified, index(spark, data_dir)) \

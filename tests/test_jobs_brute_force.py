@@ -259,3 +259,22 @@ def test_pollution_model_recovers_the_index_weights(spark, sf0001, duck):
     assert metrics.n == len(days)
     assert math.isclose(metrics.r2, 1.0, abs_tol=1e-9)
     assert metrics.rmse < 1e-6 * days["pollution_index"].mean()
+
+
+def test_county_peak_week_brute_force(spark, sf0001, clean_fires, counties):
+    hits = _locate(counties, clean_fires["lon"].to_numpy(), clean_fires["lat"].to_numpy(),
+                   "intersects")
+    iso = pd.to_datetime(clean_fires["acq_date"]).dt.isocalendar()
+    rows = [(cid, int(iso["year"].iat[i]), int(iso["week"].iat[i]))
+            for i, ids in hits.items() for cid in ids]
+    weekly = pd.DataFrame(rows, columns=["county_id", "iso_year", "iso_week"]) \
+        .value_counts().rename("week_count").reset_index()
+    want = {}
+    for (cid, year), g in weekly.groupby(["county_id", "iso_year"]):
+        best = g.sort_values(["week_count", "iso_week"], ascending=[False, True]).iloc[0]
+        want[(cid, year)] = (int(best.iso_week), int(best.week_count), int(g.week_count.sum()))
+    got = county_jobs.county_peak_week(spark, sf0001).collect()
+    assert len(got) == len(want)
+    for r in got:
+        assert (r.iso_week, r.week_count, r.year_count) == want[(r.county_id, r.iso_year)]
+        assert math.isclose(r.share_pct, 100.0 * r.week_count / r.year_count, rel_tol=1e-12)
