@@ -294,3 +294,24 @@ def burn_persistence(fires: DataFrame, cell: float = 0.25) -> DataFrame:
         F.sum("_n").alias("fire_count"), F.sum("_len").alias("n_years"),
         F.min("_first").alias("first_year"), F.max("_last").alias("last_year"),
         F.max("_len").alias("longest_run"))
+
+
+def satellite_agreement(fires: DataFrame, cell: float = 0.25) -> DataFrame:
+    """Per day: detections by Terra and by Aqua, and grid cells seen by both.
+
+    Needs ``acq_date``, ``lon``, ``lat``, ``is_terra`` and ``is_aqua``.  The
+    two satellites pass over hours apart; a cell burning on both passes is a
+    fire that lasted.  Rows are reduced to one per (day, cell) before the
+    per-day totals, so a hot cell is one row.
+    """
+    keyed = fires.select("acq_date", "is_terra", "is_aqua",
+                         F.floor(F.col("lon") / cell).cast("int").alias("cell_x"),
+                         F.floor(F.col("lat") / cell).cast("int").alias("cell_y"))
+    cells = keyed.groupBy("acq_date", "cell_x", "cell_y").agg(
+        F.count_if("is_terra").alias("_t"), F.count_if("is_aqua").alias("_a"))
+    day = cells.groupBy("acq_date").agg(
+        F.sum("_t").alias("terra_count"), F.sum("_a").alias("aqua_count"),
+        F.count(F.lit(1)).alias("cells"),
+        F.count_if((F.col("_t") > 0) & (F.col("_a") > 0)).alias("cells_both"))
+    return day.select("acq_date", "terra_count", "aqua_count", "cells", "cells_both",
+                      percent("cells_both", "cells").alias("both_share_pct"))

@@ -127,6 +127,12 @@ def burn_persistence(spark: SparkSession, data_dir: str, cell: float = 0.25) ->
                               cell)
 
 
+def satellite_agreement(spark: SparkSession, data_dir: str, cell: float = 0.25) -> DataFrame:
+    """Per day: Terra and Aqua detections and the share of grid cells seen by both."""
+    return t.satellite_agreement(inputs.fires(
+        spark, data_dir, ["fire_id", "acq_date", "lon", "lat", "is_terra", "is_aqua"]), cell)
+
+
 def monthly_source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly fire and report counts side by side."""
     return t.monthly_source_comparison(inputs.fires(spark, data_dir, ["fire_id", "acq_date"]),
@@ -312,3 +318,14 @@ r AS (SELECT cell_x, cell_y, run, count(*) AS len, sum(n) AS n, min(year) AS y0,
 SELECT cell_x, cell_y, CAST(sum(n) AS BIGINT) AS fire_count, CAST(sum(len) AS BIGINT) AS n_years,
        min(y0) AS first_year, max(y1) AS last_year, max(len) AS longest_run
 FROM r GROUP BY cell_x, cell_y"""
+
+SATELLITE_AGREEMENT_SQL = _F + """,
+c AS (SELECT acq_date, CAST(floor(lon / 0.25) AS INTEGER) AS cell_x,
+             CAST(floor(lat / 0.25) AS INTEGER) AS cell_y,
+             count(*) FILTER (WHERE lower(satellite) = 'terra') AS t,
+             count(*) FILTER (WHERE lower(satellite) = 'aqua') AS a
+      FROM clean_fires GROUP BY ALL)
+SELECT acq_date, CAST(sum(t) AS BIGINT) AS terra_count, CAST(sum(a) AS BIGINT) AS aqua_count,
+       count(*) AS cells, count(*) FILTER (WHERE t > 0 AND a > 0) AS cells_both,
+       CAST(count(*) FILTER (WHERE t > 0 AND a > 0) AS DOUBLE) / count(*) * 100 AS both_share_pct
+FROM c GROUP BY acq_date"""

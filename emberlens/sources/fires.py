@@ -40,6 +40,8 @@ _VALIDATION_NEEDS = ["acq_date", "lon", "lat", "ingested_at"]
 # aggregation, where carrying the text itself would not.
 _PRE_DERIVED = {
     "is_night": (["daynight"], lambda: F.upper(F.trim(F.col("daynight"))) == "N"),
+    "is_terra": (["satellite"], lambda: F.lower(F.trim(F.col("satellite"))) == "terra"),
+    "is_aqua": (["satellite"], lambda: F.lower(F.trim(F.col("satellite"))) == "aqua"),
 }
 
 
