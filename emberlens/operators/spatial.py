@@ -162,3 +162,38 @@ def county_peak_week(pairs: DataFrame) -> DataFrame:
     return ranked.where(F.col("_rank") == 1).select(
         "county_id", "county", "iso_year", "iso_week", "week_count", "year_count",
         percent("week_count", "year_count").alias("share_pct"))
+
+
+def nearest_fire_days(report_pairs: DataFrame, fire_pairs: DataFrame) -> DataFrame:
+    """For each report in a county, the closest fire days before and after it.
+
+    ``report_pairs`` have ``report_id``, ``obs_date`` and ``county_id``;
+    ``fire_pairs`` have ``acq_date`` and ``county_id``.  Both sides are
+    first reduced to distinct (county, day) keys, the two key sets are
+    merged in date order with a window per county (at most two rows per
+    calendar day, however many reports or fires a county has), and the
+    reports join back by (county, day).  A fire on the report's day gives
+    both lags 0.  Lags are NULL where the county has no fire on that side.
+    """
+    fire_days = fire_pairs.where(F.col("county_id").isNotNull()).select(
+        "county_id", F.col("acq_date").alias("day")).distinct().withColumn("_fire", F.lit(True))
+    report_days = report_pairs.where(F.col("county_id").isNotNull()).select(
+        "county_id", F.col("obs_date").alias("day")).distinct().withColumn("_fire", F.lit(False))
+    fire_day = F.when(F.col("_fire"), F.col("day"))
+    # Range frames on a day number: rows of the same day are peers, so a
+    # same-day fire is seen from both sides.
+    by_day = Window.partitionBy("county_id").orderBy("_d")
+    merged = fire_days.unionByName(report_days) \
+        .withColumn("_d", F.datediff("day", F.lit("1970-01-01").cast("date"))).select(
+            "county_id", "day", "_fire",
+            F.last(fire_day, ignorenulls=True).over(
+                by_day.rangeBetween(Window.unboundedPreceding, 0)).alias("prev_fire_date"),
+            F.first(fire_day, ignorenulls=True).over(
+                by_day.rangeBetween(0, Window.unboundedFollowing)).alias("next_fire_date"))
+    lags = merged.where(~F.col("_fire")).select(
+        "county_id", F.col("day").alias("obs_date"), "prev_fire_date", "next_fire_date")
+    j = report_pairs.where(F.col("county_id").isNotNull()).join(lags, ["county_id", "obs_date"])
+    before = F.datediff("obs_date", "prev_fire_date")
+    after = F.datediff("next_fire_date", "obs_date")
+    return j.withColumns({"days_since_fire": before, "days_to_fire": after,
+                          "lag_days": F.least(before, after)})

@@ -48,6 +48,20 @@ def county_peak_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return sp.county_peak_week(sp.fires_county_intersects(f, index(spark, data_dir)))
 
 
+def report_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per report inside a county, days to the nearest satellite fire in that county.
+
+    A check of the second feed against the first: reports far from any
+    detection in their county are worth a look.
+    """
+    reports = straw_county_within(spark, data_dir)
+    fires = inputs.fires(spark, data_dir, ["fire_id", "acq_date", "lon", "lat"])
+    fire_pairs = sp.fires_county_intersects(fires, index(spark, data_dir))
+    return sp.nearest_fire_days(reports, fire_pairs).select(
+        "report_id", "obs_date", "county_id", "county", "prev_fire_date", "next_fire_date",
+        "days_since_fire", "days_to_fire", "lag_days")
+
+
 def _burn_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     classified = wheat_first(spark, data_dir).select("fire_id", "year", "lon", "lat", "burn_type")
     return sp.fires_county_intersects(classified, index(spark, data_dir)) \

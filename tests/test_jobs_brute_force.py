@@ -278,3 +278,29 @@ def test_county_peak_week_brute_force(spark, sf0001, clean_fires, counties):
     for r in got:
         assert (r.iso_week, r.week_count, r.year_count) == want[(r.county_id, r.iso_year)]
         assert math.isclose(r.share_pct, 100.0 * r.week_count / r.year_count, rel_tol=1e-12)
+
+
+def test_report_lag_brute_force(spark, sf0001, duck, clean_fires, counties):
+    rep = duck.sql("WITH " + CLEAN_REPORTS_SQL + " SELECT * FROM clean_reports "
+                   "WHERE lon IS NOT NULL AND lat IS NOT NULL").df()
+    rep_hits = _locate(counties, rep["lon"].to_numpy(), rep["lat"].to_numpy(), "within")
+    fire_hits = _locate(counties, clean_fires["lon"].to_numpy(), clean_fires["lat"].to_numpy(),
+                        "intersects")
+    fire_days: dict[int, set] = {}
+    for i, ids in fire_hits.items():
+        for cid in ids:
+            fire_days.setdefault(cid, set()).add(pd.Timestamp(clean_fires["acq_date"].iat[i]).date())
+    want = {}
+    for i, ids in rep_hits.items():
+        obs = pd.Timestamp(rep["obs_date"].iat[i]).date()
+        for cid in ids:
+            days = fire_days.get(cid, set())
+            before = [(obs - d).days for d in days if d <= obs]
+            after = [(d - obs).days for d in days if d >= obs]
+            since = min(before) if before else None
+            to = min(after) if after else None
+            lag = min(x for x in (since, to) if x is not None) if days else None
+            want[(int(rep["report_id"].iat[i]), cid)] = (since, to, lag)
+    got = {(r.report_id, r.county_id): (r.days_since_fire, r.days_to_fire, r.lag_days)
+           for r in county_jobs.report_lag(spark, sf0001).collect()}
+    assert got == want
