@@ -219,3 +219,13 @@ def test_mann_whitney_empty_group(spark):
     df = spark.createDataFrame([(1.0, True), (2.0, True)], "frp double, g boolean")
     res = d.mann_whitney(df, "g").collect()[0]
     assert res["n_other"] == 0 and res["u"] is None and res["p_value"] is None
+
+
+def test_sizing_conf_scales_with_input():
+    from emberlens.session import sizing_conf
+    small = sizing_conf(10 * 1024 ** 2, cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    mid = sizing_conf(1024 ** 4, cores=1000)
+    assert mid["spark.sql.shuffle.partitions"] == "4000"
+    big = sizing_conf(100 * 1024 ** 4, cores=8000)
+    assert big["spark.sql.shuffle.partitions"] == "32000"
