@@ -197,3 +197,26 @@ def nearest_fire_days(report_pairs: DataFrame, fire_pairs: DataFrame) -> DataFra
     after = F.datediff("next_fire_date", "obs_date")
     return j.withColumns({"days_since_fire": before, "days_to_fire": after,
                           "lag_days": F.least(before, after)})
+
+
+def county_trend(pairs: DataFrame, counties: DataFrame, fires: DataFrame) -> DataFrame:
+    """Per county: least-squares slope of its annual fire counts over the years.
+
+    The years are those of all clean ``fires`` (one short, sorted array,
+    attached as a scalar subquery); every county gets a row for every year,
+    zero where it has no fires, so a county that stops burning shows a
+    falling trend.  ``slope`` is fires per year per year; NULL with fewer
+    than two years.
+    """
+    years = fires.agg(F.array_sort(F.collect_set("year")).alias("_years"))
+    counts = pairs.where(F.col("county_id").isNotNull()).groupBy("county_id", "year") \
+        .agg(F.count(F.lit(1)).alias("n"))
+    grid = with_one_row(counties.select("county_id", "county"), years) \
+        .select("county_id", "county", F.explode("_years").alias("year"))
+    filled = grid.join(counts, ["county_id", "year"], "left") \
+        .withColumn("n", F.coalesce("n", F.lit(0)).cast("long"))
+    g = filled.groupBy("county_id", "county").agg(
+        F.count(F.lit(1)).alias("n_years"), F.sum("n").alias("fire_count"),
+        F.covar_pop("year", "n").alias("_cxy"), F.var_pop("year").alias("_vx"))
+    slope = F.try_divide("_cxy", F.when(F.col("_vx") > 0, F.col("_vx")))
+    return g.select("county_id", "county", "n_years", "fire_count", slope.alias("slope"))

@@ -62,6 +62,13 @@ def report_lag(spark: SparkSession, data_dir: str) -> DataFrame:
         "days_since_fire", "days_to_fire", "lag_days")
 
 
+def county_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per county, the trend of its annual fire counts (fires per year per year)."""
+    fires = inputs.fires(spark, data_dir, ["fire_id", "lon", "lat", "year"])
+    pairs = sp.fires_county_intersects(fires, index(spark, data_dir))
+    return sp.county_trend(pairs, inputs.counties(spark, data_dir), fires)
+
+
 def _burn_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     classified = wheat_first(spark, data_dir).select("fire_id", "year", "lon", "lat", "burn_type")
     return sp.fires_county_intersects(classified, index(spark, data_dir)) \

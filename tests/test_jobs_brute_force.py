@@ -304,3 +304,26 @@ def test_report_lag_brute_force(spark, sf0001, duck, clean_fires, counties):
     got = {(r.report_id, r.county_id): (r.days_since_fire, r.days_to_fire, r.lag_days)
            for r in county_jobs.report_lag(spark, sf0001).collect()}
     assert got == want
+
+
+def test_county_trend_brute_force(spark, sf0001, clean_fires, counties):
+    hits = _locate(counties, clean_fires["lon"].to_numpy(), clean_fires["lat"].to_numpy(),
+                   "intersects")
+    years = sorted(clean_fires["year"].unique())
+    per = {}
+    for i, ids in hits.items():
+        for cid in ids:
+            key = (cid, int(clean_fires["year"].iat[i]))
+            per[key] = per.get(key, 0) + 1
+    got = {r.county_id: r for r in county_jobs.county_trend(spark, sf0001).collect()}
+    assert len(got) == len(counties)
+    x = np.array(years, dtype=float)
+    for c in counties:
+        y = np.array([per.get((c["county_id"], int(yr)), 0) for yr in years], dtype=float)
+        row = got[c["county_id"]]
+        assert row.n_years == len(years) and row.fire_count == int(y.sum())
+        if len(years) < 2:
+            assert row.slope is None
+        else:
+            want = float(np.polyfit(x, y, 1)[0])
+            assert math.isclose(row.slope, want, rel_tol=1e-9, abs_tol=1e-9)
