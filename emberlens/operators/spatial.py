@@ -220,3 +220,25 @@ def county_trend(pairs: DataFrame, counties: DataFrame, fires: DataFrame) -> Dat
         F.covar_pop("year", "n").alias("_cxy"), F.var_pop("year").alias("_vx"))
     slope = F.try_divide("_cxy", F.when(F.col("_vx") > 0, F.col("_vx")))
     return g.select("county_id", "county", "n_years", "fire_count", slope.alias("slope"))
+
+
+def province_season_shift(pairs: DataFrame) -> DataFrame:
+    """Per province and year: the day of year by which half of its fires burned.
+
+    ``pairs`` are fire-county pairs with ``fire_id``, ``year``, ``doy`` and
+    ``province``; a fire on a border inside one province counts once.
+    ``half_doy`` is the first day whose running count reaches half of the
+    year's fires.  Fires are reduced to a day-of-year histogram first, so
+    the running count is a window over at most 366 rows per province-year.
+    """
+    fires = pairs.where(F.col("province").isNotNull()) \
+        .select("fire_id", "province", "year", "doy").distinct()
+    days = fires.groupBy("province", "year", "doy").agg(F.count(F.lit(1)).alias("n"))
+    py = Window.partitionBy("province", "year")
+    run = days.withColumns({
+        "_cum": F.sum("n").over(py.orderBy("doy").rowsBetween(Window.unboundedPreceding, 0)),
+        "_total": F.sum("n").over(py)})
+    return run.groupBy("province", "year").agg(
+        F.first("_total").alias("fire_count"),
+        F.min(F.when(F.col("_cum") * 2 >= F.col("_total"), F.col("doy"))).alias("half_doy"),
+        F.min("doy").alias("first_doy"), F.max("doy").alias("last_doy"))

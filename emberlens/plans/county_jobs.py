@@ -69,6 +69,13 @@ def county_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return sp.county_trend(pairs, inputs.counties(spark, data_dir), fires)
 
 
+def province_season_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per province and year, the day of year by which half of the fires burned."""
+    fires = inputs.fires(spark, data_dir, ["fire_id", "lon", "lat", "year", "doy"])
+    pairs = sp.fires_county_intersects(fires, index(spark, data_dir))
+    return sp.province_season_shift(pairs)
+
+
 def _burn_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     classified = wheat_first(spark, data_dir).select("fire_id", "year", "lon", "lat", "burn_type")
     return sp.fires_county_intersects(classified, index(spark, data_dir)) \

@@ -327,3 +327,23 @@ def test_county_trend_brute_force(spark, sf0001, clean_fires, counties):
         else:
             want = float(np.polyfit(x, y, 1)[0])
             assert math.isclose(row.slope, want, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_province_season_shift_brute_force(spark, sf0001, clean_fires, counties):
+    hits = _locate(counties, clean_fires["lon"].to_numpy(), clean_fires["lat"].to_numpy(),
+                   "intersects")
+    province = {c["county_id"]: c["province"] for c in counties}
+    per: dict[tuple, list[int]] = {}
+    for i, ids in hits.items():
+        for prov in {province[cid] for cid in ids if province[cid] is not None}:
+            key = (prov, int(clean_fires["year"].iat[i]))
+            per.setdefault(key, []).append(int(clean_fires["doy"].iat[i]))
+    got = {(r.province, r.year): r for r in county_jobs.province_season_shift(spark, sf0001).collect()}
+    assert set(got) == set(per)
+    for key, doys in per.items():
+        doys.sort()
+        half = next(d for k, d in enumerate(doys, 1) if 2 * k >= len(doys)
+                    and (k == len(doys) or doys[k] != d))
+        r = got[key]
+        assert (r.fire_count, r.half_doy, r.first_doy, r.last_doy) == \
+            (len(doys), half, doys[0], doys[-1])
