@@ -25,6 +25,7 @@ from emberlens.functions.calendar import with_iso_week
 from emberlens.functions.geo import inside_parts, on_edges, polygon_area_km2
 from emberlens.functions.numeric import percent
 from emberlens.operators.one_row import with_one_row
+from emberlens.operators.ranking import exact_quantiles
 from emberlens.sources.counties import county_boundaries
 
 DEFAULT_CELL_DEG = 0.25
@@ -242,3 +243,24 @@ def province_season_shift(pairs: DataFrame) -> DataFrame:
         F.first("_total").alias("fire_count"),
         F.min(F.when(F.col("_cum") * 2 >= F.col("_total"), F.col("doy"))).alias("half_doy"),
         F.min("doy").alias("first_doy"), F.max("doy").alias("last_doy"))
+
+
+def county_burn_lag(pairs: DataFrame) -> DataFrame:
+    """Per county, year and crop: days from the crop's maturity to its fires.
+
+    ``pairs`` are wheat-first classified fire-county pairs (``burn_type``,
+    ``doy``, ``maize_doy``, ``wheat_doy`` and the county columns).  The lag
+    of a crop fire is its day of year minus the maturity day of the crop it
+    was matched to, so negative lags burned before maturity.  The exact
+    median comes from a histogram of lags, which lie within the matching
+    window, so it stays small however many fires a county has.
+    """
+    crop_doy = (F.when(F.col("burn_type") == "wheat_burning", F.col("wheat_doy"))
+                .when(F.col("burn_type") == "maize_burning", F.col("maize_doy")))
+    m = pairs.where(F.col("county_id").isNotNull()).withColumn(
+        "lag_days", F.col("doy") - crop_doy).where(F.col("lag_days").isNotNull())
+    keys = ["county_id", "county", "year", "burn_type"]
+    stats = m.groupBy(*keys).agg(F.count(F.lit(1)).alias("fire_count"),
+                                 F.avg("lag_days").alias("mean_lag_days"))
+    med = exact_quantiles(m, keys, "lag_days", [0.5], ["median_lag_days"])
+    return stats.join(med, keys, "left")

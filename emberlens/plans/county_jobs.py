@@ -76,6 +76,13 @@ def province_season_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return sp.province_season_shift(pairs)
 
 
+def county_burn_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per county, year and crop: days between maturity and the crop fires."""
+    classified = wheat_first(spark, data_dir).select(
+        "fire_id", "year", "doy", "lon", "lat", "maize_doy", "wheat_doy", "burn_type")
+    return sp.county_burn_lag(sp.fires_county_intersects(classified, index(spark, data_dir)))
+
+
 def _burn_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     classified = wheat_first(spark, data_dir).select("fire_id", "year", "lon", "lat", "burn_type")
     return sp.fires_county_intersects(classified, index(spark, data_dir)) \

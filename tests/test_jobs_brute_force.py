@@ -347,3 +347,26 @@ def test_province_season_shift_brute_force(spark, sf0001, clean_fires, counties)
         r = got[key]
         assert (r.fire_count, r.half_doy, r.first_doy, r.last_doy) == \
             (len(doys), half, doys[0], doys[-1])
+
+
+def test_county_burn_lag_brute_force(spark, sf0001, clean_fires, counties):
+    labels = crop_jobs.classify_fires_wheat_first(spark, sf0001).toPandas()
+    f = labels.merge(clean_fires[["fire_id", "lon", "lat"]], on="fire_id")
+    hits = _locate(counties, f["lon"].to_numpy(), f["lat"].to_numpy(), "intersects")
+    lags: dict[tuple, list[float]] = {}
+    for i, ids in hits.items():
+        kind = f["burn_type"].iat[i]
+        crop = {"wheat_burning": "wheat_doy", "maize_burning": "maize_doy"}.get(kind)
+        if crop is None or pd.isna(f[crop].iat[i]):
+            continue
+        lag = float(f["doy"].iat[i]) - float(f[crop].iat[i])
+        for cid in ids:
+            lags.setdefault((cid, int(f["year"].iat[i]), kind), []).append(lag)
+    got = {(r.county_id, r.year, r.burn_type): r
+           for r in county_jobs.county_burn_lag(spark, sf0001).collect()}
+    assert set(got) == set(lags)
+    for key, values in lags.items():
+        r = got[key]
+        assert r.fire_count == len(values)
+        assert math.isclose(r.mean_lag_days, float(np.mean(values)), rel_tol=1e-9, abs_tol=1e-9)
+        assert math.isclose(r.median_lag_days, float(np.median(values)), rel_tol=1e-12)
