@@ -3,11 +3,14 @@
 Jobs that write tables (reports, ingest, upserts, stream state) write below
 the folder the cluster names in ``spark.checkpoint.dir``: it is the shared,
 fault-tolerant location every executor can reach.  The setting is read from
-the running session; this module never invents a machine-local fallback.
+the running session.  Only a local session that names none gets a temporary
+folder, because it runs on one machine.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -71,11 +74,14 @@ def sizing_conf(input_bytes: int, cores: int, target_bytes: int = TARGET_PARTITI
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder from ``spark.checkpoint.dir``.
 
-    Raises when the session names none, rather than guessing a local path.
+    Raises when a cluster's session names none, rather than guessing a local path.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and re.fullmatch(r"local(\[[^,]*(,[^,]*)?\])?", spark.sparkContext.master):
+        path = tempfile.mkdtemp(prefix="emberlens-")
+        spark.conf.set("spark.checkpoint.dir", path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
