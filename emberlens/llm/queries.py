@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlens.llm import mixing, packing, pii, quality, simhash
@@ -45,10 +45,12 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     found = pii.personal_data(read(spark, data_dir, "documents").select("doc_id", "text"))
     base = [kind.name for kind in pii.BASE_KINDS]
 
-    def listed(spans):
+    def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in base]
-    return found.select("doc_id", *counts,
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, base),
                         F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(*base))), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
