@@ -46,8 +46,11 @@ def _in_rows(keys: np.ndarray, row: np.ndarray) -> np.ndarray:
     return mix(keys + (row.astype(np.uint64) + np.uint64(1)) * np.uint64(_STEP))
 
 
-def suffix_order(keys: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Positions 0..n-1 ordered by the keys from there to ``end``; a shorter suffix comes first."""
+def suffix_order(keys: np.ndarray, end: np.ndarray, depth: int | None = None) -> np.ndarray:
+    """Positions 0..n-1 ordered by the keys from there to ``end``; a shorter suffix comes first.
+
+    With ``depth`` only that many keys, or a few more, need to be in order.
+    """
     n = len(keys)
     order = np.argsort(keys)
     rank = np.empty(n, np.int64)
@@ -58,7 +61,7 @@ def suffix_order(keys: np.ndarray, end: np.ndarray) -> np.ndarray:
     tied = ~new
     tied[:-1] |= ~new[1:]
     slots, length = slot[tied], 1
-    while len(slots):
+    while len(slots) and (depth is None or length < depth):
         at = order[slots]
         after = at + length
         follow = np.where(after < end[at], rank[np.minimum(after, n - 1)] + 1, 0)

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from emberlens.llm import mixing, packing, pii, quality, simhash
 from emberlens.llm.embeddings import embedding_groups
+from emberlens.llm.licenses import license_notices
+from emberlens.llm.ordering import write_training_order
+from emberlens.llm.substrings import remove_repeated_passages
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,3 +57,18 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *map(count, base),
                         F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(*base))), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without 50-word passages that an earlier one has."""
+    return remove_repeated_passages(read(spark, data_dir, "documents"), window=50, with_text=False)
+
+
+def license_notices_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every license notice in the documents, with its place and coverage."""
+    return license_notices(read(spark, data_dir, "documents"))
+
+
+def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents written as token sequences in a keyed random order, and where each one is."""
+    return write_training_order(read(spark, data_dir, "documents"))

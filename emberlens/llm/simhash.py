@@ -14,6 +14,7 @@ the same rule over the bits it does not hold yet, until every group is small.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -113,9 +114,12 @@ def _variants(rows: DataFrame, regions: dict[int, tuple[list[int], int]],
                 deeper[number] = (left, mask)
                 masks.append((kind, number, mask - 2**BITS if mask >> (BITS - 1) else mask))
     # At most 64 x 32 x 16 masks, whatever the number of rows.
-    table = rows.sparkSession.createDataFrame(masks, "kind int, number int, mask long")
-    made = rows.join(F.broadcast(table), "kind")
-    return made.select(F.col("number").alias("kind"), F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key"),
+    by_kind: dict[str, list] = {}
+    for kind, number, mask in masks:
+        by_kind.setdefault(str(kind), []).append({"kind": number, "mask": mask})
+    table = F.from_json(F.lit(json.dumps(by_kind)), "map<string,array<struct<kind:int,mask:bigint>>>")
+    made = rows.select("fingerprint", F.explode(F.element_at(table, F.col("kind").cast("string"))).alias("made"))
+    return made.select(F.col("made.kind").alias("kind"), F.col("fingerprint").bitwiseAND(F.col("made.mask")).alias("key"),
                        "fingerprint"), deeper
 
 
@@ -158,7 +162,10 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(prints[nodes[linked]]), pa.array(prints[nodes[root[linked]]])],
                                              ["a", "b"])
 
-    rows, regions = prints.select("fingerprint").distinct().withColumn("kind", F.lit(0)), {0: (list(range(BITS)), 0)}
+    # Each row becomes many, so even a small table is worth all partitions.
+    partitions = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = prints.select("fingerprint").distinct().repartition(partitions, "fingerprint").withColumn("kind", F.lit(0))
+    regions = {0: (list(range(BITS)), 0)}
     ready = None
     while True:
         index, regions = _variants(rows, regions, segments)
