@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberlens.llm.groups import group_starts, whole_groups
@@ -73,16 +73,15 @@ def token_sequences(docs: DataFrame, doc_id: str, text: str, tokenizer: str, len
     return rows.mapInArrow(cut, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, start long, ids binary")
 
 
-def numbered(rows: DataFrame) -> DataFrame:
-    """``rows``, which must be stored, with a ``number`` from 0 without gaps."""
-    marked = rows.withColumn("__id", F.monotonically_increasing_id())
-    part, within = F.shiftright("__id", 33), F.col("__id").bitwiseAND(F.lit((1 << 33) - 1))
-    sizes = marked.groupBy(part.alias("__part")).count()
-    # One row per partition of the stored table.
-    before = Window.partitionBy(F.lit(0)).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    first = sizes.select("__part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("__first"))
-    return (marked.withColumn("__part", part).join(first, "__part")
-            .withColumn("number", F.col("__first") + within).drop("__id", "__part", "__first"))
+def first_numbers(stored: DataFrame) -> np.ndarray:
+    """For each partition of a stored table, the number of its first row when rows count from 0.
+
+    One number per partition, not per row, passes through the driver.
+    """
+    part = F.shiftright(F.monotonically_increasing_id(), 33)
+    sizes = {r[0]: r[1] for r in stored.select(part.alias("part")).groupBy("part").count().collect()}
+    counts = np.array([sizes.get(k, 0) for k in range(max(sizes, default=-1) + 2)], np.int64)
+    return np.cumsum(counts) - counts
 
 
 def write_training_order(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", tokenizer: str | None = None,
@@ -105,13 +104,16 @@ def write_training_order(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     stride = 2 * length
     token_sequences(docs, doc_id, text, tokenizer or default_tokenizer(), length, end_id).write.option(
         "compression", "zstd").parquet(f"{run}/sequences")
+    # Stored in tasks of their own, the rows of a partition keep their places when read again.
     stored = spark.read.parquet(f"{run}/sequences")
-    n = stored.count()
+    firsts = first_numbers(stored)
+    n = int(firsts[-1])
     kind = stored.schema["doc_id"].dataType.simpleString()
 
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            slot = permute(batch.column("number").to_numpy(), n, key)
+            row = batch.column("row").to_numpy()
+            slot = permute(firsts[row >> 33] + (row & ((1 << 33) - 1)), n, key)
             yield pa.RecordBatch.from_arrays([pa.array(slot // per_shard), pa.array(slot), *batch.columns[1:]],
                                              ["part", "slot", "doc_id", "start", "ids"])
 
@@ -143,7 +145,7 @@ def write_training_order(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
              pa.array(np.array(sums, np.int64))],
             ["slot", "shard", "byte_offset", "doc_id", "start", "length", "ids_crc32"])
 
-    ordered = (numbered(stored).select("number", "doc_id", "start", "ids")
+    ordered = (stored.select(F.monotonically_increasing_id().alias("row"), "doc_id", "start", "ids")
                .mapInArrow(slots, f"part long, slot long, doc_id {kind}, start long, ids binary")
                .repartition("part").sortWithinPartitions("part", "slot"))
     return saved(ordered.mapInArrow(write, f"slot long, shard string, byte_offset long, doc_id {kind}, start long, "
