@@ -7,16 +7,10 @@ day found under it in that year's raster.  The cell under a fire is
 value.
 
 Lookup plan.  Fires are attached to the catalog row of their year with a
-broadcast join (the catalog has one row per crop and year).  The pixel
-rows of the catalogued rasters are then joined on (path, px_row):
-
-* when their total size, known exactly from the catalog as
-  ``sum(width * height) * 8`` bytes, is below ``broadcast_bytes``, the
-  pixel rows are broadcast and fires are never shuffled;
-* otherwise the distinct cells that fires touch are looked up first (the
-  partial aggregation collapses hot spots, so a location holding a third
-  of all fires becomes one key), and fires join that cell table by key,
-  where adaptive execution can still split a skewed partition.
+broadcast join (the catalog has one row per crop and year).  They are then
+joined with the pixel rows of the catalogued rasters on (path, px_row).  Spark
+picks the join from the sizes it measures and splits the partition of a hot
+row; fires off the grid get keys of their own, so they do not pile up.
 """
 
 from __future__ import annotations
@@ -31,7 +25,6 @@ from emberlens.sources.rasters import catalog_pixel_rows, raster_catalog, valid_
 
 CROPS = ("maize", "wheat")
 MATCH_WINDOW_DAYS = 30
-DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
 # Class labels of the maize-first classifier and of the wheat-first classifier.
 MAIZE_FIRST_LABELS = ("maize_burn", "wheat_burn", "other")
@@ -41,21 +34,15 @@ AGRI_CLASSES = ("agri_fire", "other_fire")
 
 @dataclass
 class RasterLookup:
-    """Catalog, pixel rows and the join strategy chosen from their size."""
+    """The catalog of maturity rasters and their pixel rows."""
 
     catalog: DataFrame
     pixel_rows: DataFrame
-    broadcast_rows: bool
 
     @classmethod
-    def build(cls, rasters: DataFrame,
-              broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> RasterLookup:
+    def build(cls, rasters: DataFrame) -> RasterLookup:
         catalog = raster_catalog(rasters)
-        # One row per crop: the exact cell count of the kept rasters.
-        sizes = catalog.groupBy("crop").agg(
-            F.sum(F.col("width").cast("long") * F.col("height")).alias("cells")).collect()
-        largest = max([r["cells"] or 0 for r in sizes] or [0]) * 8
-        return cls(catalog, catalog_pixel_rows(rasters, catalog), largest <= broadcast_bytes)
+        return cls(catalog, catalog_pixel_rows(rasters, catalog))
 
     def attach(self, points: DataFrame, crop: str, prefix: str | None = None) -> DataFrame:
         """Add ``<prefix>_has_raster``, ``<prefix>_on_grid`` and ``<prefix>_value``.
@@ -77,23 +64,16 @@ class RasterLookup:
                              F.lit(False))
         pts = pts.withColumns({
             f"{p}_has_raster": F.col(path).isNotNull(),
+            path: F.coalesce(path, F.lit("")),
             f"{p}_on_grid": on_grid,
-            row: F.when(on_grid, r.cast("int")),
+            # Rows of rasters count from 0: negative ones match nothing.
+            row: F.when(on_grid, r.cast("int")).otherwise(-1 - F.pmod(F.hash("lon", "lat"), F.lit(1 << 20))),
             col: F.when(on_grid, c.cast("int")),
         }).drop("_x0", "_y0", "_dx", "_dy", "_w", "_h")
         rows = self.pixel_rows.where(F.col("crop") == crop).select(
             F.col("path").alias(path), F.col("px_row").alias(row), "pixels")
-        if self.broadcast_rows:
-            # Size checked in build(): below broadcast_bytes.
-            j = pts.join(F.broadcast(rows), [path, row], "left")
-            value = F.element_at("pixels", F.col(col) + 1)
-            j = j.withColumn(f"{p}_value", nan_to_null(value)).drop("pixels")
-        else:
-            keys = pts.where(F.col(row).isNotNull()).select(path, row, col).distinct()
-            cells = keys.join(rows, [path, row], "inner").select(
-                path, row, col, nan_to_null(F.element_at("pixels", F.col(col) + 1))
-                .alias(f"{p}_value"))
-            j = pts.join(cells, [path, row, col], "left")
+        j = pts.join(rows, [path, row], "left")
+        j = j.withColumn(f"{p}_value", nan_to_null(F.element_at("pixels", F.col(col) + 1))).drop("pixels")
         return j.drop(path, row, col)
 
 

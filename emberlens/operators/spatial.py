@@ -10,8 +10,8 @@ for boundaries).  Putting the test in the left join's condition keeps
 points that match nothing.
 
 The index grows with the number and detail of the boundaries, not with the
-fires.  Its size is measured before it is broadcast; beyond the limit the
-join shuffles on the cell key and adaptive execution splits hot cells.
+fires.  Spark broadcasts it or shuffles on the cell key by the size it
+measures, and adaptive execution splits hot cells.
 """
 
 from __future__ import annotations
@@ -29,7 +29,6 @@ from emberlens.operators.ranking import exact_quantiles
 from emberlens.sources.counties import county_boundaries
 
 DEFAULT_CELL_DEG = 0.25
-DEFAULT_BROADCAST_EDGES = 5_000_000
 COUNTY_COLUMNS = ("county_id", "county", "province")
 
 
@@ -47,15 +46,13 @@ def _edges(boundaries: DataFrame) -> DataFrame:
 
 @dataclass
 class CountyIndex:
-    """Cell index of county edges plus the chosen join strategy."""
+    """Cell index of county edges."""
 
     index: DataFrame
     cell: float
-    broadcast: bool
 
     @classmethod
-    def build(cls, counties: DataFrame, cell: float = DEFAULT_CELL_DEG,
-              broadcast_edges: int = DEFAULT_BROADCAST_EDGES) -> CountyIndex:
+    def build(cls, counties: DataFrame, cell: float = DEFAULT_CELL_DEG) -> CountyIndex:
         b = county_boundaries(counties).where(F.size("geometry") > 0)
         e = _edges(b)
         rows = b.select("county_id", F.explode(F.sequence(
@@ -68,16 +65,13 @@ class CountyIndex:
             (lo <= (F.col("cell_y") + 1) * cell) & (hi >= F.col("cell_y") * cell))
         per_part = banded.groupBy("county_id", "cell_y", "part").agg(F.collect_list("e").alias("edges"))
         per_row = per_part.groupBy("county_id", "cell_y").agg(
-            F.collect_list("edges").alias("parts"), F.sum(F.size("edges")).alias("n_edges"))
+            F.collect_list("edges").alias("parts"))
         cols = b.select("county_id", "county", "province",
                         F.floor(F.col("min_lon") / cell).cast("int").alias("_x0"),
                         F.floor(F.col("max_lon") / cell).cast("int").alias("_x1"))
         index = per_row.join(cols, "county_id").select(
-            *COUNTY_COLUMNS, F.explode(F.sequence("_x0", "_x1")).alias("cell_x"), "cell_y",
-            "parts", "n_edges")
-        # Measured size of the index: total edges over all its entries.
-        total = index.agg(F.coalesce(F.sum("n_edges"), F.lit(0))).collect()[0][0]
-        return cls(index.drop("n_edges"), cell, total <= broadcast_edges)
+            *COUNTY_COLUMNS, F.explode(F.sequence("_x0", "_x1")).alias("cell_x"), "cell_y", "parts")
+        return cls(index, cell)
 
     def join(self, points: DataFrame, x: str = "lon", y: str = "lat",
              mode: str = "intersects", how: str = "left") -> DataFrame:
@@ -89,8 +83,6 @@ class CountyIndex:
         keyed = points.withColumns({"_cx": F.floor(px / self.cell).cast("int"),
                                     "_cy": F.floor(py / self.cell).cast("int")})
         idx = self.index.withColumnRenamed("cell_x", "_icx").withColumnRenamed("cell_y", "_icy")
-        if self.broadcast:
-            idx = F.broadcast(idx)
         on = on_edges(F.col("parts"), px, py)
         inside = inside_parts(F.col("parts"), px, py)
         test = (on | inside) if mode == "intersects" else (inside & ~on)

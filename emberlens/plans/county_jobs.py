@@ -165,7 +165,7 @@ def county_source_comparison(spark: SparkSession, data_dir: str,
     j = fires.join(reports, "county_id", "full")
     names = inputs.counties(spark, data_dir).select("county_id", "county")
     # Counties are one row each: the boundary table bounds this join.
-    return j.join(F.broadcast(names), "county_id", "left").select(
+    return j.join(names, "county_id", "left").select(
         "county_id", "county", F.coalesce("modis_count", F.lit(0)).alias("modis_count"),
         F.coalesce("straw_count", F.lit(0)).alias("straw_count"))
 

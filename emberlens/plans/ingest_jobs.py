@@ -74,23 +74,20 @@ def expand_raster_cells(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def fire_revision_upsert(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF,
-                         out_dir: str | None = None, repeat_batch: bool = True) -> DataFrame:
+                         out_dir: str | None = None) -> DataFrame:
     """Initial load before ``cutoff``, then merge of later deliveries by fire id.
 
-    With ``repeat_batch`` the later batch is merged a second time, which must
-    leave the table unchanged.  Rejected deliveries of the batch are written
+    Rejected deliveries of the batch are written
     to its quarantine.
     """
     out = _out(spark, out_dir, "fire_revision_upsert")
     raw = read_raw(spark, data_dir, "fire_detections")
     t = F.lit(cutoff).cast("timestamp")
     store = FireStore(spark, f"{out}/store")
-    store.initial_load(raw.where(F.col("ingested_at") < t))
+    store.merge(raw.where(F.col("ingested_at") < t), "initial")
     batch = raw.where(F.col("ingested_at") >= t)
     incoming = store.merge(batch, "after_cutoff")
     write_table(rejected(incoming), f"{out}/quarantine/batch=after_cutoff")
-    if repeat_batch:
-        store.merge(batch, "after_cutoff")
     cols = ["fire_id", "acq_date", "lon", "lat", "frp", "confidence", "year", "month", "doy",
             "ten_day", "ingested_at"]
     return store.clean(cols)

@@ -51,18 +51,14 @@ def build_session(app_name: str = "emberlens", master: str | None = None,
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 
 
-def sizing_conf(input_bytes: int, cores: int, target_bytes: int = TARGET_PARTITION_BYTES,
-                max_waves: int = 4) -> dict[str, str]:
+def sizing_conf(input_bytes: int, cores: int, target_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
     """Partition settings for a job reading ``input_bytes`` on ``cores`` cores.
 
-    The shuffle gets about one partition per ``target_bytes`` of input,
-    at least two and at most ``max_waves`` waves of tasks: shuffled bytes
-    are far below input bytes after column pruning and partial aggregation,
-    and the map-output bookkeeping grows with map tasks times partitions.
-    Adaptive execution then coalesces small partitions and splits skewed
-    ones at run time, with the same target as its advisory size.
+    The shuffle gets one partition per ``target_bytes`` of input, and at least
+    two per core.  Adaptive execution coalesces small partitions and splits
+    skewed ones at run time, with the same target as its advisory size.
     """
-    partitions = min(max(2 * cores, -(-input_bytes // target_bytes)), max_waves * cores)
+    partitions = max(2 * cores, -(-input_bytes // target_bytes))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(target_bytes),

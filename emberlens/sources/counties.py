@@ -36,7 +36,7 @@ def county_boundaries(counties: DataFrame) -> DataFrame:
     ok = _ring_ok
     g = _closed_geometry(counties).withColumn(
         "geometry",
-        F.filter(F.transform("geometry", lambda part: F.when(ok(part[0]), F.filter(part, ok))
+        F.filter(F.transform("geometry", lambda part: F.when(ok(F.get(part, F.lit(0))), F.filter(part, ok))
                              .otherwise(F.array().cast("array<array<array<double>>>"))),
                  lambda part: F.size(part) > 0))
     vertices = F.flatten(F.flatten(F.col("geometry")))
@@ -52,12 +52,13 @@ def county_boundaries(counties: DataFrame) -> DataFrame:
 
 
 def rejected_rings(counties: DataFrame) -> DataFrame:
-    """Rings with too few vertices: county, part and ring index, vertex count."""
+    """Rings with too few vertices: county, part and ring index, vertex count; a part without rings has no ring index."""
     rings = (_closed_geometry(counties)
              .select("county_id", F.posexplode("geometry").alias("part", "rings"))
-             .select("county_id", "part", F.posexplode("rings").alias("ring", "vertices")))
-    return rings.where(F.size("vertices") < MIN_RING_VERTICES).select(
-        "county_id", "part", "ring", F.size("vertices").alias("n_vertices"),
+             .select("county_id", "part", F.posexplode_outer("rings").alias("ring", "vertices"))
+             .withColumn("n_vertices", F.coalesce(F.array_size("vertices"), F.lit(0))))
+    return rings.where(F.col("n_vertices") < MIN_RING_VERTICES).select(
+        "county_id", "part", "ring", "n_vertices",
         F.lit("too_few_vertices").alias("reason"))
 
 

@@ -1,87 +1,60 @@
-"""A keyed table of the latest delivery per fire id, maintained by merges.
+"""A table of fire deliveries that only grows, read as the latest delivery per fire id.
 
-The table holds raw deliveries (one per fire id, valid or not) in Parquet,
-partitioned by ``bucket = pmod(xxhash64(fire_id), n_buckets)``.  Merging a
-batch rewrites only the buckets the batch touches (dynamic partition
-overwrite), so the cost of a merge follows the batch, not the table.
+Every merged batch writes one folder of its own, ``batch=<id>``, and nothing
+else.  Repeating a batch replaces that folder by equal rows, and a failed write
+cannot harm the others.  Readers keep the latest ``ingested_at`` per fire id
+over all batches, so the order of merges does not matter.  Invalid latest
+deliveries stay in the table, so that an older valid one arriving later cannot
+bring the fire back; the clean view filters them out.
 
-The merge rule is "latest ``ingested_at`` wins", which is associative,
-commutative and idempotent: merging the same batch twice, or replaying a
-batch after a failure part-way through a write, leaves the same table.
-Invalid latest deliveries stay in the table so that an older valid
-delivery arriving later cannot bring the fire back; the clean view filters
-them out.
+Reading costs one pass over all batches.  :meth:`FireStore.compact` writes the
+latest deliveries as a new store; switch to it once it is complete.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlens.sources.fires import latest_delivery, shape_clean, validate_latest
+from emberlens.sources.fires import clean_fires, latest_delivery, validate_latest
 from emberlens.sources.io import write_table
 from emberlens.sources.tables import FIRE_DETECTIONS_SCHEMA
 
-DEFAULT_BUCKETS = 64
 STORE_COLUMNS = [f.name for f in FIRE_DETECTIONS_SCHEMA.fields]
 
 
 class FireStore:
-    """Latest raw delivery per fire id under ``path``."""
+    """Deliveries under ``path``, one folder per merged batch."""
 
-    def __init__(self, spark: SparkSession, path: str, n_buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.table = f"{self.path}/latest"
-        self.n_buckets = n_buckets
 
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64("fire_id"), F.lit(self.n_buckets)).cast("int")
-
-    def exists(self) -> bool:
+    def deliveries(self) -> DataFrame:
+        """The rows of all batches; none while nothing was merged.  Any other read error is raised."""
         try:
-            self.spark.read.parquet(self.table).limit(0).collect()
-            return True
-        except Exception:
-            return False
-
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.table)
-
-    def initial_load(self, raw: DataFrame) -> None:
-        """Replace the table with the latest delivery per fire id of ``raw``."""
-        latest = latest_delivery(raw.select(*STORE_COLUMNS), STORE_COLUMNS)
-        write_table(latest.withColumn("bucket", self._bucket()), self.table,
-                    partition_by=["bucket"])
+            return self.spark.read.schema(FIRE_DETECTIONS_SCHEMA).parquet(self.path)
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], FIRE_DETECTIONS_SCHEMA)
 
     def merge(self, batch: DataFrame, batch_id: int | str) -> DataFrame:
-        """Merge ``batch`` into the table; returns the batch's latest deliveries.
-
-        The merged buckets are first written to a staging folder named by
-        ``batch_id`` (overwritten on replay), then swapped in bucket by bucket.
-        """
-        incoming = latest_delivery(batch.select(*STORE_COLUMNS), STORE_COLUMNS) \
-            .withColumn("bucket", self._bucket())
-        if not self.exists():
-            write_table(incoming, self.table, partition_by=["bucket"])
-            return incoming.drop("bucket")
-        touched = incoming.select("bucket").distinct()
-        # At most n_buckets rows: a bounded broadcast for partition pruning.
-        old = self.read().join(F.broadcast(touched), "bucket", "left_semi")
-        merged = latest_delivery(old.unionByName(incoming).drop("bucket"), STORE_COLUMNS) \
-            .withColumn("bucket", self._bucket())
-        staging = f"{self.path}/staging/batch={batch_id}"
-        write_table(merged, staging, partition_by=["bucket"])
-        write_table(self.spark.read.parquet(staging), self.table, partition_by=["bucket"],
-                    dynamic=True)
-        return incoming.drop("bucket")
-
-    def validated(self) -> DataFrame:
-        return validate_latest(self.read().drop("bucket"))
+        """Add ``batch``, or replace it if it was added before; returns its latest deliveries."""
+        latest = latest_delivery(batch.select(*STORE_COLUMNS), STORE_COLUMNS)
+        path = write_table(latest, f"{self.path}/batch={batch_id}")
+        return self.spark.read.schema(FIRE_DETECTIONS_SCHEMA).parquet(path)
 
     def clean(self, columns: list[str] | None = None) -> DataFrame:
         """The clean fires view of the table."""
-        return shape_clean(self.validated(), columns)
+        return clean_fires(self.deliveries(), columns)
+
+    def compact(self, path: str) -> FireStore:
+        """Write the latest delivery per fire id as a new store at ``path`` and return it."""
+        new = FireStore(self.spark, path)
+        new.merge(self.deliveries(), "compacted")
+        return new
 
 
 def rejected(latest: DataFrame) -> DataFrame:

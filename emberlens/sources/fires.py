@@ -71,7 +71,7 @@ def reject_reason(parsed_date: Column, date_missing: Column) -> Column:
 def normalise_satellite(col: Column) -> Column:
     """Trim and capitalise: ' terra ' -> 'Terra'."""
     s = F.trim(col)
-    return F.concat(F.upper(F.substring(s, 1, 1)), F.lower(F.substring(s, 2, 1 << 20)))
+    return F.concat(F.upper(F.substring(s, 1, 1)), F.lower(F.substr(s, F.lit(2))))
 
 
 def validate_latest(latest: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 Raw inputs are read with an explicit schema, never by inference, so a
 malformed export fails loudly instead of silently changing column types.
 Tables live in one folder as ``<name>.parquet``; CSV exports with a header
-(UTF-8, a leading byte-order mark is stripped by Spark's reader) are
-accepted through ``fmt="csv"``.
+(UTF-8, with or without a byte-order mark) are accepted through ``fmt="csv"``;
+their columns are taken by name.
 """
 
 from __future__ import annotations
@@ -80,6 +80,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def _read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a CSV export whose header may order the columns differently or have more."""
+    def reader():
+        return spark.read.option("header", True).option("encoding", "UTF-8")
+
+    header = [name.lstrip("\ufeff").strip().strip('"') for name in reader().csv(path).columns]
+    missing = [name for name in schema.names if name not in header]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    kinds = {field.name: field.dataType for field in schema}
+    ordered = T.StructType([T.StructField(name, kinds.get(name, T.StringType())) for name in header])
+    return reader().schema(ordered).csv(path).select(*schema.names)
+
+
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw table with its declared schema."""
     schema = SCHEMAS[name]
@@ -89,7 +103,7 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     if fmt == "csv":
         if name in ("counties", "maturity_rasters"):
             raise ValueError(f"{name} has nested columns; store it as parquet")
-        return reader.option("header", True).option("encoding", "UTF-8").csv(path)
+        return _read_csv(spark, path, schema)
     raise ValueError(f"unsupported format {fmt!r}")
 
 

@@ -1,17 +1,15 @@
 """Daily fire statistics maintained continuously as detections arrive.
 
 Detections are read with Structured Streaming from a folder (or glob) of
-Parquet files.  Each micro-batch is merged into the keyed store of latest
-deliveries (:mod:`emberlens.sources.fire_store`): a revision replaces its
-fire id's earlier row, exact repeats collapse, and a late row counts
-whatever its lateness, because the store keeps every fire id rather than a
-watermark-bounded window.  The daily table is then recomputed for the
-months the batch touched (old and new dates of its fire ids) and swapped
-in with a dynamic partition overwrite, so the sink is updated in place.
+Parquet files.  Each micro-batch is added to the store of deliveries
+(:mod:`emberlens.sources.fire_store`): a revision replaces its fire id's
+earlier row, exact repeats collapse, and a late row counts whatever its
+lateness.  The daily table, one row per date, is then written whole from the
+clean view of the store, so that dates whose last fire moved away disappear.
 
 Restarts are safe: the stream's checkpoint records which files were
-processed, and every write of a batch is an idempotent overwrite keyed by
-the batch, so a batch replayed after a failure leaves the same tables.
+processed, and a batch writes only folders named by its id.  A batch replayed
+after a stop replaces them by equal ones; readers take the newest daily table.
 """
 
 from __future__ import annotations
@@ -19,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlens.functions.dates import parse_date
 from emberlens.operators.pollution import daily_fire_stats
 from emberlens.sources.fire_store import FireStore, rejected
 from emberlens.sources.io import write_table
@@ -31,43 +28,20 @@ DAILY_COLUMNS = ["acq_date", "fire_count", "total_frp", "avg_frp", "max_frp"]
 class FireDailyStream:
     """State and output folders of one continuously maintained daily table."""
 
-    def __init__(self, spark: SparkSession, state_dir: str, n_buckets: int = 64):
+    def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
-        self.store = FireStore(spark, f"{self.state_dir}/store", n_buckets)
+        self.store = FireStore(spark, f"{self.state_dir}/store")
         self.daily_path = f"{self.state_dir}/daily"
         self.quarantine_path = f"{self.state_dir}/quarantine"
         self.checkpoint = f"{self.state_dir}/_checkpoint"
 
-    def _touched_months(self, incoming: DataFrame, before: DataFrame | None) -> DataFrame:
-        months = incoming.select(F.date_format(parse_date("acq_date"), "yyyy-MM").alias("acq_month"))
-        if before is not None:
-            old = before.join(incoming.select("fire_id"), "fire_id", "left_semi").select(
-                F.date_format(parse_date("acq_date"), "yyyy-MM").alias("acq_month"))
-            months = months.unionByName(old)
-        return months.where(F.col("acq_month").isNotNull()).distinct()
-
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        before = self.store.read().drop("bucket") if self.store.exists() else None
-        if before is not None:
-            # Old rows of the batch's fire ids, pinned before the merge rewrites them.
-            ids = batch.select("fire_id").distinct()
-            before = self.spark.read.parquet(write_table(
-                before.join(ids, "fire_id", "left_semi"),
-                f"{self.state_dir}/previous/batch={batch_id}"))
-        incoming = self.store.merge(batch, batch_id)
-        write_table(rejected(incoming), f"{self.quarantine_path}/batch={batch_id}")
-        months = self._touched_months(incoming, before)
-        clean = self.store.clean(["fire_id", "acq_date", "frp"]).withColumn(
-            "acq_month", F.date_format("acq_date", "yyyy-MM"))
-        # Touched months number at most a few hundred: a bounded broadcast.
-        affected = clean.join(F.broadcast(months), "acq_month", "left_semi")
-        daily = daily_fire_stats(affected).withColumn(
-            "acq_month", F.date_format("acq_date", "yyyy-MM"))
-        staged = write_table(daily, f"{self.state_dir}/daily_staging/batch={batch_id}",
-                             partition_by=["acq_month"])
-        write_table(self.spark.read.parquet(staged), self.daily_path, partition_by=["acq_month"],
-                    dynamic=True)
+        write_table(rejected(self.store.merge(batch, batch_id)), f"{self.quarantine_path}/batch={batch_id}")
+        daily = daily_fire_stats(self.store.clean(["fire_id", "acq_date", "frp"])).select(*DAILY_COLUMNS)
+        # A row without a date marks the table as written even when no fire is left.
+        mark = self.spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in daily.schema])
+        write_table(daily.unionByName(mark), f"{self.daily_path}/batch={batch_id}")
 
     def run(self, source: str, max_files_per_trigger: int | None = None,
             available_now: bool = True):
@@ -87,4 +61,6 @@ class FireDailyStream:
         return query
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(self.daily_path).select(*DAILY_COLUMNS)
+        written = self.spark.read.parquet(self.daily_path)
+        newest = written.agg(F.max("batch")).first()[0]
+        return written.where((F.col("batch") == newest) & F.col("acq_date").isNotNull()).select(*DAILY_COLUMNS)

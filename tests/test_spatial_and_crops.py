@@ -162,13 +162,11 @@ def test_window_is_inclusive(spark, lookup):
     assert got == ["non-crop", "maize_burning", "maize_burning", "non-crop"]
 
 
-def test_both_lookup_strategies_agree(spark, lookup):
-    fires = _fire_rows(spark, [(i, 2012, 240, 100.0 + (i % 7) * 0.5, 48.5 + (i % 5) * 0.5)
-                               for i in range(40)])
-    shuffled = c.RasterLookup(lookup.catalog, lookup.pixel_rows, broadcast_rows=False)
-    a = sorted(tuple(r) for r in c.classify_maize_first(fires, lookup).collect())
-    b = sorted(tuple(r) for r in c.classify_maize_first(fires, shuffled).collect())
-    assert a == b
+def test_many_fires_in_one_cell_and_off_the_grid(spark, lookup):
+    places = [(100.5, 49.5, 250.0), (10.0, 10.0, None), (101.5, 48.5, 240.0)]
+    fires = _fire_rows(spark, [(i, 2012, 240, *places[i % 3][:2]) for i in range(3000)])
+    got = c.classify_maize_first(fires, lookup).select("fire_id", "maize_value").collect()
+    assert sorted(map(tuple, got)) == [(i, places[i % 3][2]) for i in range(3000)]
 
 
 def test_coverage_counts(spark, lookup):

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import pathlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from emberlens.operators.pollution import daily_fire_stats
@@ -11,7 +13,7 @@ from emberlens.plans import ingest_jobs
 from emberlens.sources.fire_store import FireStore
 from emberlens.sources.fires import clean_fires
 from emberlens.sources.reports import clean_reports
-from emberlens.sources.tables import read_raw
+from emberlens.sources.tables import FIRE_DETECTIONS_SCHEMA, read_raw, read_table
 from emberlens.streaming.fire_daily import FireDailyStream
 from emberlens.streaming.straw_monthly import StrawMonthlyStream
 
@@ -33,7 +35,9 @@ def test_ingest_rerun_gives_same_table(spark, sf0001, scratch_dir):
 def test_upsert_equals_full_ingest_for_several_cutoffs(spark, sf0001, scratch_dir):
     raw = read_raw(spark, sf0001, "fire_detections")
     expected = _set(clean_fires(raw), ["fire_id", "acq_date", "frp", "ingested_at"])
-    for i, cutoff in enumerate([dt.datetime(2012, 6, 1, tzinfo=dt.timezone.utc),
+    for i, cutoff in enumerate([dt.datetime(1990, 1, 1, tzinfo=dt.timezone.utc),
+                                dt.datetime(2050, 1, 1, tzinfo=dt.timezone.utc),
+                                dt.datetime(2012, 6, 1, tzinfo=dt.timezone.utc),
                                 dt.datetime(2018, 1, 1, tzinfo=dt.timezone.utc)]):
         got = ingest_jobs.fire_revision_upsert(spark, sf0001, cutoff, f"{scratch_dir}/u{i}")
         assert _set(got, ["fire_id", "acq_date", "frp", "ingested_at"]) == expected
@@ -43,13 +47,68 @@ def test_merge_is_idempotent_and_order_free(spark, sf0001, scratch_dir):
     raw = read_raw(spark, sf0001, "fire_detections")
     late = raw.where(F.col("ingested_at") >= F.lit("2016-01-01").cast("timestamp"))
     early = raw.where(F.col("ingested_at") < F.lit("2016-01-01").cast("timestamp"))
-    store = FireStore(spark, f"{scratch_dir}/store", n_buckets=8)
+    store = FireStore(spark, f"{scratch_dir}/store")
     store.merge(late, 0)          # later deliveries first
     store.merge(early, 1)         # older ones must not win
     first = _set(store.clean(["fire_id", "frp", "ingested_at"]))
     store.merge(early, 1)         # replay of a batch
     assert _set(store.clean(["fire_id", "frp", "ingested_at"])) == first
     assert first == _set(clean_fires(raw, ["fire_id", "frp", "ingested_at"]))
+    compacted = store.compact(f"{scratch_dir}/compacted")
+    assert _set(compacted.clean(["fire_id", "frp", "ingested_at"])) == first
+
+
+def test_a_damaged_file_is_an_error_and_changes_nothing(spark, sf0001, scratch_dir):
+    raw = read_raw(spark, sf0001, "fire_detections")
+    store = FireStore(spark, f"{scratch_dir}/store")
+    store.merge(raw.limit(0), "empty")
+    assert store.clean().count() == 0
+    store.merge(raw.limit(50), "first")
+    damaged = next(pathlib.Path(f"{scratch_dir}/store/batch=first").glob("part-*.parquet"))
+    whole = damaged.read_bytes()
+    # Deliberately corrupted for the test; Spark's checksum file would hide what a reader sees.
+    damaged.write_bytes(b"not parquet")
+    with pytest.raises(Exception):
+        store.clean().collect()
+    store.merge(raw.limit(20), "second")
+    damaged.write_bytes(whole)
+    assert store.deliveries().count() >= 50
+
+
+def _detection(spark, fire_id, date, hour, frp=5.0):
+    row = {"fire_id": fire_id, "acq_date": date, "lon": 126.0, "lat": 46.0, "frp": frp,
+           "ingested_at": dt.datetime(2015, 1, 1, hour), "satellite": "Terra", "daynight": "D"}
+    return spark.createDataFrame([tuple(row.get(c) for c in FIRE_DETECTIONS_SCHEMA.names)], FIRE_DETECTIONS_SCHEMA)
+
+
+def test_daily_table_follows_revisions_and_replays(spark, scratch_dir):
+    """Made-up detections: a revision moves the only fire of a month, a batch is replayed, and one is all bad."""
+    job = FireDailyStream(spark, f"{scratch_dir}/state")
+    job.process_batch(_detection(spark, 1, "2014-03-01", 1), 0)
+    job.process_batch(_detection(spark, 1, "2014-05-02", 2), 1)
+    moved = [(dt.date(2014, 5, 2), 1, 5.0, 5.0, 5.0)]
+    assert _set(job.result()) == moved
+    # A stop after the store was written but not the daily table: the batch runs again.
+    again = FireDailyStream(spark, f"{scratch_dir}/state")
+    again.store.merge(_detection(spark, 2, "2014-06-01", 3), 2)
+    again.process_batch(_detection(spark, 2, "2014-06-01", 3), 2)
+    again.process_batch(_detection(spark, 3, "N/A", 4), 3)
+    assert _set(again.result()) == moved + [(dt.date(2014, 6, 1), 1, 5.0, 5.0, 5.0)]
+    again.process_batch(_detection(spark, 1, "N/A", 5).union(_detection(spark, 2, "N/A", 5)), 4)
+    assert again.result().count() == 0
+
+
+def test_csv_columns_are_taken_by_name(spark, scratch_dir):
+    names = ["lat", "lon", "extra"] + [c for c in FIRE_DETECTIONS_SCHEMA.names if c not in ("lat", "lon")]
+    values = {"lat": "46.5", "lon": "126.25", "fire_id": "7", "acq_date": "2014-03-01"}
+    path = pathlib.Path(scratch_dir) / "fires.csv"
+    for mark in ("", "\ufeff"):
+        path.write_text(mark + ",".join(names) + "\n" + ",".join(values.get(n, "") for n in names) + "\n", encoding="utf-8")
+        row = read_table(spark, str(path), "fire_detections", "csv").first()
+        assert (row.lat, row.lon, row.fire_id, row.acq_date) == (46.5, 126.25, 7, "2014-03-01")
+    path.write_text("lon,lat\n1,2\n")
+    with pytest.raises(ValueError, match="fire_id"):
+        read_table(spark, str(path), "fire_detections", "csv")
 
 
 def _land(df, path):
