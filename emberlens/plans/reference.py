@@ -7,9 +7,10 @@ job ``<name>`` returns.  Tests run both and compare.
 
 from __future__ import annotations
 
-from emberlens.plans import calendar_jobs, county_jobs, crop_jobs, pollution_jobs, season_jobs
+from emberlens.plans import calendar_jobs, county_jobs, crop_jobs, place_jobs, pollution_jobs, season_jobs
 
-_MODULES = (calendar_jobs, pollution_jobs, season_jobs, crop_jobs, county_jobs)
+_MODULES = (calendar_jobs, pollution_jobs, season_jobs, crop_jobs, county_jobs,
+            place_jobs)
 # Shared building blocks imported into the jobs modules, not statements of a job.
 _SHARED = {"CLEAN_FIRES_SQL", "CLEAN_REPORTS_SQL"}
 
