@@ -116,6 +116,7 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
     rated = (rows.join(solved, "source")
              .withColumn("rate", F.least(F.lit(float(most)), F.col("prior") * F.exp("multiplier")))
              .withColumn("order", order).withColumn("block", F.pmod(order, F.col("blocks"))))
-    return rated.groupBy("source", "block").applyInPandas(
+    # Without this, rows joined on the source would stay together, a large source in one task.
+    return rated.repartition("source", "block").groupBy("source", "block").applyInPandas(
         _copies, f"row long, doc_id {rows.schema['doc_id'].dataType.simpleString()}, size long, source_size long, "
                  "target double, rate double, copies long")
