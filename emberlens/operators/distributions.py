@@ -25,6 +25,8 @@ QUARTILES = (0.25, 0.5, 0.75)
 QUARTILE_NAMES = ("q25", "q50", "q75")
 DESCRIBE_COLUMNS = ["frp_count", "frp_mean", "frp_std", "frp_min", "q25", "q50", "q75", "frp_max"]
 INTENSE_QUANTILE = 0.95
+# Steps of the distribution function made from one row.
+STEP_BLOCK = 1_000_000
 APPROX_PROBS = (0.25, 0.5, 0.75, 0.95)
 
 
@@ -89,14 +91,18 @@ def frp_ecdf(classified: DataFrame) -> DataFrame:
     """One step per fire: the i-th smallest FRP of its class gets i / n.
 
     Tied values take consecutive steps.  Ranks come from the ranked
-    histogram, and each value's run of steps is regenerated with
-    ``sequence``, so no task sorts a whole class.
+    histogram, and each value's run of steps is regenerated in blocks that
+    spread over all tasks, so neither a class nor a frequent value has to fit
+    into one.
     """
     c = classified.withColumn("agri_class", agri_class("fire_type"))
     ranked = ranked_histogram(c, ["agri_class"], "frp")
-    steps = ranked.select("agri_class", "frp", "n_group",
-                          F.explode(F.sequence(F.col("before") + 1, F.col("before") + F.col("n")))
-                          .alias("step"))
+    last = F.floor((F.col("n") - 1) / STEP_BLOCK)
+    blocks = ranked.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    first = F.col("before") + F.col("block") * STEP_BLOCK + 1
+    steps = blocks.repartition("agri_class", "frp", "block").select(
+        "agri_class", "frp", "n_group",
+        F.explode(F.sequence(first, F.least(first + STEP_BLOCK - 1, F.col("before") + F.col("n")))).alias("step"))
     return steps.select("agri_class", F.col("step").cast("long"), "frp",
                         (F.col("step") / F.col("n_group")).alias("ecdf"))
 

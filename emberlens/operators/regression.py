@@ -72,15 +72,29 @@ def _moments(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
 
 def fit_linear_model(days: DataFrame, features: Sequence[str] = MODEL_FEATURES,
                      label: str = MODEL_LABEL) -> DataFrame:
-    """Ordinary least squares with intercept on centred moments.
+    """Ordinary least squares with intercept.
 
     Returns one row: ``intercept``, ``coef_<feature>`` per feature, ``n_rows``.
-    Centring keeps the normal equations well conditioned when features
-    differ by orders of magnitude.
+    A second pass fits what the first one left over and corrects it, so that
+    features of very different size keep their coefficients.
     """
+    rows = model_rows(days, features, label)
+    first = _solve(rows, features, label)
+    names = ["intercept", *[f"coef_{f}" for f in features]]
+    fitted = F.col("intercept")
+    for f in features:
+        fitted = fitted + F.col(f"coef_{f}") * F.col(f)
+    left = with_one_row(rows, first.drop("n_rows")).withColumn("_left", F.col(label) - fitted)
+    second = _solve(left.select(*features, "_left"), features, "_left").withColumnsRenamed({c: f"_{c}" for c in names})
+    return with_one_row(second, first.drop("n_rows")).select(
+        *[(F.col(c) + F.coalesce(f"_{c}", F.lit(0.0))).alias(c) for c in names], "n_rows")
+
+
+def _solve(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    """One least-squares pass on centred moments, with every feature scaled to unit variance."""
     features = list(features)
     k = len(features)
-    moments = _moments(model_rows(days, features, label), features, label)
+    moments = _moments(rows, features, label)
     out_cols = ["intercept"] + [f"coef_{f}" for f in features]
     schema = ", ".join(f"{c} double" for c in out_cols) + ", n_rows bigint"
 
@@ -100,7 +114,9 @@ def fit_linear_model(days: DataFrame, features: Sequence[str] = MODEL_FEATURES,
                     rows.append([None] * (k + 1) + [n])
                     continue
                 sxx, sxy = cov[:k, :k], cov[:k, k]
-                beta = np.linalg.lstsq(sxx, sxy, rcond=None)[0]
+                scale = np.sqrt(np.diag(sxx))
+                scale[scale == 0] = 1
+                beta = np.linalg.lstsq(sxx / np.outer(scale, scale), sxy / scale, rcond=None)[0] / scale
                 intercept = means[k] - float(beta @ means[:k])
                 rows.append([intercept, *map(float, beta), n])
             yield pd.DataFrame(rows, columns=out_cols + ["n_rows"])

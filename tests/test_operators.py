@@ -6,6 +6,7 @@ import datetime as dt
 import itertools
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -229,3 +230,21 @@ def test_sizing_conf_scales_with_input():
     assert mid["spark.sql.shuffle.partitions"] == "4000"
     big = sizing_conf(100 * 1024 ** 4, cores=8000)
     assert big["spark.sql.shuffle.partitions"] == "32000"
+
+
+def test_ecdf_steps_of_a_frequent_value_come_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(d, "STEP_BLOCK", 7)
+    values = [1.0] * 3 + [2.0] * 50 + [3.0]
+    df = spark.createDataFrame([("other", v) for v in values], "fire_type string, frp double")
+    steps = sorted((r["step"], r["frp"], r["ecdf"]) for r in d.frp_ecdf(df).collect())
+    assert steps == [(i + 1, v, (i + 1) / len(values)) for i, v in enumerate(values)]
+
+
+def test_model_keeps_its_coefficients_at_half_a_billion_fires_a_day(spark):
+    rng = np.random.default_rng(3)
+    count = rng.integers(4e8, 6e8, 400).astype(float)
+    total, largest = count * rng.uniform(15, 25, 400), rng.uniform(100, 3000, 400)
+    rows = [(float(c), float(t), float(m), float(10 * c + 0.5 * t + 2 * m)) for c, t, m in zip(count, total, largest)]
+    days = spark.createDataFrame(rows, "fire_count double, total_frp double, max_frp double, pollution_index double")
+    fit = r.fit_linear_model(days).first()
+    assert np.allclose([fit.coef_fire_count, fit.coef_total_frp, fit.coef_max_frp], [10, 0.5, 2], rtol=1e-4)
