@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,36 +53,24 @@ def permute(numbers: np.ndarray, n: int, key: int, back: bool = False) -> np.nda
     return out.astype(np.int64)
 
 
-def token_sequences(docs: DataFrame, doc_id: str, text: str, tokenizer: str, length: int, end_id: int) -> DataFrame:
-    """Documents as runs of at most ``length`` ids, two bytes each: ``doc_id``, ``start``, ``ids``."""
+def _pieces(n_ids: np.ndarray, length: int) -> np.ndarray:
+    """How many sequences documents of so many ids fill, each with an end id."""
+    return n_ids // length + 1
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
-            ids, offsets = encoder(tokenizer).encode(part.column("text"))
-            rows, starts, parts = [], [], []
-            for row, (first, last) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
-                own = np.append(ids[first:last], np.uint32(end_id)).astype("<u2")
-                for start in range(0, len(own), length):
-                    rows.append(row)
-                    starts.append(start)
-                    parts.append(own[start:start + length].tobytes())
-            yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(rows, pa.int64())),
-                                              pa.array(starts, pa.int64()), pa.array(parts, pa.binary())],
-                                             ["doc_id", "start", "ids"])
-
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
-    return rows.mapInArrow(cut, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, start long, ids binary")
 
-
-def first_numbers(stored: DataFrame) -> np.ndarray:
-    """For each partition of a stored table, the number of its first row when rows count from 0.
+def sequence_counts(rows: DataFrame, tokenizer: str, length: int) -> np.ndarray:
+    """For each partition of ``rows``, how many sequences its texts fill.
 
     One number per partition, not per row, passes through the driver.
     """
-    part = F.shiftright(F.monotonically_increasing_id(), 33)
-    sizes = {r[0]: r[1] for r in stored.select(part.alias("part")).groupBy("part").count().collect()}
-    counts = np.array([sizes.get(k, 0) for k in range(max(sizes, default=-1) + 2)], np.int64)
-    return np.cumsum(counts) - counts
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = sum(int(_pieces(np.diff(encoder(tokenizer).encode(part.column("text"))[1]), length).sum())
+                for part in slices(batches, "text"))
+        yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()]), pa.array([n])], ["part", "n"])
+
+    sizes = dict(map(tuple, rows.mapInArrow(count, "part long, n long").collect()))
+    return np.array([sizes.get(k, 0) for k in range(max(sizes, default=-1) + 1)], np.int64)
 
 
 def write_training_order(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", tokenizer: str | None = None,
@@ -96,26 +85,39 @@ def write_training_order(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     back from the file.  A null or empty text is one ``end_id``; repeated rows
     are written as often as they occur; an empty table writes nothing.  Files go
     to a new folder below the session's shared one unless ``folder`` names
-    another; a repeated task replaces its file by an equal one.
+    another; a repeated task replaces its file by an equal one.  The documents
+    are read twice and must not change in between, which is checked.
     """
     spark = docs.sparkSession
     place = folder or f"{new_run_dir(spark, 'training_order')}/shards"
-    run = new_run_dir(spark, "training_order")
     stride = 2 * length
-    token_sequences(docs, doc_id, text, tokenizer or default_tokenizer(), length, end_id).write.option(
-        "compression", "zstd").parquet(f"{run}/sequences")
-    # Stored in tasks of their own, the rows of a partition keep their places when read again.
-    stored = spark.read.parquet(f"{run}/sequences")
-    firsts = first_numbers(stored)
-    n = int(firsts[-1])
-    kind = stored.schema["doc_id"].dataType.simpleString()
-
-    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row = batch.column("row").to_numpy()
-            slot = permute(firsts[row >> 33] + (row & ((1 << 33) - 1)), n, key)
-            yield pa.RecordBatch.from_arrays([pa.array(slot // per_shard), pa.array(slot), *batch.columns[1:]],
-                                             ["part", "slot", "doc_id", "start", "ids"])
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    tokenizer = tokenizer or default_tokenizer()
+    # Tokenising again costs less than keeping all ids on disk beside their shuffle and the files.
+    counts = sequence_counts(rows, tokenizer, length)
+    firsts, n = np.cumsum(counts) - counts, int(counts.sum())
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own_part, done = TaskContext.get().partitionId(), 0
+        for part in slices(batches, "text"):
+            ids, offsets = encoder(tokenizer).encode(part.column("text"))
+            row, starts, parts = [], [], []
+            for at, (first, last) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
+                own = np.append(ids[first:last], np.uint32(end_id)).astype("<u2")
+                for start in range(0, len(own), length):
+                    row.append(at)
+                    starts.append(start)
+                    parts.append(own[start:start + length].tobytes())
+            if own_part >= len(counts) or done + len(row) > counts[own_part]:
+                raise ValueError("the documents changed while they were put in order")
+            slot = permute(firsts[own_part] + done + np.arange(len(row)), n, key)
+            done += len(row)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(slot // per_shard), pa.array(slot), part.column("doc_id").take(pa.array(row, pa.int64())),
+                 pa.array(starts, pa.int64()), pa.array(parts, pa.binary())], ["part", "slot", "doc_id", "start", "ids"])
+        if own_part < len(counts) and done != counts[own_part]:
+            raise ValueError("the documents changed while they were put in order")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(place)
@@ -145,8 +147,7 @@ def write_training_order(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
              pa.array(np.array(sums, np.int64))],
             ["slot", "shard", "byte_offset", "doc_id", "start", "length", "ids_crc32"])
 
-    ordered = (stored.select(F.monotonically_increasing_id().alias("row"), "doc_id", "start", "ids")
-               .mapInArrow(slots, f"part long, slot long, doc_id {kind}, start long, ids binary")
+    ordered = (rows.mapInArrow(cut, f"part long, slot long, doc_id {kind}, start long, ids binary")
                .repartition("part").sortWithinPartitions("part", "slot"))
     return saved(ordered.mapInArrow(write, f"slot long, shard string, byte_offset long, doc_id {kind}, start long, "
                                            "length long, ids_crc32 long"))
