@@ -28,6 +28,19 @@ from emberlens.llm.words import Words, runs, slices
 # Words in the runs that anchors are chosen from, and segments indexed together.
 GRAM = 8
 CROWD = 20_000
+# Bytes of each word's hash that travel to the shards: windows are confused only if
+# they agree in all words but some whose 40 bits agree by chance.
+HASH_BYTES = 5
+
+
+def packed(hashes: np.ndarray) -> np.ndarray:
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    out = np.zeros((len(data) // HASH_BYTES, 8), np.uint8)
+    out[:, :HASH_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, HASH_BYTES)
+    return out.view("<u8").ravel()
 
 
 class WaveletMatrix:
@@ -141,9 +154,10 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
                 ["doc_id", "first", "count", "anchor", "content"])
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        chosen = (batch.filter(batch.column("wanted").is_valid()) for batch in batches)
+        for part in slices(chosen, "text"):
             words = Words.of(part.column("text"))
-            hashes, wanted = words.hashes(), part.column("wanted").to_pylist()
+            hashes, wanted = packed(words.hashes()), part.column("wanted").to_pylist()
             rows, own = [], []
             for row, segments in enumerate(wanted):
                 for s in segments:
@@ -163,7 +177,7 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
                 yield answers(shard.filter(pa.array((keys[0] == low) & (keys[1] == high))))
 
     def answers(shard: pa.RecordBatch) -> pa.RecordBatch:
-        words = np.frombuffer(b"".join(shard.column("words").to_pylist()), np.uint64)
+        words = unpacked(b"".join(shard.column("words").to_pylist()))
         count = shard.column("count").to_numpy()
         first = np.append(0, np.cumsum(count + window - 1))
         found = SegmentIndex(words, first, shard.column("doc_id").to_numpy(), window).first_documents()
@@ -175,13 +189,15 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
 
     segments = saved(docs.where("doc_id is not null").mapInArrow(
         cut, "doc_id long, first int, count int, anchor long, content long"))
-    contents = segments.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "first", "count")).alias("own"),
-                                                         F.max("doc_id").alias("last"))
-    shared = (contents.groupBy("anchor").agg(F.min("own.doc_id").alias("low"), F.max("last").alias("high"), F.count("*").alias("n"))
-              .where("low < high").select("anchor", F.ceil(F.col("n") / CROWD).alias("parts")))
-    wanted = contents.join(shared, "anchor").select("own.doc_id", F.struct(
+    # Most anchors occur in one document only; leaving them out first keeps later shuffles small.
+    several = segments.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    segments = segments.join(several, "anchor", "left_semi")
+    contents = segments.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "first", "count")).alias("own"))
+    parts = contents.groupBy("anchor").agg(F.ceil(F.count("*") / CROWD).alias("parts"))
+    wanted = contents.join(parts, "anchor").select("own.doc_id", F.struct(
         "anchor", "content", "own.first", "own.count", "parts").alias("segment"))
-    texts = docs.join(wanted.groupBy("doc_id").agg(F.collect_list("segment").alias("wanted")), "doc_id")
+    # A left join, so that this shuffle of the texts is the one that the cutting of passages needs too.
+    texts = docs.join(wanted.groupBy("doc_id").agg(F.collect_list("segment").alias("wanted")), "doc_id", "left")
     # An anchor with very many different segments is compared part by part.
     spread = (texts.mapInArrow(fetch, "doc_id long, anchor long, content long, count long, parts long, words binary")
               .withColumn("side", F.pmod("content", "parts"))
@@ -227,6 +243,6 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
                        pa.array([hashlib.sha256(k).hexdigest() for k in kept])]
             yield pa.RecordBatch.from_arrays(columns + [pa.array(kept, pa.binary()).cast(pa.string())] * with_text, names)
 
-    marked = rows.join(saved(repeated_windows(rows, window)), "doc_id", "left").select("doc_id", "text", "starts")
+    marked = rows.join(repeated_windows(rows, window), "doc_id", "left").select("doc_id", "text", "starts")
     return marked.mapInArrow(strip, "doc_id long, n_words long, n_removed long, kept_sha256 string"
                              + ", kept_text string" * with_text)
