@@ -192,39 +192,49 @@ def nearest_fire_days(report_pairs: DataFrame, fire_pairs: DataFrame) -> DataFra
                           "lag_days": F.least(before, after)})
 
 
-def county_trend(pairs: DataFrame, counties: DataFrame, fires: DataFrame) -> DataFrame:
+def year_range(fires: DataFrame, years: tuple[int, int] | None = None) -> DataFrame:
+    """One row, ``_from`` and ``_to``: ``years``, or the first and last year that ``acq_date`` covers whole."""
+    if years is not None:
+        bounds = [F.max(F.lit(y)) for y in years]
+    else:
+        bounds = [F.year(F.date_sub(F.min("acq_date"), 1)) + 1, F.year(F.date_add(F.max("acq_date"), 1)) - 1]
+    return fires.agg(bounds[0].alias("_from"), bounds[1].alias("_to"))
+
+
+def county_trend(pairs: DataFrame, counties: DataFrame, span: DataFrame) -> DataFrame:
     """Per county: least-squares slope of its annual fire counts over the years.
 
-    The years are those of all clean ``fires`` (one short, sorted array,
-    attached as a scalar subquery); every county gets a row for every year,
-    zero where it has no fires, so a county that stops burning shows a
-    falling trend.  ``slope`` is fires per year per year; NULL with fewer
-    than two years.
+    ``span`` is the one row of ``year_range``; every county gets a row for
+    every year in it, zero where it has no fires, so a county that stops
+    burning shows a falling trend.  ``slope`` is fires per year per year;
+    NULL with fewer than two years.
     """
-    years = fires.agg(F.array_sort(F.collect_set("year")).alias("_years"))
+    years = span.select(F.when(F.col("_from") <= F.col("_to"), F.sequence("_from", "_to")).alias("_years"))
     counts = pairs.where(F.col("county_id").isNotNull()).groupBy("county_id", "year") \
         .agg(F.count(F.lit(1)).alias("n"))
     grid = with_one_row(counties.select("county_id", "county"), years) \
-        .select("county_id", "county", F.explode("_years").alias("year"))
+        .select("county_id", "county", F.explode_outer("_years").alias("year"))
     filled = grid.join(counts, ["county_id", "year"], "left") \
         .withColumn("n", F.coalesce("n", F.lit(0)).cast("long"))
     g = filled.groupBy("county_id", "county").agg(
-        F.count(F.lit(1)).alias("n_years"), F.sum("n").alias("fire_count"),
+        F.count("year").alias("n_years"), F.sum("n").alias("fire_count"),
         F.covar_pop("year", "n").alias("_cxy"), F.var_pop("year").alias("_vx"))
     slope = F.try_divide("_cxy", F.when(F.col("_vx") > 0, F.col("_vx")))
     return g.select("county_id", "county", "n_years", "fire_count", slope.alias("slope"))
 
 
-def province_season_shift(pairs: DataFrame) -> DataFrame:
+def province_season_shift(pairs: DataFrame, span: DataFrame) -> DataFrame:
     """Per province and year: the day of year by which half of its fires burned.
 
+    Only years in ``span``, the one row of ``year_range``, are reported.
     ``pairs`` are fire-county pairs with ``fire_id``, ``year``, ``doy`` and
     ``province``; a fire on a border inside one province counts once.
     ``half_doy`` is the first day whose running count reaches half of the
     year's fires.  Fires are reduced to a day-of-year histogram first, so
     the running count is a window over at most 366 rows per province-year.
     """
-    fires = pairs.where(F.col("province").isNotNull()) \
+    fires = with_one_row(pairs.where(F.col("province").isNotNull()), span) \
+        .where(F.col("year").between(F.col("_from"), F.col("_to"))) \
         .select("fire_id", "province", "year", "doy").distinct()
     days = fires.groupBy("province", "year", "doy").agg(F.count(F.lit(1)).alias("n"))
     py = Window.partitionBy("province", "year")

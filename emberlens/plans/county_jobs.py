@@ -62,18 +62,25 @@ def report_lag(spark: SparkSession, data_dir: str) -> DataFrame:
         "days_since_fire", "days_to_fire", "lag_days")
 
 
-def county_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per county, the trend of its annual fire counts (fires per year per year)."""
-    fires = inputs.fires(spark, data_dir, ["fire_id", "lon", "lat", "year"])
+def county_trend(spark: SparkSession, data_dir: str, years: tuple[int, int] | None = None) -> DataFrame:
+    """Per county, the trend of its annual fire counts (fires per year per year).
+
+    ``years`` are the first and last year to use, by default those that the
+    data cover whole: a few days of a year would bend every slope.
+    """
+    fires = inputs.fires(spark, data_dir, ["fire_id", "acq_date", "lon", "lat", "year"])
     pairs = sp.fires_county_intersects(fires, index(spark, data_dir))
-    return sp.county_trend(pairs, inputs.counties(spark, data_dir), fires)
+    return sp.county_trend(pairs, inputs.counties(spark, data_dir), sp.year_range(fires, years))
 
 
-def province_season_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per province and year, the day of year by which half of the fires burned."""
-    fires = inputs.fires(spark, data_dir, ["fire_id", "lon", "lat", "year", "doy"])
+def province_season_shift(spark: SparkSession, data_dir: str, years: tuple[int, int] | None = None) -> DataFrame:
+    """Per province and year, the day of year by which half of the fires burned.
+
+    ``years`` are the first and last year to report, by default those that the data cover whole.
+    """
+    fires = inputs.fires(spark, data_dir, ["fire_id", "acq_date", "lon", "lat", "year", "doy"])
     pairs = sp.fires_county_intersects(fires, index(spark, data_dir))
-    return sp.province_season_shift(pairs)
+    return sp.province_season_shift(pairs, sp.year_range(fires, years))
 
 
 def county_burn_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -306,10 +306,17 @@ def test_report_lag_brute_force(spark, sf0001, duck, clean_fires, counties):
     assert got == want
 
 
+def _whole_years(clean_fires):
+    dates = pd.to_datetime(clean_fires["acq_date"])
+    return [y for y in range(dates.min().year, dates.max().year + 1)
+            if dates.min() <= pd.Timestamp(y, 1, 1) and pd.Timestamp(y, 12, 31) <= dates.max()]
+
+
 def test_county_trend_brute_force(spark, sf0001, clean_fires, counties):
     hits = _locate(counties, clean_fires["lon"].to_numpy(), clean_fires["lat"].to_numpy(),
                    "intersects")
-    years = sorted(clean_fires["year"].unique())
+    years = _whole_years(clean_fires)
+    assert 2 <= len(years) < clean_fires["year"].nunique()
     per = {}
     for i, ids in hits.items():
         for cid in ids:
@@ -339,8 +346,12 @@ def test_province_season_shift_brute_force(spark, sf0001, clean_fires, counties)
             key = (prov, int(clean_fires["year"].iat[i]))
             per.setdefault(key, []).append(int(clean_fires["doy"].iat[i]))
     got = {(r.province, r.year): r for r in county_jobs.province_season_shift(spark, sf0001).collect()}
-    assert set(got) == set(per)
-    for key, doys in per.items():
+    years = _whole_years(clean_fires)
+    assert set(got) == {key for key in per if key[1] in years}
+    early = county_jobs.province_season_shift(spark, sf0001, years=(2011, 2012)).collect()
+    assert {(r.province, r.year) for r in early} == {key for key in per if key[1] in (2011, 2012)}
+    for key in got:
+        doys = per[key]
         doys.sort()
         half = next(d for k, d in enumerate(doys, 1) if 2 * k >= len(doys)
                     and (k == len(doys) or doys[k] != d))
