@@ -55,9 +55,13 @@ def balanced_multipliers(masses: DataFrame, targets: DataFrame, most: float, tol
 
     ``masses`` holds the words (``mass``) of each source and prior rate.
     """
+    # Where no rate meets the ceiling, this first guess is already the solution.
+    untilted = masses.groupBy("source").agg(F.sum(F.col("mass") * F.col("prior")).alias("untilted"))
+    guess = F.when((F.col("target") > 0) & (F.col("untilted") > 0), F.ln(F.col("target") / F.col("untilted"))).otherwise(0.0)
     # Newton steps may overshoot where rates meet the ceiling, so each multiplier
     # stays between the last one that took too little and the last that took too much.
-    state = targets.select("*", F.lit(0.0).alias("multiplier"), F.lit(-50.0).alias("low"), F.lit(50.0).alias("high"))
+    state = saved(targets.join(untilted, "source").select(
+        *targets.columns, guess.alias("multiplier"), F.lit(-50.0).alias("low"), F.lit(50.0).alias("high")))
     for _ in range(_MAX_STEPS):
         tilted = F.col("prior") * F.exp("multiplier")
         taken = F.sum(F.col("mass") * F.least(tilted, F.lit(most)))
@@ -67,7 +71,8 @@ def balanced_multipliers(masses: DataFrame, targets: DataFrame, most: float, tol
         sums = sums.withColumn("high", F.when(F.col("gap") < 0, F.col("multiplier")).otherwise(F.col("high")))
         newton = F.col("multiplier") + F.greatest(F.lit(-2.0), F.least(F.lit(2.0), F.try_divide("gap", "slope")))
         inside = (newton > F.col("low")) & (newton < F.col("high"))
-        following = F.when((F.col("slope") == 0) & (F.col("gap") >= 0) | (F.col("gap") == 0), F.col("multiplier")).when(
+        met = F.abs("gap") <= 1e-9 * F.col("target")
+        following = F.when((F.col("slope") == 0) & (F.col("gap") >= 0) | met, F.col("multiplier")).when(
             (F.col("slope") > 0) & inside, newton).otherwise((F.col("low") + F.col("high")) / 2)
         state = saved(sums.select("source", "source_size", "target", following.alias("multiplier"), "low", "high",
                                   F.abs(following - F.col("multiplier")).alias("moved")))
