@@ -20,6 +20,8 @@ from emberlens.llm.storage import saved
 
 # Documents of a source that are rounded together.
 BLOCK = 1000
+# Parts into which the documents of each source are dealt to meet its figures.
+PARTS = 64
 _MAX_STEPS = 50
 
 
@@ -118,10 +120,12 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
     blocks = masses.groupBy("source").agg(F.ceil(F.sum("n") / BLOCK).alias("blocks"))
     solved = solved.join(blocks, "source")
     order = F.xxhash64("doc_id", "row")
-    rated = (rows.join(solved, "source")
+    # Joined on the source alone, a large source would meet in one task.
+    solved = solved.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))))
+    rated = (rows.withColumn("part", F.pmod(order, F.lit(PARTS).cast("long"))).join(solved, ["source", "part"])
              .withColumn("rate", F.least(F.lit(float(most)), F.col("prior") * F.exp("multiplier")))
              .withColumn("order", order).withColumn("block", F.pmod(order, F.col("blocks"))))
-    # Without this, rows joined on the source would stay together, a large source in one task.
+    # Without this, each part would stay in the task that joined it.
     return rated.repartition("source", "block").groupBy("source", "block").applyInPandas(
         _copies, f"row long, doc_id {rows.schema['doc_id'].dataType.simpleString()}, size long, source_size long, "
                  "target double, rate double, copies long")
