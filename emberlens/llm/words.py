@@ -18,7 +18,7 @@ BLANKS = np.zeros(256, dtype=bool)
 BLANKS[[9, 10, 11, 12, 13, 32]] = True
 
 # Bytes of text handled at once; array temporaries take about 40 times that.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
