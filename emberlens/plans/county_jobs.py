@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from emberlens.operators import spatial as sp
 from emberlens.plans import inputs
 from emberlens.plans.crop_jobs import wheat_first
-from emberlens.sources.counties import county_boundaries, counties_matching_province
+from emberlens.sources.counties import counties_matching_province
 from emberlens.sources.reports import located_reports
 
 # Province of the county statistics and its name in the local script.
@@ -23,11 +23,6 @@ def index(spark: SparkSession, data_dir: str) -> sp.CountyIndex:
     return sp.CountyIndex.build(inputs.counties(spark, data_dir))
 
 
-def load_county_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validated county polygons with bounding boxes."""
-    return county_boundaries(inputs.counties(spark, data_dir))
-
-
 def fires_county_intersects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fire with every county it touches; unmatched fires once."""
     f = inputs.fires(spark, data_dir, ["fire_id", "lon", "lat"])

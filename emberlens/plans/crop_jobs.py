@@ -10,7 +10,6 @@ from emberlens.operators.pollution import pollution_days
 from emberlens.operators.temporal import filter_years
 from emberlens.plans import inputs
 from emberlens.sources.fires import CLEAN_FIRES_SQL
-from emberlens.sources.rasters import raster_catalog, raster_cells
 
 _COLUMNS = ["fire_id", "acq_date", "lon", "lat", "frp", "year", "month", "doy"]
 
@@ -30,17 +29,6 @@ def wheat_first(spark: SparkSession, data_dir: str) -> DataFrame:
     return c.classify_wheat_first(inputs.fires(spark, data_dir, _COLUMNS), lookup(spark, data_dir))
 
 
-def build_raster_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One raster per crop and year, with its grid."""
-    return raster_catalog(inputs.rasters(spark, data_dir))
-
-
-def expand_raster_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per cell of each catalogued raster."""
-    r = inputs.rasters(spark, data_dir)
-    return raster_cells(r, raster_catalog(r))
-
-
 def classify_fires_maize_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maize-first crop classes of the study-decade fires."""
     return maize_first(spark, data_dir).select(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from emberlens.session import new_run_dir
 from emberlens.sources.counties import county_boundaries, rejected_rings
 from emberlens.sources.fire_store import FireStore, rejected
-from emberlens.sources.fires import CLEAN_FIRE_COLUMNS, clean_fires, quarantined_fires
+from emberlens.sources.fires import write_clean_fires
 from emberlens.sources.io import write_table
 from emberlens.sources.rasters import raster_catalog, raster_cells
 from emberlens.sources.reports import CLEAN_REPORT_COLUMNS, clean_reports, quarantined_reports
@@ -33,10 +33,7 @@ def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:
 def ingest_fire_detections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the clean fires table and the quarantine of rejected deliveries."""
     out = _out(spark, out_dir, "ingest_fire_detections")
-    raw = read_raw(spark, data_dir, "fire_detections")
-    write_table(quarantined_fires(raw), f"{out}/quarantine")
-    path = write_table(clean_fires(raw, CLEAN_FIRE_COLUMNS), f"{out}/clean_fires")
-    return spark.read.parquet(path).select(*CLEAN_FIRE_COLUMNS)
+    return write_clean_fires(read_raw(spark, data_dir, "fire_detections"), out)
 
 
 def ingest_straw_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -6,11 +6,14 @@ expensive de-duplication shuffle, and every side table reads the same
 snapshot.  Side tables are written as Parquet under the report's folder
 (CSV with a header where spreadsheet users read them).  The function
 returns the report's main table.
+
+``clean_fires`` is the path of a clean fires table that the ingest job has
+written; without it, a report cleans the raw fires itself.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberlens.operators import crops as c
@@ -23,7 +26,7 @@ from emberlens.operators import temporal as t
 from emberlens.plans import inputs
 from emberlens.plans.county_jobs import BURN_COLUMNS, DEFAULT_PROVINCE
 from emberlens.session import new_run_dir
-from emberlens.sources.fires import CLEAN_FIRE_COLUMNS, clean_fires, quarantined_fires
+from emberlens.sources.fires import CLEAN_FIRE_COLUMNS, write_clean_fires
 from emberlens.sources.io import write_table
 from emberlens.sources.rasters import raster_catalog, raster_cells
 from emberlens.sources.reports import clean_reports, located_reports
@@ -34,10 +37,10 @@ def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return (out_dir or new_run_dir(spark, job)).rstrip("/")
 
 
-def _clean_fires_snapshot(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    raw = read_raw(spark, data_dir, "fire_detections")
-    write_table(quarantined_fires(raw), f"{out}/fire_quarantine")
-    return spark.read.parquet(write_table(clean_fires(raw, CLEAN_FIRE_COLUMNS), f"{out}/clean_fires"))
+def _clean_fires_snapshot(spark: SparkSession, data_dir: str, out: str, clean_fires: str | None) -> DataFrame:
+    if clean_fires:
+        return spark.read.parquet(clean_fires).select(*CLEAN_FIRE_COLUMNS)
+    return write_clean_fires(read_raw(spark, data_dir, "fire_detections"), out, "fire_quarantine")
 
 
 def _clean_reports_snapshot(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
@@ -45,10 +48,11 @@ def _clean_reports_snapshot(spark: SparkSession, data_dir: str, out: str) -> Dat
     return spark.read.parquet(write_table(clean_reports(raw), f"{out}/clean_reports"))
 
 
-def fire_peak_period_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fire_peak_period_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                            clean_fires: str | None = None) -> DataFrame:
     """Yearly, monthly and dekad counts with FRP statistics; returns the monthly table."""
     out = _out(spark, out_dir, "fire_peak_period_report")
-    fires = _clean_fires_snapshot(spark, data_dir, out)
+    fires = _clean_fires_snapshot(spark, data_dir, out, clean_fires)
     write_table(t.yearly_counts(fires), f"{out}/yearly_counts")
     write_table(t.dekad_counts(fires), f"{out}/dekad_counts")
     write_table(t.yearly_frp_stats(fires), f"{out}/yearly_frp_stats")
@@ -59,10 +63,11 @@ def fire_peak_period_report(spark: SparkSession, data_dir: str, out_dir: str | N
     return spark.read.parquet(monthly).select("month", "fire_count", "percentage", "mean_frp")
 
 
-def pollution_peak_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def pollution_peak_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          clean_fires: str | None = None) -> DataFrame:
     """Daily statistics, pollution index and peaks with their side tables."""
     out = _out(spark, out_dir, "pollution_peak_report")
-    fires = _clean_fires_snapshot(spark, data_dir, out)
+    fires = _clean_fires_snapshot(spark, data_dir, out, clean_fires)
     reports = _clean_reports_snapshot(spark, data_dir, out)
     days = spark.read.parquet(write_table(p.pollution_days(fires), f"{out}/daily"))
     write_table(t.monthly_source_comparison(fires, reports), f"{out}/monthly_source_comparison")
@@ -76,10 +81,11 @@ def pollution_peak_report(spark: SparkSession, data_dir: str, out_dir: str | Non
                        "pollution_index", "z", "is_peak")
 
 
-def season_band_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def season_band_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       clean_fires: str | None = None) -> DataFrame:
     """Season statistics, band distributions and peak-season contrasts; returns seasons."""
     out = _out(spark, out_dir, "season_band_report")
-    fires = _clean_fires_snapshot(spark, data_dir, out)
+    fires = _clean_fires_snapshot(spark, data_dir, out, clean_fires)
     write_table(s.season_stats(fires), f"{out}/season_stats")
     write_table(s.band_distribution(fires), f"{out}/band_distribution")
     write_table(s.month_band_crosstab(fires), f"{out}/month_band_crosstab")
@@ -91,10 +97,11 @@ def season_band_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(summary).orderBy("season_order")
 
 
-def crop_fire_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def crop_fire_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     clean_fires: str | None = None) -> DataFrame:
     """Maize-first crop classes, intense fires, class statistics and the U test."""
     out = _out(spark, out_dir, "crop_fire_report")
-    fires = t.filter_years(_clean_fires_snapshot(spark, data_dir, out))
+    fires = t.filter_years(_clean_fires_snapshot(spark, data_dir, out, clean_fires))
     rasters = inputs.rasters(spark, data_dir)
     write_table(raster_catalog(rasters), f"{out}/raster_catalog")
     cells = raster_cells(rasters, raster_catalog(rasters))
@@ -115,10 +122,10 @@ def crop_fire_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def county_burn_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                       province: str = DEFAULT_PROVINCE) -> DataFrame:
+                       province: str = DEFAULT_PROVINCE, clean_fires: str | None = None) -> DataFrame:
     """Wheat-first classes located in counties; counts per county name and class."""
     out = _out(spark, out_dir, "county_burn_report")
-    fires = _clean_fires_snapshot(spark, data_dir, out)
+    fires = _clean_fires_snapshot(spark, data_dir, out, clean_fires)
     rasters = inputs.rasters(spark, data_dir)
     counties = inputs.counties(spark, data_dir)
     classified = c.classify_wheat_first(fires, c.RasterLookup.build(rasters)).select(
@@ -147,3 +154,26 @@ def straw_province_report(spark: SparkSession, data_dir: str, out_dir: str | Non
     monthly = snap.groupBy(F.date_format("obs_date", "yyyy-MM").alias("year_month")) \
         .agg(F.count(F.lit(1)).alias("report_count"))
     return spark.read.parquet(write_table(monthly, f"{out}/monthly_trend"))
+
+
+def province_temporal_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                             province: str = DEFAULT_PROVINCE, years: tuple[int, int] = (2010, 2019),
+                             clean_fires: str | None = None) -> DataFrame:
+    """Weekly and dekad fire counts of one province; returns the weeks with their rank and peak flags."""
+    out = _out(spark, out_dir, "province_temporal_report")
+    fires = t.filter_years(_clean_fires_snapshot(spark, data_dir, out, clean_fires), *years)
+    own = inputs.counties(spark, data_dir).where(F.col("province") == province)
+    # A fire on a border touches several counties and still counts once.
+    inside = sp.CountyIndex.build(own).join(fires, how="inner").select(*fires.columns).dropDuplicates(["fire_id"])
+    snap = spark.read.parquet(write_table(inside, f"{out}/province_fires"))
+    weekly = spark.read.parquet(write_table(t.weekly_fire_stats(snap), f"{out}/weekly_fire_stats"))
+    write_table(t.dekad_fire_stats(snap), f"{out}/dekad_fire_stats")
+    write_table(t.top_weeks_per_year(weekly, 3), f"{out}/peak_weeks")
+    unusual = spark.read.parquet(write_table(t.anomalous_weeks(weekly), f"{out}/anomalous_weeks"))
+    week = ["iso_year", "iso_week"]
+    by_count = Window.partitionBy("iso_year").orderBy(F.desc("fire_count"), "iso_week")
+    ranked = weekly.withColumn("year_rank", F.row_number().over(by_count))
+    flags = unusual.select(*week, F.lit(True).alias("is_anomalous"))
+    return ranked.join(flags, week, "left").select(
+        *week, "fire_count", "mean_frp", "year_rank", (F.col("year_rank") <= 3).alias("is_peak"),
+        F.coalesce("is_anomalous", F.lit(False)).alias("is_anomalous"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from emberlens.functions.calendar import dekad
 from emberlens.functions.dates import parse_date
 from emberlens.functions.numeric import nan_to_null
+from emberlens.sources.io import write_table
 
 # Columns of the clean fires table, in order.
 CLEAN_FIRE_COLUMNS = [
@@ -137,11 +138,20 @@ def clean_fires(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return shape_clean(validated_deliveries(raw, columns), columns)
 
 
-def quarantined_fires(raw: DataFrame) -> DataFrame:
-    """Chosen deliveries that failed validation, with the reason."""
-    v = validated_deliveries(raw, CLEAN_FIRE_COLUMNS + ["acq_time", "source_file"],
-                             keep_date_text=True)
-    return v.where(F.col("reject_reason").isNotNull()).drop("_date")
+def write_clean_fires(raw: DataFrame, folder: str, quarantine: str = "quarantine") -> DataFrame:
+    """Write ``clean_fires`` and the rejected deliveries below ``folder``; return the clean table.
+
+    Raw rows are collapsed once, and both tables are split from the written result.
+    The clean table is partitioned by year, so that later jobs read only the years they need.
+    """
+    spark = raw.sparkSession
+    latest = validated_deliveries(raw, CLEAN_FIRE_COLUMNS + ["acq_time", "source_file"], keep_date_text=True)
+    latest = spark.read.schema(latest.schema).parquet(write_table(latest, f"{folder}/latest_deliveries"))
+    write_table(latest.where(F.col("reject_reason").isNotNull()).drop("_date"), f"{folder}/{quarantine}")
+    clean = shape_clean(latest)
+    # Few files for each year, and a year too large for one task is split.
+    path = write_table(clean.hint("rebalance", "year"), f"{folder}/clean_fires", partition_by=["year"])
+    return spark.read.schema(clean.schema).parquet(path).select(*CLEAN_FIRE_COLUMNS)
 
 
 # Reference SQL (DuckDB) of the clean fires table over the raw

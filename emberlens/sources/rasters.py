@@ -52,10 +52,9 @@ def raster_catalog(rasters: DataFrame) -> DataFrame:
 def catalog_pixel_rows(rasters: DataFrame, catalog: DataFrame) -> DataFrame:
     """Pixel rows of catalogued files only, one per (path, px_row).
 
-    The catalog (one row per raster file) is broadcast for the semi-join;
-    repeated deliveries of a pixel row collapse.
+    Repeated deliveries of a pixel row collapse.
     """
-    kept = F.broadcast(catalog.select("path", "crop", "year"))
+    kept = catalog.select("path", "crop", "year")
     rows = rasters.select("path", "px_row", "pixels").join(kept, "path", "inner")
     return rows.dropDuplicates(["path", "px_row"])
 

@@ -16,11 +16,13 @@ import math
 import duckdb
 import pytest
 
-from emberlens.plans import calendar_jobs, county_jobs, crop_jobs, place_jobs, pollution_jobs, season_jobs
+from emberlens.plans import (calendar_jobs, county_jobs, crop_jobs, ingest_jobs, place_jobs,
+                             pollution_jobs, season_jobs)
 from emberlens.plans.reference import reference_queries
 
 TABLES = ("fire_detections", "straw_reports", "counties", "maturity_rasters")
-JOB_MODULES = (calendar_jobs, pollution_jobs, season_jobs, crop_jobs, county_jobs, place_jobs)
+JOB_MODULES = (calendar_jobs, pollution_jobs, season_jobs, crop_jobs, county_jobs, place_jobs,
+               ingest_jobs)
 
 
 def _job(name):
