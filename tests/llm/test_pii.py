@@ -49,6 +49,18 @@ def test_checksums_and_context_decide_further_kinds(spark):
     assert found[14] == [("secret", "24be64439e3e49cf46b2d7c90f3602a3d0b907ff")]
 
 
+def test_ibans_end_where_their_country_says(spark):
+    # Published sample numbers in sentences made up for the test.
+    numbers = ["AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "ES9121000418450200051332", "CZ65 0800 0000 1920 0014 5399",
+               "PL61 1090 1014 0000 0712 1981 2874", "NO93 8601 1117 947", "DE89 3704 0044 0532 0130 00"]
+    texts = [f"{before}{n}{after}" for n in numbers for before, after in (("", " BIC BKAUATWW"), ("ID07 ", " 12"), ("é ", "."))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.spans if s.kind == "iban"] for r in personal_data(docs).collect()}
+    assert found == {i: [numbers[i // 3]] for i in range(len(texts))}
+    masked = {r.doc_id: r.text for r in mask_personal_data(docs).collect()}
+    assert masked[0] == "[IBAN] BIC BKAUATWW"
+
+
 def test_masking_replaces_spans_and_keeps_the_rest(spark):
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
     masked = {r.doc_id: r.text for r in mask_personal_data(docs).collect()}
