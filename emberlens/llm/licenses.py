@@ -10,6 +10,8 @@ much of the template is there and where it starts and ends.
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_right, insort
 from collections.abc import Iterator
 
 import numpy as np
@@ -108,34 +110,66 @@ def align(template: np.ndarray, words: np.ndarray, shift: int, band: int = BAND)
 class LicenseIndex:
     """The templates' words and an inverted index of their fingerprints."""
 
-    def __init__(self, templates: dict[str, tuple[str, ...]]):
+    def __init__(self, templates: dict[str, tuple[str, ...]], least: float):
         self.names = [name for name, texts in templates.items() for _ in texts]
-        words = plain_words(pa.array([text for texts in templates.values() for text in texts]))
+        words = plain_words(pa.array([text for texts in templates.values() for text in texts], pa.string()))
         hashes = words.hashes()
         self.templates = [hashes[a:b] for a, b in zip(words.first_word[:-1], words.first_word[1:])]
+        self.need = [max(1, math.ceil(least * len(template) - 1e-9)) for template in self.templates]
         entries = sorted((int(own[k]), t, int(k)) for t, template in enumerate(self.templates)
                          for own in [runs(template, RUN)] for k in winnow(own))
         self.prints = np.array([e[0] for e in entries], np.uint64)
         self.template = np.array([e[1] for e in entries], np.int64)
         self.position = np.array([e[2] for e in entries], np.int64)
 
-    def find(self, words: np.ndarray, least: float) -> list[tuple[int, float, int, int]]:
-        """Templates covered to at least ``least``: number, coverage, first word, word after the last."""
+    def find(self, words: np.ndarray) -> list[tuple[int, int, int, int]]:
+        """Notices in a document: template, matching words, first word, word after the last."""
         own = runs(words, RUN)
         low, high = (np.searchsorted(self.prints, own, side) for side in ("left", "right"))
         at = np.repeat(np.arange(len(own)), high - low)
         entry = np.arange(len(at)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + np.repeat(low, high - low)
         template, shift = self.template[entry], at - self.position[entry]
-        order = np.lexsort((shift, template))
-        found, before = [], None
-        for t, s in zip(template[order].tolist(), shift[order].tolist()):
-            if before is None or t != before[0] or s - before[1] > BAND // 2:
-                before = (t, s)
-                matched, first, last = align(self.templates[t], words, s)
-                if matched >= least * len(self.templates[t]):
-                    found.append((t, matched / len(self.templates[t]), first, last))
+        found = []
+        for t in np.unique(template).tolist():
+            mine = template == t
+            shifts, first = np.unique(shift[mine], return_index=True)
+            found += [(t, *place) for place in self._places(t, words, list(zip(at[mine][first].tolist(), shifts.tolist())))]
         return found
 
+    def _places(self, t: int, words: np.ndarray, candidates: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
+        """Where a template stands, given words of the document and the shifts at which they agree with it.
+
+        Whole notices are placed first, then those with other words in places,
+        then those with words added or left out.  Each keeps to the words that
+        the others leave, so neighbours do not hide or mix with each other.
+        """
+        template, need = self.templates[t], self.need[t]
+        n, taken = len(template), []
+        for least, even in ((n, True), (need, True), (need, False)):
+            for at, shift in candidates:
+                i = bisect_right(taken, (at + 1,))
+                low, high = taken[i - 1][1] if i else 0, taken[i][0] if i < len(taken) else len(words)
+                if at < low:
+                    continue
+                if even:
+                    start, end = max(low, shift), min(high, shift + n)
+                    same = np.flatnonzero(words[start:end] == template[start - shift:end - shift])
+                    if len(same) >= least:
+                        insort(taken, (start + int(same[0]), start + int(same[-1]) + 1, shift, len(same)))
+                elif np.isin(template, words[max(low, shift - BAND):max(0, min(high, shift + n + BAND))]).sum() >= need:
+                    matched, first, last = align(template, words[low:high], shift - low)
+                    if matched >= least:
+                        insort(taken, (low + first, low + last, shift, matched))
+        places, low = [], 0
+        for i, (first, last, shift, matched) in enumerate(taken):
+            if matched < n:
+                high = taken[i + 1][0] if i + 1 < len(taken) else len(words)
+                matched, first, last = align(template, words[low:high], shift - low)
+                first, last = low + first, low + last
+            places.append((matched, first, last))
+            low = last
+        return places
+
 
 def license_notices(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     templates: dict[str, tuple[str, ...]] | None = None, least: float = 0.8) -> DataFrame:
@@ -151,7 +185,7 @@ def license_notices(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     names = ["doc_id", "license", "coverage", "start", "end"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = LicenseIndex(chosen)
+        index = LicenseIndex(chosen, least)
         for part in slices(batches, "text"):
             words = plain_words(part.column("text"))
             hashes = words.hashes()
@@ -159,8 +193,7 @@ def license_notices(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             rows, out = [], []
             for row in np.unique(words.row[:len(marked)][marked]).tolist():
                 first, end = words.first_word[row], words.first_word[row + 1]
-                found = [(index.names[t], round(share * len(index.templates[t])), share, a, b)
-                         for t, share, a, b in index.find(hashes[first:end], least)]
+                found = [(index.names[t], n, n / len(index.templates[t]), a, b) for t, n, a, b in index.find(hashes[first:end])]
                 taken: list[tuple] = []
                 for name, n, share, a, b in sorted(found, key=lambda x: (-x[1], x[3], x[0])):
                     if all(name != other[0] or b <= other[2] or a >= other[3] for other in taken):

@@ -24,6 +24,21 @@ def test_notices_are_found_with_their_places(spark):
     assert all(0.8 <= r.coverage <= 1 for r in got)
 
 
+def notices(spark, texts: list[str]) -> list[list[tuple[str, str]]]:
+    """License and text of the notices in each text, in order."""
+    rows = license_notices(spark.createDataFrame([(i, t, "en", "s", 0) for i, t in enumerate(texts)], SCHEMA)).collect()
+    return [[(r.license, texts[i][r.start:r.end]) for r in sorted(rows, key=lambda r: r.start) if r.doc_id == i]
+            for i in range(len(texts))]
+
+
+def test_neighbouring_notices_are_all_found(spark):
+    mit = "Released under the MIT License"
+    files = [f"{mit}.\n" * 3, "".join(f"{name}.py: {mit}\n" for name in ("a", "b", "c", "d")),
+             "".join(f"{mit}. {'x ' * gap}" for gap in range(14)), f"Distributed under the MIT License.\n{mit}."]
+    found = notices(spark, files)
+    assert found == [[("MIT", mit)] * 3, [("MIT", mit)] * 4, [("MIT", mit)] * 14, [("MIT", mit[9:]), ("MIT", mit)]]
+
+
 def test_alignment_equals_a_full_table():
     rng = np.random.default_rng(1)
     for _ in range(50):
