@@ -1,16 +1,21 @@
 """Finding license notices in documents.
 
-Each template is a sequence of lower-cased words.  Its word runs are winnowed:
-of every few neighbouring runs the one with the smallest hash stays.  These
-fingerprints form an inverted index, bounded by the templates.  A document
-that holds a fingerprint becomes a candidate for its template, at the offset
-where the two agree, and a banded alignment around that offset measures how
-much of the template is there and where it starts and ends.
+Each template is a sequence of lower-cased words with fingerprints.  Those of a
+short template are single words, so many that a text without all of them
+covers too little of it.  Longer templates have their runs of four words, and
+those of whole license texts are winnowed: of every few neighbouring runs the
+one with the smallest hash stays.  The fingerprints form an inverted index,
+bounded by the templates.  A document that holds a fingerprint becomes a
+candidate for its template, at the offset where the two agree, and a banded
+alignment around that offset measures how much of the template is there and
+where it starts and ends.  A notice must also name the license that its
+template names: 'Released under the X License' is not one of MIT.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 
@@ -24,6 +29,9 @@ from emberlens.llm.words import Words, runs, slices, text_bytes
 RUN = 4
 WINDOW = 4
 BAND = 12
+# Templates of up to so many words are found by single words, those of more than LONG by winnowed runs.
+SHORT = 20
+LONG = 200
 
 # Common license notices and the short statements that refer to them.
 TEMPLATES = {
@@ -57,6 +65,15 @@ TEMPLATES = {
     ),
 }
 
+# How notices name a license, in plain words.  A notice needs each of these that its template has.
+MARKS = {
+    "MIT": (r"\bmit\b",),
+    "Apache-2.0": (r"\bapache\b.{0,30} v?2\b",),
+    "GPL-3.0": (r"\bgnu general public licen[cs]e\b.{0,70} v?3\b",),
+    "MPL-2.0": (r"\bmozilla public licen[cs]e\b.{0,30} v?2\b",),
+    "CC-BY": (r"\bcreative commons attribution\b(?! (non|share|no))",),
+}
+
 # Signs count as spaces and capitals as small letters; bytes of other scripts stay.
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[65:91] += 32
@@ -116,24 +133,49 @@ class LicenseIndex:
         hashes = words.hashes()
         self.templates = [hashes[a:b] for a, b in zip(words.first_word[:-1], words.first_word[1:])]
         self.need = [max(1, math.ceil(least * len(template) - 1e-9)) for template in self.templates]
-        entries = sorted((int(own[k]), t, int(k)) for t, template in enumerate(self.templates)
-                         for own in [runs(template, RUN)] for k in winnow(own))
-        self.prints = np.array([e[0] for e in entries], np.uint64)
-        self.template = np.array([e[1] for e in entries], np.int64)
-        self.position = np.array([e[2] for e in entries], np.int64)
+        plain = [self.plain(words, a, b) for a, b in zip(words.first_word[:-1], words.first_word[1:])]
+        self.marks = [[mark for mark in MARKS.get(name, ()) if re.search(mark, text)] for name, text in zip(self.names, plain)]
+        entries: dict[int, list[tuple[int, int, int]]] = {1: [], RUN: []}
+        for t, template in enumerate(self.templates):
+            if len(template) <= SHORT:
+                # The longest words, as they are rare in other texts.
+                size = np.array([len(word) for word in plain[t].split(" ")])
+                kept = np.argsort(-size, kind="stable")[:len(template) - self.need[t] + 1]
+                keys = set(template[kept].tolist()) if len(template) else set()
+                entries[1] += [(int(word), t, k) for k, word in enumerate(template) if int(word) in keys]
+            else:
+                own = runs(template, RUN)
+                entries[RUN] += [(int(own[k]), t, int(k)) for k in (winnow(own) if len(template) > LONG else range(len(own)))]
+        # By words in a fingerprint: its hash, template and position there.
+        self.prints = {n: (np.array([e[0] for e in rows], np.uint64), *(np.array([e[i] for e in rows], np.int64) for i in (1, 2)))
+                       for n, rows in ((n, sorted(rows)) for n, rows in entries.items())}
+
+    @staticmethod
+    def plain(words: Words, first: int, end: int) -> str:
+        """Words of a slice with one space between them."""
+        return b" ".join(words.data[words.starts[first]:words.ends[end - 1]].tobytes().split()).decode(errors="replace") if end > first else ""
+
+    def marked(self, hashes: np.ndarray) -> np.ndarray:
+        """Positions of words at which a fingerprint starts."""
+        return np.union1d(*(np.flatnonzero(np.isin(self.hashes(hashes, n), prints[0])) for n, prints in self.prints.items()))
+
+    @staticmethod
+    def hashes(words: np.ndarray, n: int) -> np.ndarray:
+        return words if n == 1 else runs(words, n)
 
     def find(self, words: np.ndarray) -> list[tuple[int, int, int, int]]:
         """Notices in a document: template, matching words, first word, word after the last."""
-        own = runs(words, RUN)
-        low, high = (np.searchsorted(self.prints, own, side) for side in ("left", "right"))
-        at = np.repeat(np.arange(len(own)), high - low)
-        entry = np.arange(len(at)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + np.repeat(low, high - low)
-        template, shift = self.template[entry], at - self.position[entry]
         found = []
-        for t in np.unique(template).tolist():
-            mine = template == t
-            shifts, first = np.unique(shift[mine], return_index=True)
-            found += [(t, *place) for place in self._places(t, words, list(zip(at[mine][first].tolist(), shifts.tolist())))]
+        for n, (prints, templates, positions) in self.prints.items():
+            own = self.hashes(words, n)
+            low, high = (np.searchsorted(prints, own, side) for side in ("left", "right"))
+            at = np.repeat(np.arange(len(own)), high - low)
+            entry = np.arange(len(at)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + np.repeat(low, high - low)
+            template, shift = templates[entry], at - positions[entry]
+            for t in np.unique(template).tolist():
+                mine = template == t
+                shifts, first = np.unique(shift[mine], return_index=True)
+                found += [(t, *place) for place in self._places(t, words, list(zip(at[mine][first].tolist(), shifts.tolist())))]
         return found
 
     def _places(self, t: int, words: np.ndarray, candidates: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
@@ -189,11 +231,11 @@ def license_notices(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         for part in slices(batches, "text"):
             words = plain_words(part.column("text"))
             hashes = words.hashes()
-            marked = np.isin(runs(hashes, RUN), index.prints)
             rows, out = [], []
-            for row in np.unique(words.row[:len(marked)][marked]).tolist():
+            for row in np.unique(words.row[index.marked(hashes)]).tolist():
                 first, end = words.first_word[row], words.first_word[row + 1]
-                found = [(index.names[t], n, n / len(index.templates[t]), a, b) for t, n, a, b in index.find(hashes[first:end])]
+                found = [(index.names[t], n, n / len(index.templates[t]), a, b) for t, n, a, b in index.find(hashes[first:end])
+                         if all(re.search(mark, index.plain(words, first + a, min(first + b + 1, end))) for mark in index.marks[t])]
                 taken: list[tuple] = []
                 for name, n, share, a, b in sorted(found, key=lambda x: (-x[1], x[3], x[0])):
                     if all(name != other[0] or b <= other[2] or a >= other[3] for other in taken):

@@ -39,6 +39,15 @@ def test_neighbouring_notices_are_all_found(spark):
     assert found == [[("MIT", mit)] * 3, [("MIT", mit)] * 4, [("MIT", mit)] * 14, [("MIT", mit[9:]), ("MIT", mit)]]
 
 
+def test_short_notices_may_differ_in_any_word_but_the_name(spark):
+    gpl = "This work is licensed under the GNU General Public License, version 3"
+    texts = ["Distributed under the MIT License.", "Released under the MIT Licence.", "Released under the terms of the MIT License.",
+             "Released under the Foo License.", "Released under the Bar License.", gpl.replace("General", "Generic"),
+             gpl.replace("work", "tool").replace("licensed", "offered"), gpl.replace("version 3", "version 9")]
+    assert notices(spark, texts) == [[("MIT", "under the MIT License")], [("MIT", "Released under the MIT")],
+                                     [("MIT", texts[2][:-1])], [], [], [], [("GPL-3.0", texts[6])], []]
+
+
 def test_alignment_equals_a_full_table():
     rng = np.random.default_rng(1)
     for _ in range(50):
