@@ -18,6 +18,7 @@ import math
 import re
 from bisect import bisect_right, insort
 from collections.abc import Iterator
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -47,33 +48,67 @@ TEMPLATES = {
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
         "compliance with the License. You may obtain a copy of the License at",
     ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version.",
-    ),
     "BSD": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met:",
+        "Released under the BSD License.",
     ),
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "Licensed under the Mozilla Public License 2.0.",
+    ),
+    "ISC": (
+        "Released under the ISC License.",
     ),
-    "CC-BY": (
-        "This work is licensed under a Creative Commons Attribution License.",
+    "CC0-1.0": (
+        "Released under CC0 1.0.",
+    ),
+    "All-Rights-Reserved": (
+        "All rights reserved.",
     ),
 }
 
+# Words up to a version, which is the first number behind a license's name.
+_GAP = r"( (?!v?\d)[^ ]+){0,10}"
 # How notices name a license, in plain words.  A notice needs each of these that its template has.
 MARKS = {
     "MIT": (r"\bmit\b",),
-    "Apache-2.0": (r"\bapache\b.{0,30} v?2\b",),
-    "GPL-3.0": (r"\bgnu general public licen[cs]e\b.{0,70} v?3\b",),
-    "MPL-2.0": (r"\bmozilla public licen[cs]e\b.{0,30} v?2\b",),
-    "CC-BY": (r"\bcreative commons attribution\b(?! (non|share|no))",),
+    "Apache-2.0": (rf"\bapache{_GAP} v?2\b",),
+    "BSD": (r"\bbsd\b",),
+    "ISC": (r"\bisc\b", r"\bprovided that the above copyright\b"),
+    "MPL-2.0": (rf"\bmozilla public licen[cs]e{_GAP} v?2\b",),
+    "CC0-1.0": (r"\bcc0\b",),
+    "All-Rights-Reserved": (r"\ball (\w+ )?rights (\w+ )?reserved\b",),
 }
 
+for _license, _kind, _version in (("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.1", "Lesser General", "2.1"),
+                                  ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3")):
+    _name = f"GNU {_kind} Public License"
+    TEMPLATES[_license] = (
+        f"This work is licensed under the {_name}, version {_version}.",
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the {_name} as published "
+        f"by the Free Software Foundation, either version {_version} of the License, or (at your option) any later version.",
+        f"Licensed under the {_name} v{_version}.",
+    )
+    MARKS[_license] = (rf"\b{_name.lower()[:-2]}[cs]e{_GAP} v?{_version.replace('.', ' ')}\b",)
+
+for _code, _name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+                     ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")):
+    TEMPLATES[f"CC-{_code}"] = (
+        f"This work is licensed under a Creative Commons {_name} License.",
+        f"This work is licensed under a Creative Commons {_name} 4.0 International License.",
+        f"Licensed under CC {_code}.",
+        f"Licensed under CC {_code} 4.0.",
+    )
+    MARKS[f"CC-{_code}"] = (rf"\bcreative commons {_name.lower().replace('-', ' ')}\b(?! (non|share|no))",
+                            rf"\bcc {_code.lower().replace('-', ' ')}\b(?! (nc|nd|sa))")
+
+# Whole license texts, in files named by license and number.
+for _file in sorted(files("emberlens.llm").joinpath("license_texts").iterdir(), key=lambda file: file.name):
+    _license = _file.name.rsplit(".", 2)[0]
+    TEMPLATES[_license] = (*TEMPLATES.get(_license, ()), _file.read_text("utf-8"))
+
 # Signs count as spaces and capitals as small letters; bytes of other scripts stay.
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[65:91] += 32
@@ -174,10 +209,22 @@ class LicenseIndex:
             template, shift = templates[entry], at - positions[entry]
             for t in np.unique(template).tolist():
                 mine = template == t
-                shifts, first = np.unique(shift[mine], return_index=True)
+                shifts, first, count = np.unique(shift[mine], return_index=True, return_counts=True)
+                size = len(self.templates[t])
+                if size > LONG:
+                    # Shifts that one band covers count together; a few common phrases do not make a license text.
+                    _, group = np.unique(shifts // (self.band(t) // 2), return_inverse=True)
+                    most = np.lexsort((-count, group))
+                    most = most[np.unique(group[most], return_index=True)[1]]
+                    most = most[np.bincount(group, count)[group[most]] >= size // 50]
+                    shifts, first = shifts[most], first[most]
                 found += [(t, *place) for place in self._places(t, words, list(zip(at[mine][first].tolist(), shifts.tolist())))]
         return found
 
+    def band(self, t: int) -> int:
+        """How far words may be from their place; whole license texts leave room for added lines."""
+        return max(BAND, len(self.templates[t]) // 20)
+
     def _places(self, t: int, words: np.ndarray, candidates: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
         """Where a template stands, given words of the document and the shifts at which they agree with it.
 
@@ -186,7 +233,7 @@ class LicenseIndex:
         the others leave, so neighbours do not hide or mix with each other.
         """
         template, need = self.templates[t], self.need[t]
-        n, taken = len(template), []
+        n, band, taken = len(template), self.band(t), []
         for least, even in ((n, True), (need, True), (need, False)):
             for at, shift in candidates:
                 i = bisect_right(taken, (at + 1,))
@@ -198,15 +245,15 @@ class LicenseIndex:
                     same = np.flatnonzero(words[start:end] == template[start - shift:end - shift])
                     if len(same) >= least:
                         insort(taken, (start + int(same[0]), start + int(same[-1]) + 1, shift, len(same)))
-                elif np.isin(template, words[max(low, shift - BAND):max(0, min(high, shift + n + BAND))]).sum() >= need:
-                    matched, first, last = align(template, words[low:high], shift - low)
+                elif np.isin(template, words[max(low, shift - band):max(0, min(high, shift + n + band))]).sum() >= need:
+                    matched, first, last = align(template, words[low:high], shift - low, band)
                     if matched >= least:
                         insort(taken, (low + first, low + last, shift, matched))
         places, low = [], 0
         for i, (first, last, shift, matched) in enumerate(taken):
             if matched < n:
                 high = taken[i + 1][0] if i + 1 < len(taken) else len(words)
-                matched, first, last = align(template, words[low:high], shift - low)
+                matched, first, last = align(template, words[low:high], shift - low, band)
                 first, last = low + first, low + last
             places.append((matched, first, last))
             low = last

@@ -48,6 +48,23 @@ def test_short_notices_may_differ_in_any_word_but_the_name(spark):
                                      [("MIT", texts[2][:-1])], [], [], [], [("GPL-3.0", texts[6])], []]
 
 
+def test_restrictive_and_further_licenses_are_told_apart(spark):
+    wanted = {"Licensed under CC BY-NC 4.0.": "CC-BY-NC", "All rights reserved.": "All-Rights-Reserved", "Licensed under CC BY 4.0.": "CC-BY",
+              "Licensed under the GNU Lesser General Public License v3.": "LGPL-3.0", "Released under the ISC License.": "ISC",
+              "This work is licensed under the GNU Affero General Public License, version 3.": "AGPL-3.0",
+              "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+              "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA"}
+    assert notices(spark, [f"w1 w2.\n{text}" for text in wanted]) == [[(name, text[:-1])] for text, name in wanted.items()]
+
+
+def test_whole_license_texts_are_covered_to_their_end(spark):
+    whole = {name: TEMPLATES[name][-1].strip() for name in ("MIT", "ISC", "BSD", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0")}
+    texts = [f"w1 w2\n{text[:len(text) // 2]} w3 w4 {text[len(text) // 2:]}\nw5" for text in whole.values()]
+    for name, text, found in zip(whole, texts, notices(spark, texts)):
+        assert [len(t) > 0.98 * len(text) - 12 for n, t in found if n == name] == [True], name
+        assert {n for n, _ in found} <= {name, "All-Rights-Reserved"}, name
+
+
 def test_alignment_equals_a_full_table():
     rng = np.random.default_rng(1)
     for _ in range(50):
