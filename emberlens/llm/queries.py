@@ -9,6 +9,7 @@ from emberlens.llm import mixing, packing, pii, quality, simhash
 from emberlens.llm.embeddings import embedding_groups
 from emberlens.llm.licenses import license_notices
 from emberlens.llm.ordering import write_training_order
+from emberlens.llm.repeats import remove_repeated_stretches
 from emberlens.llm.substrings import remove_repeated_passages
 
 
@@ -72,3 +73,8 @@ def license_notices_in_documents(spark: SparkSession, data_dir: str) -> DataFram
 def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents written as token sequences in a keyed random order, and where each one is."""
     return write_training_order(read(spark, data_dir, "documents"))
+
+
+def without_repeated_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without 200-byte stretches that occur anywhere else."""
+    return remove_repeated_stretches(read(spark, data_dir, "documents"), window=200, with_kept=False)

@@ -123,6 +123,18 @@ def runs(hashes: np.ndarray, n: int) -> np.ndarray:
     return mix((sums[n:] - sums[:count]) * powers(_BACK, count))
 
 
+def byte_sums(data: np.ndarray) -> np.ndarray:
+    """Running sums from which :func:`stretch_hashes` gets the hash of any stretch of ``data``."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_letters(7)[data] * powers(_BASE, len(data)), out=sums[1:])
+    return sums
+
+
+def stretch_hashes(sums: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """A hash of the bytes from each ``start`` to its ``stop``."""
+    return mix((sums[stop] - sums[start]) * powers(_BACK, len(sums))[start])
+
+
 def row_sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Sum ``values`` between consecutive offsets ``first``."""
     total = np.zeros(len(values) + 1, np.int64)
