@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlens.llm import mixing, packing, pii, quality, simhash
+from emberlens.llm.centroids import centroid_clusters
 from emberlens.llm.embeddings import embedding_groups
 from emberlens.llm.licenses import license_notices
 from emberlens.llm.ordering import write_training_order
@@ -78,3 +79,9 @@ def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_repeated_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without 200-byte stretches that occur anywhere else."""
     return remove_repeated_stretches(read(spark, data_dir, "documents"), window=200, with_kept=False)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding of 64 components, with a digest of its centroid."""
+    clusters = centroid_clusters(read(spark, data_dir, "embeddings"), n_clusters=8, rounds=10, size=64, scale=1024, seed="3")
+    return clusters.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")

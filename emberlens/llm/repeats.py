@@ -194,7 +194,7 @@ def repeated_stretches(docs: DataFrame, window: int) -> DataFrame:
             raw, wanted = data.tobytes(), part.column("wanted")
             at = np.repeat(bounds[:-1], np.diff(wanted.offsets.to_numpy()))
             rows = wanted.flatten()
-            fields = {f: rows.field(f) for f in ("anchor", "content", "copies", "crowded")}
+            fields = {f: rows.field(f) for f in ("anchor", "content", "copies")}
             start = at + rows.field("first").to_numpy()
             stop = start + rows.field("count").to_numpy() + window - 1
             pieces = pa.array([raw[a:b] for a, b in zip(start.tolist(), stop.tolist())], pa.binary())
@@ -235,18 +235,22 @@ def repeated_stretches(docs: DataFrame, window: int) -> DataFrame:
     segments = saved(docs.mapInArrow(cut, "own long, body long, first int, count int, anchor long, content long, again boolean"))
     contents = segments.groupBy("anchor", "content").agg(
         F.count("*").alias("copies"), F.bool_or("again").alias("again"), F.min(F.struct(*keys, "first", "count")).alias("at"))
-    anchors = contents.groupBy("anchor").agg((F.count("*") > CROWD).alias("crowded"), F.sum("copies").alias("all"),
+    # Both sides of the join use all columns of the contents, so that they share one shuffle.
+    anchors = contents.groupBy("anchor").agg((F.count("at") > CROWD).alias("crowded"), F.sum("copies").alias("all"),
                                              F.bool_or("again").alias("again")).where("all > 1 or again")
     wanted = contents.join(anchors.select("anchor", "crowded"), "anchor").select(
-        "at.own", "at.body", F.struct("at.first", "at.count", "anchor", "content", "copies", "crowded").alias("segment"))
+        "at.own", "at.body", F.struct("at.first", "at.count", "anchor", "content", "copies", contents["again"], "crowded").alias("segment"))
     # A left join, so that this shuffle of the texts is the one that removing the stretches needs too.
-    texts = docs.join(wanted.groupBy(*keys).agg(F.collect_list("segment").alias("wanted")), keys, "left")
-    pieces = saved(texts.mapInArrow(fetch, "anchor long, content long, copies long, crowded boolean, piece binary"))
+    texts = docs.join(wanted.groupBy(*keys).agg(F.collect_list("segment").alias("all")), keys, "left")
+
+    def pieces(crowded: bool) -> DataFrame:
+        chosen = F.filter("all", lambda s: s["crowded"] == crowded)
+        return texts.select("doc_id", "text", F.when(F.size(chosen) > 0, chosen).alias("wanted")).mapInArrow(
+            fetch, "anchor long, content long, copies long, piece binary")
+
     shape = "anchor long, content long, ranges array<int>"
-    few = (pieces.where("not crowded").drop("crowded").repartition("anchor").sortWithinPartitions("anchor")
-           .mapInArrow(search, shape))
-    each = (pieces.where("crowded").drop("crowded")
-            .mapInArrow(windows, "anchor long, content long, copies long, hashes array<long>")
+    few = pieces(False).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(search, shape)
+    each = (pieces(True).mapInArrow(windows, "anchor long, content long, copies long, hashes array<long>")
             .select("anchor", "content", "copies", F.posexplode("hashes").alias("start", "hash")))
     again = each.groupBy("anchor", "hash").agg(F.sum("copies").alias("all")).where("all > 1")
     many = each.join(again, ["anchor", "hash"], "left_semi").groupBy("anchor", "content").agg(
