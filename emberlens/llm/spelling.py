@@ -3,9 +3,9 @@
 Two words one edit apart share their first or their last half, so the vocabulary
 is dealt out by halves and each share is sorted, forwards or backwards.  A scan of
 the sorted list keeps the rows of the edit matrix, of which one edit allows three
-cells each, for all words at once.  The next word reuses the rows of the letters
-that it shares with the one before, and where no word is within one edit of those
-letters any more, all words that begin with them are skipped.
+cells each, for all words at once.  Neighbours that begin with the same
+letters share the rows of those letters, and where a word is more than one edit
+away from them, it skips all words that begin with them.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from emberlens.llm.groups import group_starts, whole_groups
 from emberlens.llm.storage import saved
 
 # Words scanned together; a larger share is compared part by part.
-CROWD = 100_000
+CROWD = 20_000
 
 
 def letter_runs(docs: DataFrame, least_length: int = 1, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -32,43 +32,44 @@ def letter_runs(docs: DataFrame, least_length: int = 1, doc_id: str = "doc_id",
     return docs.select(F.col(doc_id).alias("doc_id"), F.explode(runs).alias("word"))
 
 
-def one_edit_apart(words: list[str], asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a word of the sorted list and an asked word (by place in the list) that differ by one edit."""
-    n, length = len(words), np.array([len(w) for w in words])
-    letters = np.array(words).view(np.uint32).reshape(n, -1)
-    letters = np.pad(letters, ((0, 0), (1, 2)))
-    equal = letters[1:, 1:] == letters[:-1, 1:]
-    shared = [0, *np.minimum(np.where(equal.all(axis=1), letters.shape[1], equal.argmin(axis=1)),
-                             np.minimum(length[1:], length[:-1])).tolist(), 0]
-    # Cells of a row: one letter less, as many, and one letter more of the asked word.
-    rows = [(asked, np.tile(np.array([9, 0, 1], np.int8), (len(asked), 1)))]
-    found, skip = [], letters.shape[1]
-    for i in range(n):
-        if shared[i] >= skip:
-            continue
-        del rows[shared[i] + 1:]
-        skip = letters.shape[1]
-        for depth in range(shared[i], length[i]):
-            who, row = rows[-1]
-            # The asked letters before, at and after this place; the array has one empty column in front.
-            differs = letters[who, depth:depth + 3] != letters[i, depth + 1]
-            new = row + differs
-            new[:, 0] = np.minimum(new[:, 0], row[:, 1] + 1)
-            new[:, 1] = np.minimum(np.minimum(new[:, 1], row[:, 2] + 1), new[:, 0] + 1)
-            new[:, 2] = np.minimum(new[:, 2], new[:, 1] + 1)
-            near = new.min(axis=1) <= 1
-            if depth + 1 > max(shared[i], shared[i + 1]):
-                near &= who != i
-            rows.append((who[near], np.minimum(new[near], 9)))
-            if not near.any():
-                skip = depth + 1
-                break
-        else:
-            who, row = rows[-1]
-            more = length[who] - length[i] + 1
-            fits = (more >= 0) & (more <= 2)
-            who = who[fits][row[fits, more[fits]] == 1]
-            found.append((np.full(len(who), i), who))
+def one_edit_apart(endings: list[str], groups: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of places in the list: an ending and an asked ending of the same group that differ by one edit.
+
+    ``endings`` are sorted within each group, and ``groups`` tells where the groups start.
+    """
+    n, length = len(endings), np.array([len(w) for w in endings])
+    letters = np.pad(np.array(endings, dtype=f"<U{max(1, length.max())}").view(np.uint32).reshape(n, -1), ((0, 0), (1, 2)))
+    shared = np.zeros(n, np.int64)
+    same = letters[1:, 1:] == letters[:-1, 1:]
+    shared[1:] = np.minimum(same.argmin(axis=1), np.minimum(length[1:], length[:-1]))
+    shared[groups[:-1]] = -1
+    # A range of words with the same first letters, an asked ending, and the cells of its row
+    # for one letter less, as many, and one letter more of the asked ending.
+    group = np.searchsorted(groups, asked, side="right") - 1
+    first, after, who = groups[group], groups[group + 1], asked
+    row, found, depth = np.tile(np.array([9, 0, 1], np.int8), (len(asked), 1)), [], 0
+    while len(who):
+        # The word that ends here is the first of its range.
+        ends, more = length[first] == depth, length[who] - depth + 1
+        hit = np.flatnonzero(ends & (more >= 0) & (more <= 2))
+        hit = hit[row[hit, more[hit]] == 1]
+        found.append((first[hit], who[hit]))
+        first = first + ends
+        # The next letter splits each range.
+        heads = np.append(np.flatnonzero(shared <= depth), n)
+        low, high = np.searchsorted(heads, first), np.searchsorted(heads, after)
+        parts = np.maximum(high - low, 0)
+        of = np.repeat(np.arange(len(who)), parts)
+        at = np.arange(len(of)) - np.repeat(np.cumsum(parts) - parts, parts) + low[of]
+        first, after, who, row = heads[at], heads[at + 1], who[of], row[of]
+        letter, new = letters[first, depth + 1], np.empty_like(row)
+        new[:, 0] = np.minimum(row[:, 0] + (letters[who, depth] != letter), row[:, 1] + 1)
+        new[:, 1] = np.minimum(np.minimum(row[:, 1] + (letters[who, depth + 1] != letter), row[:, 2] + 1), new[:, 0] + 1)
+        new[:, 2] = np.minimum(row[:, 2] + (letters[who, depth + 2] != letter), new[:, 1] + 1)
+        # Ranges that are more than one edit away, or hold only the asked ending itself, are skipped.
+        near = np.flatnonzero((new.min(axis=1) <= 1) & ~((first == who) & (after == first + 1)))
+        first, after, who, row = first[near], after[near], who[near], np.minimum(new[near], 9)
+        depth += 1
     return tuple(np.concatenate(c) for c in zip(*found)) if found else (np.empty(0, int), np.empty(0, int))
 
 
@@ -83,10 +84,11 @@ def near_words(vocabulary: DataFrame, least_length: int) -> DataFrame:
     half = F.floor(F.col("shorter") / 2).cast("int")
     ways = F.array(F.struct(F.lit(False).alias("back"), F.col("word").alias("text"), half.alias("stem")),
                    F.struct(F.lit(True).alias("back"), F.reverse("word").alias("text"), (F.col("shorter") - half).alias("stem")))
-    dealt = placed.select("n", "shorter", F.explode(ways).alias("way")).select("n", "shorter", "way.*")
-    dealt = dealt.withColumn("share", F.xxhash64("back", "shorter", F.substr("text", F.lit(1), F.col("stem"))))
+    dealt = placed.select("word", "n", "shorter", F.explode(ways).alias("way")).select("word", "n", "shorter", "way.*").select(
+        "word", "n", "shorter", "back", F.xxhash64("back", "shorter", F.substr("text", F.lit(1), F.col("stem"))).alias("share"),
+        F.substr("text", F.col("stem") + 1).alias("ending"))
     crowded = dealt.groupBy("share").agg(F.ceil(F.count("*") / CROWD).cast("int").alias("parts")).where("parts > 1")
-    side = F.pmod(F.hash("text"), F.coalesce("parts", F.lit(1)))
+    side = F.pmod(F.hash("ending"), F.coalesce("parts", F.lit(1)))
     spread = (dealt.join(crowded, "share", "left").withColumn("side", side)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)))
               .withColumn("low", F.least("side", "other")).withColumn("high", F.greatest("side", "other")))
@@ -94,31 +96,25 @@ def near_words(vocabulary: DataFrame, least_length: int) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, tuple(keys)):
-            groups = group_starts([batch.column(k).to_numpy() for k in keys])
-            for first, after in zip(groups[:-1].tolist(), groups[1:].tolist()):
-                if after - first > 1:
-                    yield pairs(batch.slice(first, after - first))
-
-    def pairs(group: pa.RecordBatch) -> pa.RecordBatch:
-        words, n, side = group.column("text").to_pylist(), group.column("n").to_numpy(), group.column("side").to_numpy()
-        shorter, back = group.column("shorter")[0].as_py(), group.column("back")[0].as_py()
-        asked = np.flatnonzero([len(w) == shorter for w in words])
-        a, b = one_edit_apart(words, asked)
-        if back:
-            words = [w[::-1] for w in words]
-        if group.column("low")[0] != group.column("high")[0]:
-            a, b = a[side[a] != side[b]], b[side[a] != side[b]]
-        # Pairs that share the first half as well are found there.
-        half = shorter // 2
-        own = [(words[i][:half] == words[j][:half]) != back for i, j in zip(a.tolist(), b.tolist())]
-        a, b = a[np.array(own, bool)], b[np.array(own, bool)]
-        longer = np.array([len(words[i]) > shorter for i in a.tolist()], bool)
-        a, b = np.append(a, b[longer]), np.append(b, a[longer])
-        return pa.RecordBatch.from_arrays([pa.array([words[i] for i in a], pa.string()), pa.array([words[i] for i in b], pa.string()),
-                                           pa.array(n[b])], ["word", "near", "near_n"])
-
-    columns = [*keys, "side", "shorter", "back", "text", "n"]
-    return (spread.select(*columns).repartition(*keys).sortWithinPartitions(*keys, "text")
+            words, n = batch.column("word").to_pylist(), batch.column("n").to_numpy()
+            shorter, side, low, high = (batch.column(c).to_numpy() for c in ("shorter", "side", "low", "high"))
+            back = batch.column("back").to_numpy(zero_copy_only=False)
+            length = np.array([len(w) for w in words])
+            a, b = one_edit_apart(batch.column("ending").to_pylist(), group_starts([batch.column(k).to_numpy() for k in keys]),
+                                  np.flatnonzero(length == shorter))
+            own = (low[a] == high[a]) | (side[a] != side[b])
+            a, b = a[own], b[own]
+            # Pairs that share the first half are found there, and not again by the last half.
+            half = (shorter[a] // 2).tolist()
+            first = np.array([words[i][:h] == words[j][:h] for i, j, h in zip(a.tolist(), b.tolist(), half)], bool)
+            a, b = a[first != back[a]], b[first != back[a]]
+            longer = length[a] > shorter[a]
+            a, b = np.append(a, b[longer]), np.append(b, a[longer])
+            word = batch.column("word")
+            yield pa.RecordBatch.from_arrays([word.take(pa.array(a)), word.take(pa.array(b)), pa.array(n[b])], ["word", "near", "near_n"])
+
+    columns = [*keys, "side", "shorter", "back", "word", "n", "ending"]
+    return (spread.select(*columns).repartition(*keys).sortWithinPartitions(*keys, "ending")
             .mapInArrow(scan, "word string, near string, near_n long"))
 
 

@@ -16,7 +16,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for: adaptive execution (runtime join choice,
-# partition coalescing and skew splitting), UTC wall clock, no web UI.
+# partition coalescing and skew splitting), UTC wall clock, no web UI, and stream
+# state on the executors' disks instead of their memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -24,6 +25,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -54,11 +57,12 @@ TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 def sizing_conf(input_bytes: int, cores: int, target_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
     """Partition settings for a job reading ``input_bytes`` on ``cores`` cores.
 
-    The shuffle gets one partition per ``target_bytes`` of input, and at least
-    two per core.  Adaptive execution coalesces small partitions and splits
+    The shuffle gets one partition per ``target_bytes`` of input, at least two
+    and at most four per core: more tasks than that only cost scheduling, and
+    larger partitions spill.  Adaptive execution coalesces small partitions and splits
     skewed ones at run time, with the same target as its advisory size.
     """
-    partitions = max(2 * cores, -(-input_bytes // target_bytes))
+    partitions = min(4 * cores, max(2 * cores, -(-input_bytes // target_bytes)))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(target_bytes),

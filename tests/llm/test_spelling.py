@@ -49,7 +49,7 @@ def made_up_words(rng: random.Random) -> list[str]:
     return words
 
 
-@pytest.mark.parametrize("crowd", [100_000, 7])
+@pytest.mark.parametrize("crowd", [20_000, 7])
 def test_variants_equal_all_pairs(spark, monkeypatch, crowd):
     monkeypatch.setattr(spelling, "CROWD", crowd)
     words = made_up_words(random.Random(2)) + [None, ""] * 9
