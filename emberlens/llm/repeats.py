@@ -26,7 +26,7 @@ from emberlens.llm.words import byte_sums, slices, stretch_hashes, text_bytes
 # Bytes in the runs that anchors are chosen from, and bytes that one index holds (or one larger anchor).
 GRAM = 16
 INDEX_BYTES = 250_000
-# An anchor with more different segments has its windows counted one by one, spread over all tasks.
+# An anchor with more segments has its windows counted one by one, spread over all tasks.
 CROWD = 20_000
 
 
@@ -233,13 +233,12 @@ def repeated_stretches(docs: DataFrame, window: int) -> DataFrame:
 
     found = pa.schema([("anchor", pa.int64()), ("content", pa.int64()), ("ranges", pa.list_(pa.int32()))])
     segments = saved(docs.mapInArrow(cut, "own long, body long, first int, count int, anchor long, content long, again boolean"))
-    contents = segments.groupBy("anchor", "content").agg(
-        F.count("*").alias("copies"), F.bool_or("again").alias("again"), F.min(F.struct(*keys, "first", "count")).alias("at"))
-    # Both sides of the join use all columns of the contents, so that they share one shuffle.
-    anchors = contents.groupBy("anchor").agg((F.count("at") > CROWD).alias("crowded"), F.sum("copies").alias("all"),
-                                             F.bool_or("again").alias("again")).where("all > 1 or again")
-    wanted = contents.join(anchors.select("anchor", "crowded"), "anchor").select(
-        "at.own", "at.body", F.struct("at.first", "at.count", "anchor", "content", "copies", contents["again"], "crowded").alias("segment"))
+    # Most anchors occur once; leaving them out first keeps later shuffles small.
+    anchors = segments.groupBy("anchor").agg(F.count("*").alias("all"), F.bool_or("again").alias("again")).where("all > 1 or again")
+    segments = saved(segments.drop("again").join(anchors.select("anchor", (F.col("all") > CROWD).alias("crowded")), "anchor"))
+    contents = segments.groupBy("anchor", "content", "crowded").agg(
+        F.count("*").alias("copies"), F.min(F.struct(*keys, "first", "count")).alias("at"))
+    wanted = contents.select("at.own", "at.body", F.struct("at.first", "at.count", "anchor", "content", "copies", "crowded").alias("segment"))
     # A left join, so that this shuffle of the texts is the one that removing the stretches needs too.
     texts = docs.join(wanted.groupBy(*keys).agg(F.collect_list("segment").alias("all")), keys, "left")
 
