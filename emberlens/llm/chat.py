@@ -68,16 +68,18 @@ def _flatten(parts: Column, costs: TokenCosts) -> Column:
 
     def visit(state: Column, part: Column) -> Column:
         attached = F.coalesce(part["kind"].isin(*ATTACHED), F.lit(False))
-        text = F.when(attached, F.concat(F.lit("<|"), part["kind"], F.lit("|>"))).otherwise(
-            escape(F.coalesce(part["text"], F.lit(""))))
-        record = F.struct(F.length(state["content"]).cast("long").alias("at"), part["kind"].alias("kind"),
+        # Neighbouring texts are escaped together: a control string may be spread over them.
+        written = F.concat(state["content"], escape(state["text"]))
+        record = F.struct(F.length(written).cast("long").alias("at"), part["kind"].alias("kind"),
                           part["ref"].alias("ref"), costs.of(part).alias("tokens"))
-        return F.struct(F.concat(state["content"], text).alias("content"),
-                        F.when(attached, F.array_append(state["attachments"], record)).otherwise(
-                            state["attachments"]).alias("attachments"))
-
-    start = F.struct(F.lit("").alias("content"), F.array().cast(attachments).alias("attachments"))
-    return F.aggregate(F.coalesce(parts, F.array().cast(f"array<{PART_TYPE}>")), start, visit)
+        return F.struct(
+            F.when(attached, F.concat(written, F.lit("<|"), part["kind"], F.lit("|>"))).otherwise(state["content"]).alias("content"),
+            F.when(attached, F.lit("")).otherwise(F.concat(state["text"], F.coalesce(part["text"], F.lit("")))).alias("text"),
+            F.when(attached, F.array_append(state["attachments"], record)).otherwise(state["attachments"]).alias("attachments"))
+
+    start = F.struct(F.lit("").alias("content"), F.lit("").alias("text"), F.array().cast(attachments).alias("attachments"))
+    return F.aggregate(F.coalesce(parts, F.array().cast(f"array<{PART_TYPE}>")), start, visit, lambda state: F.struct(
+        F.concat(state["content"], escape(state["text"])).alias("content"), state["attachments"].alias("attachments")))
 
 
 def format_conversations(turns: DataFrame, conversation: str = "conv_id", order: str = "turn", role: str = "role",

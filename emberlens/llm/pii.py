@@ -70,6 +70,10 @@ def _iban(match: Column) -> Column:
     return F.aggregate(F.filter(moved, lambda c: c != ""), F.lit(0), step) == 1
 
 
+# Matches whose spans are gathered together.
+BLOCK = 128
+
+
 @dataclass(frozen=True)
 class Kind:
     """One kind of personal data.
@@ -101,6 +105,11 @@ MORE_KINDS = (
 )
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _spans(text: Column, kind: Kind, threshold: float) -> Column:
     """Spans of one kind in order: start and end in characters, and the score."""
     found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
@@ -122,13 +131,22 @@ def _spans(text: Column, kind: Kind, threshold: float) -> Column:
             return F.struct(end.alias("at"),
                             F.when(good, F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
-        start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(empty).alias("spans"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(hits) - 1), start, step, lambda state: state["spans"])
+        def block(state: Column, number: Column) -> Column:
+            """Appending copies a list, so spans are gathered in short lists first."""
+            first = number * BLOCK
+            places = F.sequence(first, F.least(first + BLOCK, F.size(hits)) - 1)
+            done = F.aggregate(places, F.struct(state["at"].alias("at"), F.array().cast(empty).alias("spans")), step)
+            return _once(done, lambda d: F.struct(d["at"].alias("at"), F.array_append(state["blocks"], d["spans"]).alias("blocks")))
+
+        start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{empty}>").alias("blocks"))
+        numbers = F.sequence(F.lit(0), F.floor((F.size(hits) - 1) / BLOCK).cast("int"))
+        return F.aggregate(numbers, start, block, lambda state: F.flatten(state["blocks"]))
+
+    def split(hits: Column) -> Column:
+        parts = F.struct(hits.alias("hits"), F.split(text, kind.pattern, -1).alias("between"))
+        return F.when(F.size(hits) > 0, _once(parts, place)).otherwise(F.array().cast(empty))
 
-    # The one-element array names the matches, so that they are computed once.
-    named = F.transform(F.array(found), lambda hits: F.when(F.size(hits) > 0, place(
-        F.struct(hits.alias("hits"), F.split(text, kind.pattern, -1).alias("between")))).otherwise(F.array().cast(empty)))
-    return F.get(named, F.lit(0))
+    return _once(found, split)
 
 
 def personal_data(docs: DataFrame, text: str = "text", kinds: tuple[Kind, ...] = BASE_KINDS + MORE_KINDS,

@@ -143,15 +143,15 @@ def _segments(words: Words, window: int) -> tuple[np.ndarray, ...]:
 
 
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
-    """``doc_id`` and ``starts``: the words at which windows start that a smaller id has too."""
+    """``doc_id``, ``body`` and ``starts``: the words at which windows start that a smaller id has too."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             row, first, count, anchor, content = _segments(Words.of(part.column("text")), window)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").take(pa.array(row)), pa.array(first.astype(np.int32)), pa.array(count.astype(np.int32)),
+                [*(part.column(k).take(pa.array(row)) for k in ("doc_id", "body")), pa.array(first.astype(np.int32)), pa.array(count.astype(np.int32)),
                  pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64))],
-                ["doc_id", "first", "count", "anchor", "content"])
+                ["doc_id", "body", "first", "count", "anchor", "content"])
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chosen = (batch.filter(batch.column("wanted").is_valid()) for batch in batches)
@@ -188,16 +188,16 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
                                           ["anchor", "content", "first_docs"])
 
     segments = saved(docs.where("doc_id is not null").mapInArrow(
-        cut, "doc_id long, first int, count int, anchor long, content long"))
+        cut, "doc_id long, body long, first int, count int, anchor long, content long"))
     # Most anchors occur in one document only; leaving them out first keeps later shuffles small.
     several = segments.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     segments = segments.join(several, "anchor", "left_semi")
-    contents = segments.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "first", "count")).alias("own"))
+    contents = segments.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "body", "first", "count")).alias("own"))
     parts = contents.groupBy("anchor").agg(F.ceil(F.count("*") / CROWD).alias("parts"))
-    wanted = contents.join(parts, "anchor").select("own.doc_id", F.struct(
+    wanted = contents.join(parts, "anchor").select("own.doc_id", "own.body", F.struct(
         "anchor", "content", "own.first", "own.count", "parts").alias("segment"))
     # A left join, so that this shuffle of the texts is the one that the cutting of passages needs too.
-    texts = docs.join(wanted.groupBy("doc_id").agg(F.collect_list("segment").alias("wanted")), "doc_id", "left")
+    texts = docs.join(wanted.groupBy("doc_id", "body").agg(F.collect_list("segment").alias("wanted")), ["doc_id", "body"], "left")
     # An anchor with very many different segments is compared part by part.
     spread = (texts.mapInArrow(fetch, "doc_id long, anchor long, content long, count long, parts long, words binary")
               .withColumn("side", F.pmod("content", "parts"))
@@ -208,8 +208,8 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
              .mapInArrow(search, "anchor long, content long, first_docs array<long>"))
     starts = F.filter(F.transform("first_docs", lambda d, i: F.when(d < F.col("doc_id"), F.col("first") + i)),
                       lambda x: x.isNotNull())
-    hits = segments.join(found, ["anchor", "content"]).select("doc_id", starts.alias("starts")).where(F.size("starts") > 0)
-    return hits.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    hits = segments.join(found, ["anchor", "content"]).select("doc_id", "body", starts.alias("starts")).where(F.size("starts") > 0)
+    return hits.groupBy("doc_id", "body").agg(F.flatten(F.collect_list("starts")).alias("starts"))
 
 
 def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = 50,
@@ -220,9 +220,11 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     Returns ``doc_id``, ``n_words``, ``n_removed``, ``kept_sha256`` and, with
     ``with_text``, ``kept_text``: the kept words joined by one space.  Null and
     empty texts have no words.  Rows without an id stay whole and give nothing
-    to others.  Rows that repeat an id must repeat its text.
+    to others.  Rows with the same id are documents of their own; none is earlier than the other.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
+    # Texts are told apart by their hash where an id repeats.
+    rows = rows.withColumn("body", F.xxhash64("text"))
     names = ["doc_id", "n_words", "n_removed", "kept_sha256"] + ["kept_text"] * with_text
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,6 +245,6 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
                        pa.array([hashlib.sha256(k).hexdigest() for k in kept])]
             yield pa.RecordBatch.from_arrays(columns + [pa.array(kept, pa.binary()).cast(pa.string())] * with_text, names)
 
-    marked = rows.join(repeated_windows(rows, window), "doc_id", "left").select("doc_id", "text", "starts")
+    marked = rows.join(repeated_windows(rows, window), ["doc_id", "body"], "left").select("doc_id", "text", "starts")
     return marked.mapInArrow(strip, "doc_id long, n_words long, n_removed long, kept_sha256 string"
                              + ", kept_text string" * with_text)

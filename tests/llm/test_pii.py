@@ -66,3 +66,11 @@ def test_masking_replaces_spans_and_keeps_the_rest(spark):
     masked = {r.doc_id: r.text for r in mask_personal_data(docs).collect()}
     assert masked[7] == "日本 [EMAIL]\n[PHONE]\t[IP]"
     assert [masked[i] for i in (0, 1, 2, 11)] == [None, "", "nothing here", TEXTS[11]]
+
+
+def test_many_matches_in_one_text(spark):
+    text = " ".join(f"10.{i // 250}.{i % 250}.7 a{i}@b.org" for i in range(3000))
+    row = personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert [(s.kind, s.start, s.end) for s in row.spans] == base_spans(text)
+    masked = mask_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().text
+    assert masked == " ".join(["[IP] [EMAIL]"] * 3000)

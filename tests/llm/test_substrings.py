@@ -47,5 +47,13 @@ def test_crowded_anchors_are_compared_in_parts(spark, monkeypatch):
     check(spark, documents(), 20)
 
 
+def test_repeated_ids_are_documents_of_their_own(spark):
+    rng = random.Random(2)
+    a, b, c = (prose(rng, 80) for _ in range(3))
+    rows = [(1, a, "en", "s", 0), (2, f"{a} {b}", "en", "s", 0), (2, f"{b} {a}", "en", "s", 0), (3, f"{c} {b}", "en", "s", 0)]
+    found = substrings.remove_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id, r.kept_text) for r in found) == sorted([(1, a), (2, b), (2, b), (3, c)])
+
+
 def test_empty_table(spark):
     assert substrings.remove_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
