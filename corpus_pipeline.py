@@ -24,9 +24,13 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group; repeated ids count once, rows without an id stay."""
+    """The document with the smallest id of each group.
+
+    Rows equal in id and text count once.  Different texts that share an id all
+    stay if one of them does, and so do rows without an id.
+    """
     first = simhash_groups(docs, shingle=3, max_bits=2).where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    named = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return named.union(docs.where("doc_id is null"))
 
 
@@ -40,7 +44,8 @@ def repeat_to_source_weights(spark: SparkSession, docs: DataFrame, sf_dir: str)
     copies = (mix_sources(docs).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("copies"))
               .where("copies > 0"))
     taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["mixed_id"]))
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(*docs.columns)
+    each = F.explode(F.sequence(F.lit(1).cast("long"), copies["copies"])).alias("__copy")
+    return taken.select(*[docs[c] for c in docs.columns], each).drop("__copy")
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,15 +1,18 @@
-"""Jobs that follow fires as they develop: events, early warning and forecasts."""
+"""Jobs that follow fires as they develop, and compare places, periods and feeds: events, alerts, forecasts, levels."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from emberlens.operators import cells, events, forecast
+from emberlens.operators import cells, events, forecast, nearest, shifts, surface
 from emberlens.operators.pollution import pollution_days
+from emberlens.operators.spatial import CountyIndex
 from emberlens.plans import inputs
 from emberlens.plans.stream_jobs import file_glob
 from emberlens.session import new_run_dir
 from emberlens.sources.io import write_table
+from emberlens.sources.reports import located_reports
 from emberlens.sources.tables import table_path
 from emberlens.streaming.county_alerts import CountyAlertStream
 
@@ -48,3 +51,34 @@ def pollution_risk_forecast(spark: SparkSession, data_dir: str, out_dir: str | N
     found = spark.read.parquet(write_table(found, f"{out}/forecasts"))
     write_table(forecast.forecast_errors(found), f"{out}/errors")
     return found.drop("baseline")
+
+
+def straw_nearest_fires(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 3, days: int = 1) -> DataFrame:
+    """The fires nearest to each straw report around its date; reports that no fire confirms are written apart."""
+    out = (out_dir or new_run_dir(spark, "straw_nearest_fires")).rstrip("/")
+    reports = located_reports(inputs.reports(spark, data_dir))
+    fires = inputs.fires(spark, data_dir, ["fire_id", "acq_date", "lon", "lat"])
+    found = spark.read.parquet(write_table(nearest.nearest_fires(reports, fires, k, days), f"{out}/nearest_fires"))
+    write_table(reports.join(found, "report_id", "left_anti"), f"{out}/unconfirmed_reports")
+    return found
+
+
+def county_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When burning in each county moved to a lasting new level within 2010-2019."""
+    counties = inputs.counties(spark, data_dir)
+    fires = inputs.fires(spark, data_dir, ["fire_id", "lon", "lat", "year", "month"])
+    pairs = CountyIndex.build(counties).join(fires, how="inner")
+    return shifts.level_shifts(pairs.groupBy("county_id", "year", "month").agg(F.count("*").alias("n")), counties)
+
+
+def fire_density_surface(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fires per small cell, each spread over the cells within 20 km."""
+    return surface.density_surface(inputs.fires(spark, data_dir, ["fire_id", "lon", "lat", "year"]))
+
+
+def burned_places_by_range(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write a sketch of the burned places of each day; return how many places burned between any two months."""
+    out = (out_dir or new_run_dir(spark, "burned_places_by_range")).rstrip("/")
+    fires = inputs.fires(spark, data_dir, ["fire_id", "acq_date", "lon", "lat", "year"]).where("year between 2010 and 2019")
+    daily = spark.read.parquet(write_table(surface.daily_place_sketches(fires), f"{out}/daily_places"))
+    return surface.burned_places_by_range(daily)
