@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from emberlens.functions.numeric import erfc, percent
 from emberlens.operators.crops import AGRI_CLASSES, agri_class
 from emberlens.operators.one_row import with_one_row
-from emberlens.operators.ranking import (exact_quantiles, quantiles_from_ranked,
+from emberlens.operators.ranking import (exact_quantiles, exact_summary, quantiles_from_ranked,
                                          ranked_histogram)
-from emberlens.operators.temporal import frp_moments
 
 QUARTILES = (0.25, 0.5, 0.75)
 QUARTILE_NAMES = ("q25", "q50", "q75")
@@ -35,9 +34,7 @@ def describe_frp(df: DataFrame, group_col: str) -> DataFrame:
 
     One row per group present, even when none of its FRP values is known.
     """
-    moments = frp_moments(df, [group_col])
-    quarts = exact_quantiles(df, [group_col], "frp", QUARTILES, QUARTILE_NAMES)
-    return moments.join(quarts, group_col, "left").select(group_col, *DESCRIBE_COLUMNS)
+    return exact_summary(df, [group_col], "frp", QUARTILES, QUARTILE_NAMES).select(group_col, *DESCRIBE_COLUMNS)
 
 
 def describe_by_class(classified: DataFrame) -> DataFrame:
@@ -45,12 +42,10 @@ def describe_by_class(classified: DataFrame) -> DataFrame:
 
 
 def energy_share(classified: DataFrame) -> DataFrame:
-    """:func:`describe_frp` per agricultural class, FRP sum and share of the total."""
+    """The figures of :func:`describe_frp` per agricultural class, FRP sum and share of the total."""
     c = classified.withColumn("agri_class", agri_class("fire_type"))
-    d = describe_frp(c, "agri_class")
-    sums = c.groupBy("agri_class").agg(F.coalesce(F.sum("frp"), F.lit(0.0)).alias("frp_sum"))
-    j = d.join(sums, "agri_class")
-    return j.withColumn("share_pct", percent("frp_sum", F.sum("frp_sum").over(Window.partitionBy())))
+    d = exact_summary(c, ["agri_class"], "frp", QUARTILES, QUARTILE_NAMES).select("agri_class", *DESCRIBE_COLUMNS, "frp_sum")
+    return d.withColumn("share_pct", percent("frp_sum", F.sum("frp_sum").over(Window.partitionBy())))
 
 
 def box_stats(classified: DataFrame, group_col: str = "fire_type", whisker: float = 1.5) -> DataFrame:

@@ -45,17 +45,19 @@ def value_range(v: Column, per_octave: int = RANGES_PER_OCTAVE) -> Column:
 
 def with_rank_offsets(hist: DataFrame, group_cols: Sequence[str], value_col: str,
                       count_col: str = "n", per_octave: int = RANGES_PER_OCTAVE) -> DataFrame:
-    """Add ``before`` (rows of the group with a smaller value) and ``n_group``."""
+    """Add ``before`` (rows of the group with a smaller value), ``n_group`` and ``mean_group``."""
     g = list(group_cols)
-    h = hist.withColumn("_range", value_range(F.col(value_col), per_octave))
-    totals = h.groupBy(*g, "_range").agg(F.sum(count_col).alias("_rt"))
+    # A missing value stands before all others; its count should be 0.
+    h = hist.withColumn("_range", F.coalesce(value_range(F.col(value_col), per_octave), F.lit(-2 ** 62)))
+    totals = h.groupBy(*g, "_range").agg(F.sum(count_col).alias("_rt"), F.sum(F.col(count_col) * F.col(value_col)).alias("_rs"))
     by_group = Window.partitionBy(*g) if g else Window.partitionBy()
     offsets = totals.select(
         *g, "_range",
         F.coalesce(F.sum("_rt").over(by_group.orderBy("_range")
                                      .rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_off"),
-        F.sum("_rt").over(by_group).alias("n_group"))
+        F.sum("_rt").over(by_group).alias("n_group"),
+        F.try_divide(F.sum("_rs").over(by_group), F.sum("_rt").over(by_group)).alias("mean_group"))
     within = Window.partitionBy(*g, "_range").orderBy(value_col) \
         .rowsBetween(Window.unboundedPreceding, -1)
     ranked = h.join(offsets, g + ["_range"], "inner").withColumn(
@@ -77,12 +79,14 @@ def _prob_name(p: float) -> str:
 
 def quantiles_from_ranked(ranked: DataFrame, group_cols: Sequence[str], value_col: str,
                           probs: Sequence[float],
-                          names: Sequence[str] | None = None) -> DataFrame:
+                          names: Sequence[str] | None = None,
+                          more: Sequence[Column] = ()) -> DataFrame:
     """Exact quantiles by linear interpolation between order statistics.
 
     The p-quantile of n sorted values sits at 0-based position p * (n - 1);
     between two order statistics it interpolates linearly, so the median of
-    an even count is the mean of the two middle values.
+    an even count is the mean of the two middle values.  ``more`` are named
+    aggregates of the ranked histogram that are returned beside them.
     """
     g = list(group_cols)
     names = list(names or [_prob_name(p) for p in probs])
@@ -92,7 +96,7 @@ def quantiles_from_ranked(ranked: DataFrame, group_cols: Sequence[str], value_co
     def covers(k: Column) -> Column:
         return (F.col("before") <= k) & (k < F.col("before") + F.col("n"))
 
-    aggs = []
+    aggs = list(more)
     for p, name in zip(probs, names):
         pos = F.lit(float(p)) * (n - 1)
         lo, hi = F.floor(pos), F.ceil(pos)
@@ -100,7 +104,7 @@ def quantiles_from_ranked(ranked: DataFrame, group_cols: Sequence[str], value_co
                  F.max(F.when(covers(hi), v)).alias(f"_{name}_hi"),
                  F.max(pos - lo).alias(f"_{name}_t")]
     q = ranked.groupBy(*g).agg(*aggs)
-    outs = []
+    outs = [c for c in q.columns[len(g):len(g) + len(more)]]
     for name in names:
         lo_v, hi_v, t = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_t")
         outs.append(F.when(t == 0, lo_v).otherwise(lo_v + (hi_v - lo_v) * t).alias(name))
@@ -112,3 +116,21 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     """Exact quantiles of ``value_col`` per group over its non-null values."""
     ranked = ranked_histogram(df, group_cols, value_col)
     return quantiles_from_ranked(ranked, group_cols, value_col, probs, names)
+
+
+def exact_summary(df: DataFrame, group_cols: Sequence[str], value_col: str,
+                  probs: Sequence[float], names: Sequence[str] | None = None) -> DataFrame:
+    """Count, mean, sample deviation, extremes, sum and exact quantiles of ``value_col`` per group.
+
+    Columns are ``<value_col>_count``, ``_mean``, ``_std``, ``_min``, ``_max`` and ``_sum``, then the
+    quantiles.  Everything comes from one histogram.  Nulls do not count, but a group that has
+    nothing else keeps its row.
+    """
+    hist = df.groupBy(*group_cols, value_col).agg(F.count(value_col).alias("n"))
+    v, n, mean = F.col(value_col), F.col("n"), F.col("mean_group")
+    # The mean is known on every row, so deviations are summed without cancellation.
+    spread = F.sqrt(F.try_divide(F.sum(n * (v - mean) * (v - mean)), F.sum("n") - 1))
+    figures = {"count": F.sum("n"), "mean": F.max(mean), "std": spread, "min": F.min(v), "max": F.max(v),
+               "sum": F.coalesce(F.sum(n * v), F.lit(0.0))}
+    return quantiles_from_ranked(with_rank_offsets(hist, group_cols, value_col), group_cols, value_col, probs, names,
+                                 [c.alias(f"{value_col}_{name}") for name, c in figures.items()])

@@ -17,7 +17,7 @@ from emberlens.functions.calendar import (PEAK_SEASON_MONTHS, iso_week, iso_year
                                           weeks_in_iso_year, year_month_label)
 from emberlens.functions.numeric import percent, round_half_even
 from emberlens.operators.one_row import with_one_row
-from emberlens.operators.ranking import exact_quantiles
+from emberlens.operators.ranking import exact_quantiles, exact_summary
 
 STUDY_YEARS = tuple(range(2010, 2020))
 SPRING_MONTHS = (3, 4, 5)
@@ -89,19 +89,9 @@ def dekad_summary(dekads: DataFrame) -> DataFrame:
     return dekads.agg(F.count(F.lit(1)).alias("n_groups"), F.max("fire_count").alias("max_count"))
 
 
-def frp_moments(fires: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, minimum and maximum of non-null FRP."""
-    return fires.groupBy(*group_cols).agg(
-        F.count("frp").alias("frp_count"), F.avg("frp").alias("frp_mean"),
-        F.stddev_samp("frp").alias("frp_std"), F.min("frp").alias("frp_min"),
-        F.max("frp").alias("frp_max"))
-
-
 def yearly_frp_stats(fires: DataFrame) -> DataFrame:
     """Mean, sample deviation, min, max and exact median of FRP per year."""
-    moments = frp_moments(fires, ["year"])
-    med = exact_quantiles(fires, ["year"], "frp", [0.5], ["frp_median"])
-    return moments.join(med, "year", "left").select(
+    return exact_summary(fires, ["year"], "frp", [0.5], ["frp_median"]).select(
         "year", "frp_mean", "frp_std", "frp_min", "frp_max", "frp_median")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emberlens.operators import pollution as p
 from emberlens.operators import regression as r
 from emberlens.plans import inputs
+from emberlens.session import shared_dir
 from emberlens.sources.fires import CLEAN_FIRES_SQL
 
 _DAILY_COLUMNS = ["fire_id", "acq_date", "frp"]
@@ -16,6 +17,12 @@ def _days(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.pollution_days(inputs.fires(spark, data_dir, _DAILY_COLUMNS))
 
 
+def _written_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily table, computed once for models that read it several times."""
+    shared_dir(spark)
+    return _days(spark, data_dir).checkpoint()
+
+
 def daily_fire_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date: count, total, mean and max of FRP."""
     return p.daily_fire_stats(inputs.fires(spark, data_dir, _DAILY_COLUMNS))
@@ -73,12 +80,12 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_pollution_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares fit of the index on count, total FRP and max FRP."""
-    return r.fit_linear_model(_days(spark, data_dir))
+    return r.fit_linear_model(_written_days(spark, data_dir))
 
 
 def predict_pollution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted index and residual per day."""
-    days = _days(spark, data_dir)
+    days = _written_days(spark, data_dir)
     return r.predict_linear(days, r.fit_linear_model(days))
 
 

@@ -40,10 +40,13 @@ class FireStore:
                 raise
             return self.spark.createDataFrame([], FIRE_DETECTIONS_SCHEMA)
 
+    def batch_path(self, batch_id: int | str) -> str:
+        return f"{self.path}/batch={batch_id}"
+
     def merge(self, batch: DataFrame, batch_id: int | str) -> DataFrame:
         """Add ``batch``, or replace it if it was added before; returns its latest deliveries."""
         latest = latest_delivery(batch.select(*STORE_COLUMNS), STORE_COLUMNS)
-        path = write_table(latest, f"{self.path}/batch={batch_id}")
+        path = write_table(latest, self.batch_path(batch_id))
         return self.spark.read.schema(FIRE_DETECTIONS_SCHEMA).parquet(path)
 
     def clean(self, columns: list[str] | None = None) -> DataFrame:

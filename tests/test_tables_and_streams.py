@@ -13,7 +13,7 @@ from emberlens.plans import ingest_jobs
 from emberlens.sources.fire_store import FireStore
 from emberlens.sources.fires import clean_fires
 from emberlens.sources.reports import clean_reports
-from emberlens.sources.tables import FIRE_DETECTIONS_SCHEMA, read_raw, read_table
+from emberlens.sources.tables import FIRE_DETECTIONS_SCHEMA, STRAW_REPORTS_SCHEMA, read_raw, read_table
 from emberlens.streaming.fire_daily import FireDailyStream
 from emberlens.streaming.straw_monthly import StrawMonthlyStream
 
@@ -32,6 +32,21 @@ def test_ingest_rerun_gives_same_table(spark, sf0001, scratch_dir):
     assert a.count() + q.count() == raw.select("fire_id").distinct().count()
 
 
+def test_reports_in_all_time_layouts_and_their_quarantine(spark, scratch_dir):
+    """Made-up reports: every layout, copies, and times that cannot be read."""
+    times = ["2016-10-03 05:07:09", "2016/10/3 5:07", " 2016-10-03 ", "2016年10月3日 05:07", None, "03.10.2016", "2016-13-03", "soon"]
+    rows = [(i, t, 126.5 if i % 2 else None, 46.0, " 黑龙江 ", "FY", 3, None, None, None) for i, t in enumerate(times)]
+    data = f"{scratch_dir}/data"
+    spark.createDataFrame(rows + rows[:5], STRAW_REPORTS_SCHEMA).write.parquet(f"{data}/straw_reports.parquet")
+    clean = {r.report_id: r for r in ingest_jobs.ingest_straw_reports(spark, data, scratch_dir).collect()}
+    day = dt.date(2016, 10, 3)
+    assert {i: (r.obs_date, r.obs_time.hour, r.obs_time.minute, r.has_point, r.admin_text) for i, r in clean.items()} == {
+        0: (day, 5, 7, False, "黑龙江"), 1: (day, 5, 7, True, "黑龙江"), 2: (day, 0, 0, False, "黑龙江"), 3: (day, 5, 7, True, "黑龙江")}
+    rejected = spark.read.parquet(f"{scratch_dir}/quarantine").collect()
+    assert {r.report_id: r.reject_reason for r in rejected} == {4: "missing_time"} | dict.fromkeys((5, 6, 7), "unreadable_time")
+    assert len(rejected) == 4
+
+
 def test_upsert_equals_full_ingest_for_several_cutoffs(spark, sf0001, scratch_dir):
     raw = read_raw(spark, sf0001, "fire_detections")
     expected = _set(clean_fires(raw), ["fire_id", "acq_date", "frp", "ingested_at"])
