@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from emberlens.sources.fires import clean_fires, latest_delivery, validate_latest
 from emberlens.sources.io import write_table
@@ -40,6 +41,10 @@ class FireStore:
                 raise
             return self.spark.createDataFrame([], FIRE_DETECTIONS_SCHEMA)
 
+    def deliveries_by_batch(self) -> DataFrame:
+        """The rows of all batches with the number of their ``batch``; batch ids must be numbers."""
+        return self.spark.read.schema(StructType([*FIRE_DETECTIONS_SCHEMA, StructField("batch", LongType())])).parquet(self.path)
+
     def batch_path(self, batch_id: int | str) -> str:
         return f"{self.path}/batch={batch_id}"
 

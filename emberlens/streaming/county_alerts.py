@@ -1,50 +1,31 @@
 """Early warning: counties with a busier week than any of their previous year, as detections arrive.
 
-The stream keeps the latest delivery of every fire id as keyed state.  A newer
-delivery takes its predecessor out of the week where it counted and adds itself.
-Each micro-batch turns these moves into changes of county weeks, works out the
-alerts of the counties it touched, and writes both to folders named by its id.
-
-Restarts are safe: state and progress are in the stream's checkpoint, and a batch
-that runs again replaces its own folders by equal ones and reads only those of
-earlier batches.
+Each micro-batch is added to the store of deliveries.  Of the fires that it
+delivers, the place and date that counted before are taken out of their county
+week, and those that count now are added.  The batch then works out the alerts of
+the counties it touched, and writes changes and alerts to folders named by its id.
+
+Restarts are safe: the stream's checkpoint records which files were processed,
+and a batch that runs again replaces its own folders by equal ones and reads only
+those of earlier batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from emberlens.functions.calendar import with_iso_week
-from emberlens.functions.dates import parse_date
 from emberlens.operators.spatial import CountyIndex
-from emberlens.sources.fires import reject_reason
+from emberlens.sources.fire_store import FireStore
+from emberlens.sources.fires import clean_fires
 from emberlens.sources.io import write_table
 from emberlens.sources.tables import FIRE_DETECTIONS_SCHEMA
 
-MOVES = "acq_date string, lon double, lat double, change int"
 WEEKS = "county_id long, iso_year int, iso_week int, change long, batch long"
 ALERTS = "county_id long, iso_year int, iso_week int, fire_count long, previous_max long, batch long"
 
 
-def moves(key: tuple, deliveries: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Where one fire stops and starts to count.  A delivery with an empty date is not usable and counts nowhere."""
-    known = latest = state.get if state.exists else (-1, "", 0.0, 0.0)
-    for rows in deliveries:
-        at = rows["arrived"].to_numpy().argmax()
-        if rows["arrived"].iat[at] > latest[0]:
-            latest = tuple(rows[name].iat[at] for name in ("arrived", "acq_date", "lon", "lat"))
-    if latest is not known:
-        state.update(latest)
-        changes = [(*place[1:], change) for place, change in ((known, -1), (latest, 1)) if place[1]]
-        if changes and known[1:] != latest[1:]:
-            yield pd.DataFrame(changes, columns=["acq_date", "lon", "lat", "change"])
-
-
 def busy_weeks(weeks: DataFrame, first_year: int = 2011) -> DataFrame:
     """County weeks with more fires than every week of the county's previous ISO year."""
     before = weeks.groupBy("county_id", (F.col("iso_year") + 1).alias("iso_year")).agg(F.max("fire_count").alias("previous_max"))
@@ -60,12 +41,24 @@ class CountyAlertStream:
         self.spark = spark
         self.index = CountyIndex.build(counties)
         self.state_dir = state_dir.rstrip("/")
+        self.store = FireStore(spark, f"{self.state_dir}/store")
         self.weeks_path = f"{self.state_dir}/week_changes"
         self.alerts_path = f"{self.state_dir}/alerts"
         self.checkpoint = f"{self.state_dir}/_checkpoint"
 
-    def process_batch(self, changes: DataFrame, batch_id: int) -> None:
-        places = changes.groupBy(F.to_date("acq_date").alias("acq_date"), "lon", "lat").agg(F.sum("change").alias("change")).where("change != 0")
+    def moves(self, batch_id: int) -> DataFrame:
+        """Places and dates where fires of this batch stop (-1) or start (1) to count."""
+        rows = self.store.deliveries_by_batch().where(F.col("batch") <= batch_id)
+        rows = rows.join(rows.where(F.col("batch") == batch_id).select("fire_id"), "fire_id", "left_semi")
+
+        def counted(deliveries: DataFrame, change: int) -> DataFrame:
+            return clean_fires(deliveries, ["fire_id", "acq_date", "lon", "lat"]).select("acq_date", "lon", "lat", F.lit(change).alias("change"))
+
+        return counted(rows, 1).union(counted(rows.where(F.col("batch") < batch_id), -1))
+
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.store.merge(batch, batch_id)
+        places = self.moves(batch_id).groupBy("acq_date", "lon", "lat").agg(F.sum("change").alias("change")).where("change != 0")
         pairs = with_iso_week(self.index.join(places, how="inner"))
         moved = pairs.groupBy("county_id", "iso_year", "iso_week").agg(F.sum("change").alias("change")).where("change != 0")
         write_table(moved, f"{self.weeks_path}/batch={batch_id}")
@@ -81,14 +74,7 @@ class CountyAlertStream:
         reader = self.spark.readStream.schema(FIRE_DETECTIONS_SCHEMA)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        date = parse_date("acq_date")
-        usable = reject_reason(date, F.col("acq_date").isNull()).isNull()
-        deliveries = reader.parquet(source).select(
-            "fire_id", F.unix_micros("ingested_at").alias("arrived"), F.when(usable, date.cast("string")).otherwise("").alias("acq_date"),
-            *[F.when(usable, F.col(c)).otherwise(0.0).alias(c) for c in ("lon", "lat")])
-        changes = deliveries.groupBy("fire_id").applyInPandasWithState(
-            moves, MOVES, "arrived long, acq_date string, lon double, lat double", "update", GroupStateTimeout.NoTimeout)
-        writer = (changes.writeStream.foreachBatch(self.process_batch).outputMode("update")
+        writer = (reader.parquet(source).writeStream.foreachBatch(self.process_batch).outputMode("update")
                   .option("checkpointLocation", self.checkpoint))
         query = (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
         if available_now:

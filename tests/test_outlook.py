@@ -114,8 +114,8 @@ def test_alerts_follow_the_stream_and_survive_a_restart(spark, sf0001, scratch_d
     assert sorted(tuple(r) for r in again.result().collect()) == expected
     assert expected
     # A made-up batch adds many fires in one place; running it again changes nothing.
-    place = clean_fires(raw, ["fire_id", "acq_date", "lon", "lat"]).where("lon between 125 and 127").first()
-    added = spark.createDataFrame([("2019-06-05", place.lon, place.lat, 1000)], "acq_date string, lon double, lat double, change int")
+    place = raw.where("lon between 125 and 127 and lat between 45 and 48").limit(1)
+    added = place.withColumn("acq_date", F.lit("2019-06-05")).withColumn("fire_id", F.explode(F.expr("sequence(1L, 500L)")))
     results = []
     for _ in range(2):
         again.process_batch(added, 1000)
