@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlens.operators import cells, events, forecast, nearest, shifts, surface
+from emberlens.operators import cells, events, forecast, nearest, outbreaks, shifts, surface
 from emberlens.operators.pollution import pollution_days
 from emberlens.operators.spatial import CountyIndex
 from emberlens.plans import inputs
@@ -82,3 +82,9 @@ def burned_places_by_range(spark: SparkSession, data_dir: str, out_dir: str | No
     fires = inputs.fires(spark, data_dir, ["fire_id", "acq_date", "lon", "lat", "year"]).where("year between 2010 and 2019")
     daily = spark.read.parquet(write_table(surface.daily_place_sketches(fires), f"{out}/daily_places"))
     return surface.burned_places_by_range(daily)
+
+
+def burning_outbreaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's block of cells and weeks with far more vegetation fires than its place and season explain."""
+    fires = inputs.fires(spark, data_dir, ["fire_id", "acq_date", "lon", "lat"])
+    return outbreaks.burning_outbreaks(cells.with_static_flag(fires).where("not is_static"))
