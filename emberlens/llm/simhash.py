@@ -162,9 +162,10 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(prints[nodes[linked]]), pa.array(prints[nodes[root[linked]]])],
                                              ["a", "b"])
 
-    # Each row becomes many, so even a small table is worth all partitions.
+    # Each row becomes many, so even a small table is worth all partitions.  Spark drops a
+    # repartition by the column that distinct has just used, hence the hash.
     partitions = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = prints.select("fingerprint").distinct().repartition(partitions, "fingerprint").withColumn("kind", F.lit(0))
+    rows = prints.select("fingerprint").distinct().repartition(partitions, F.xxhash64("fingerprint")).withColumn("kind", F.lit(0))
     regions = {0: (list(range(BITS)), 0)}
     ready = None
     while True:
