@@ -210,13 +210,11 @@ class LicenseIndex:
             for t in np.unique(template).tolist():
                 mine = template == t
                 shifts, first, count = np.unique(shift[mine], return_index=True, return_counts=True)
-                size = len(self.templates[t])
-                if size > LONG:
-                    # Shifts that one band covers count together; a few common phrases do not make a license text.
+                if len(self.templates[t]) > LONG:
+                    # Of shifts that one band covers, the most frequent one stands for all.
                     _, group = np.unique(shifts // (self.band(t) // 2), return_inverse=True)
                     most = np.lexsort((-count, group))
                     most = most[np.unique(group[most], return_index=True)[1]]
-                    most = most[np.bincount(group, count)[group[most]] >= size // 50]
                     shifts, first = shifts[most], first[most]
                 found += [(t, *place) for place in self._places(t, words, list(zip(at[mine][first].tolist(), shifts.tolist())))]
         return found

@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 from texts import SCHEMA, prose
 
-from emberlens.llm.licenses import TEMPLATES, align, license_notices
+from emberlens.llm.licenses import RUN, TEMPLATES, align, license_notices, plain_words, winnow
+from emberlens.llm.words import runs
 
 
 def test_notices_are_found_with_their_places(spark):
@@ -65,6 +67,21 @@ def test_whole_license_texts_are_covered_to_their_end(spark):
         assert {n for n, _ in found} <= {name, "All-Rights-Reserved"}, name
 
 
+def test_a_long_text_is_found_by_few_shared_fingerprints(spark):
+    # A made-up license whose copy differs in just those words that break all fingerprints but ten.
+    words = [f"term{i}" for i in range(600)]
+    prints = winnow(runs(plain_words(pa.array([" ".join(words)])).hashes(), RUN)).tolist()
+    copy, broken = list(words), -1
+    for at in prints[9:-1]:
+        if at > broken:
+            broken = min(at + RUN - 1, prints[-1] - 1)
+            copy[broken] = "other"
+    assert copy.count("other") <= 0.2 * len(words)
+    docs = spark.createDataFrame([(1, f"w1 {' '.join(copy)} w2", "en", "s", 0), (2, " ".join(words[-90:]), "en", "s", 0)], SCHEMA)
+    found = license_notices(docs, templates={"Own": (" ".join(words),)}).collect()
+    assert [(r.doc_id, r.coverage) for r in found] == [(1, 1 - copy.count("other") / len(words))]
+
+
 def test_alignment_equals_a_full_table():
     rng = np.random.default_rng(1)
     for _ in range(50):
