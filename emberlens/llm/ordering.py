@@ -75,12 +75,12 @@ def sequence_counts(rows: DataFrame, tokenizer: str, length: int) -> np.ndarray:
 
 def write_training_order(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", tokenizer: str | None = None,
                          key: int = 1, length: int = 512, end_id: int = 0, per_shard: int = 16384,
-                         folder: str | None = None) -> DataFrame:
+                         folder: str | None = None, id_bytes: int = 2) -> DataFrame:
     """Write all documents as token sequences in training order and return where each one is.
 
     A document is its ids and ``end_id``, cut every ``length`` ids; records
-    are little-endian 16-bit ids, the last one of a document filled up with
-    ``end_id``.  Columns: ``slot``, ``shard`` (file path), ``byte_offset``,
+    are little-endian ids of ``id_bytes`` bytes (2 or 4), the last one of a
+    document filled up with ``end_id``.  An id that needs more bytes is an error.  Columns: ``slot``, ``shard`` (file path), ``byte_offset``,
     ``doc_id``, ``start``, ``length`` (without filling) and ``ids_crc32``, read
     back from the file.  A null or empty text is one ``end_id``; repeated rows
     are written as often as they occur; an empty table writes nothing.  Files go
@@ -88,9 +88,11 @@ def write_training_order(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     another; a repeated task replaces its file by an equal one.  The documents
     are read twice and must not change in between, which is checked.
     """
-    spark = docs.sparkSession
+    if id_bytes not in (2, 4) or not 0 <= end_id < 256**id_bytes:
+        raise ValueError("id_bytes must be 2 or 4 and hold end_id")
+    spark, width = docs.sparkSession, f"<u{id_bytes}"
     place = folder or f"{new_run_dir(spark, 'training_order')}/shards"
-    stride = 2 * length
+    stride = id_bytes * length
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
     tokenizer = tokenizer or default_tokenizer()
@@ -102,9 +104,11 @@ def write_training_order(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
         own_part, done = TaskContext.get().partitionId(), 0
         for part in slices(batches, "text"):
             ids, offsets = encoder(tokenizer).encode(part.column("text"))
+            if len(ids) and int(ids.max()) >= 256**id_bytes:
+                raise ValueError(f"token id {ids.max()} needs more than {id_bytes} bytes")
             row, starts, parts = [], [], []
             for at, (first, last) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
-                own = np.append(ids[first:last], np.uint32(end_id)).astype("<u2")
+                own = np.append(ids[first:last], np.uint32(end_id)).astype(width)
                 for start in range(0, len(own), length):
                     row.append(at)
                     starts.append(start)
@@ -130,7 +134,7 @@ def write_training_order(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     def shard(store: fs.FileSystem, root: str, rows: pa.RecordBatch) -> pa.RecordBatch:
         name = f"part-{rows.column('part')[0].as_py():08d}.bin"
         unfinished = posixpath.join(root, f".{name}.{uuid.uuid4().hex}")
-        filler = np.full(length, end_id, "<u2").tobytes()
+        filler = np.full(length, end_id, width).tobytes()
         ids = rows.column("ids").to_pylist()
         with store.open_output_stream(unfinished) as out:
             for own in ids:
@@ -143,7 +147,7 @@ def write_training_order(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
         n_rows = len(rows)
         return pa.RecordBatch.from_arrays(
             [rows.column("slot"), pa.array([f"{place}/{name}"] * n_rows), pa.array(np.arange(n_rows) * stride),
-             rows.column("doc_id"), rows.column("start"), pa.array(np.array(sizes, np.int64) // 2),
+             rows.column("doc_id"), rows.column("start"), pa.array(np.array(sizes, np.int64) // id_bytes),
              pa.array(np.array(sums, np.int64))],
             ["slot", "shard", "byte_offset", "doc_id", "start", "length", "ids_crc32"])
 

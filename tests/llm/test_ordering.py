@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyarrow import fs
 from texts import SCHEMA, odd_documents
 
@@ -38,5 +39,15 @@ def test_records_hold_every_token_in_slot_order(spark):
     assert sum(len(f) for f in files.values()) == len(got)
 
 
+def test_large_ids_are_written_whole_or_refused(spark):
+    docs = spark.createDataFrame([(1, None, "en", "s", 0), (2, "two words", "en", "s", 0)], SCHEMA)
+    for r in write_training_order(docs, length=8, end_id=70000, id_bytes=4).collect():
+        store, path = fs.FileSystem.from_uri(r.shard)
+        records = np.frombuffer(store.open_input_stream(path).read(), "<u4").reshape(-1, 8)
+        assert r.byte_offset == 32 * r.slot and records[r.slot][r.length - 1:].tolist() == [70000] * (9 - r.length)
+    with pytest.raises(ValueError, match="end_id"):
+        write_training_order(docs, end_id=70000)
+
+
 def test_empty_table(spark):
     assert write_training_order(spark.createDataFrame([], SCHEMA)).count() == 0
