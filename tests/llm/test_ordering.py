@@ -39,6 +39,16 @@ def test_records_hold_every_token_in_slot_order(spark):
     assert sum(len(f) for f in files.values()) == len(got)
 
 
+def test_the_order_does_not_depend_on_partitions(spark):
+    rows = odd_documents()
+    rows += rows[:3] * 20
+    orders = []
+    for layout in (spark.createDataFrame(rows, SCHEMA).coalesce(1), spark.createDataFrame(rows[::-1], SCHEMA).repartition(7)):
+        got = write_training_order(layout, length=64, per_shard=50).collect()
+        orders.append(sorted((r.slot, r.doc_id, r.start, r.ids_crc32) for r in got))
+    assert orders[0] == orders[1]
+
+
 def test_large_ids_are_written_whole_or_refused(spark):
     docs = spark.createDataFrame([(1, None, "en", "s", 0), (2, "two words", "en", "s", 0)], SCHEMA)
     for r in write_training_order(docs, length=8, end_id=70000, id_bytes=4).collect():
