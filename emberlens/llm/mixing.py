@@ -57,13 +57,10 @@ def balanced_multipliers(masses: DataFrame, targets: DataFrame, most: float, tol
 
     ``masses`` holds the words (``mass``) of each source and prior rate.
     """
-    # Where no rate meets the ceiling, this first guess is already the solution.
-    untilted = masses.groupBy("source").agg(F.sum(F.col("mass") * F.col("prior")).alias("untilted"))
-    guess = F.when((F.col("target") > 0) & (F.col("untilted") > 0), F.ln(F.col("target") / F.col("untilted"))).otherwise(0.0)
     # Newton steps may overshoot where rates meet the ceiling, so each multiplier
     # stays between the last one that took too little and the last that took too much.
-    state = saved(targets.join(untilted, "source").select(
-        *targets.columns, guess.alias("multiplier"), F.lit(-50.0).alias("low"), F.lit(50.0).alias("high")))
+    state = saved(targets.select(
+        "*", F.lit(0.0).alias("multiplier"), F.lit(-50.0).alias("low"), F.lit(50.0).alias("high")))
     for _ in range(_MAX_STEPS):
         tilted = F.col("prior") * F.exp("multiplier")
         taken = F.sum(F.col("mass") * F.least(tilted, F.lit(most)))
@@ -99,20 +96,25 @@ def _copies(block: pd.DataFrame) -> pd.DataFrame:
 
 
 def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
-                weights: tuple[float, ...] = (1, 2, 3), most: float = 3.0, prior: str | None = None) -> DataFrame:
+                weights: tuple[float, ...] = (1, 2, 3), most: float = 3.0, prior: str | None = None,
+                half_length: int = 0) -> DataFrame:
     """How many ``copies`` of each document the mix takes, with ``rate``, ``size`` and its source's figures.
 
     One row per input row, in the columns ``row`` (its number), ``doc_id``,
     ``size`` (words), ``source_size``, ``target``, ``rate`` and ``copies``.
     ``prior`` names a column of relative rates, 1 by default; a null or
-    negative rate counts as 0.  Null sources form one source; null and empty
+    negative rate counts as 0.  With ``half_length``, short texts are repeated less: one of so
+    many words gets half the prior rate of a very long one.  Null sources form one source; null and empty
     texts have size 0.  Copies never exceed ``most``.  Reruns agree.
     """
     wanted = F.lit(1.0) if prior is None else F.greatest(F.lit(0.0), F.coalesce(F.col(prior).cast("double"), F.lit(0.0)))
     # A name of its own for the null source lets plain equality join it.
     name = F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
+    # In 32 steps, so that a source has few different rates to sum over.
+    by_length = F.greatest(F.lit(1.0), F.ceil(32 * F.col("size") / (F.col("size") + half_length))) / 32
     rows = saved(docs.select(F.col(doc_id).alias("doc_id"), name.alias("source"),
                              word_count(text).alias("size"), wanted.alias("prior"))
+                 .withColumn("prior", F.col("prior") * (by_length if half_length else F.lit(1.0)))
                  .withColumn("row", F.monotonically_increasing_id()))
     masses = saved(rows.groupBy("source", "prior").agg(F.sum("size").alias("mass"), F.count("*").alias("n")))
     sources = masses.groupBy("source").agg(F.sum("mass").alias("source_size"))

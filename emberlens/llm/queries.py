@@ -40,8 +40,8 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document a mix with weighted sources takes."""
-    mixed = mixing.mix_sources(read(spark, data_dir, "documents"), weights=(1, 2, 3), most=3.0)
+    """How many words of each document a mix with weighted sources takes; short texts are repeated less."""
+    mixed = mixing.mix_sources(read(spark, data_dir, "documents"), weights=(1, 2, 3), most=3.0, half_length=50)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 
