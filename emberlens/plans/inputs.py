@@ -32,3 +32,7 @@ def counties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rasters(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw(spark, data_dir, "maturity_rasters")
+
+
+def crop_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_raw(spark, data_dir, "crop_records")

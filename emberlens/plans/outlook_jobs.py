@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlens.operators import cells, events, forecast, nearest, outbreaks, shifts, surface
+from emberlens.operators import cells, events, forecast, nearest, outbreaks, risk, shifts, surface
 from emberlens.operators.pollution import pollution_days
 from emberlens.operators.spatial import CountyIndex
 from emberlens.plans import inputs
@@ -53,6 +53,23 @@ def pollution_risk_forecast(spark: SparkSession, data_dir: str, out_dir: str | N
     return found.drop("baseline")
 
 
+def cell_fire_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None, first_day: str = "2010-01-04",
+                   forecast_from: str = "2018-12-31", weeks: int = 52) -> DataFrame:
+    """How likely each grid cell is to burn in each week from ``forecast_from`` on, from earlier fires only.
+
+    Both days are Mondays.  The fitted model is saved, and the errors of the forecast and of
+    "as often as before" are written beside it.
+    """
+    out = (out_dir or new_run_dir(spark, "cell_fire_risk")).rstrip("/")
+    fires = inputs.fires(spark, data_dir, ["fire_id", "acq_date", "lon", "lat"])
+    history = spark.read.parquet(write_table(risk.burning_weeks(fires, first_day, forecast_from, weeks), f"{out}/history"))
+    model = risk.fit_risk(history)
+    model.write().overwrite().save(f"{out}/model")
+    found = spark.read.parquet(write_table(risk.cell_risk(history, model), f"{out}/risks"))
+    write_table(risk.risk_errors(found), f"{out}/errors")
+    return found.drop("baseline")
+
+
 def straw_nearest_fires(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 3, days: int = 1) -> DataFrame:
     """The fires nearest to each straw report around its date; reports that no fire confirms are written apart."""
     out = (out_dir or new_run_dir(spark, "straw_nearest_fires")).rstrip("/")

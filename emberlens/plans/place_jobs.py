@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlens.functions.geo import mercator_x, mercator_y
-from emberlens.operators import cells, crops, temporal
+from emberlens.operators import cells, cropland, crops, temporal
+from emberlens.operators.spatial import CountyIndex
 from emberlens.plans import inputs
 from emberlens.session import new_run_dir
 from emberlens.sources.counties import county_boundaries
 from emberlens.sources.fires import CLEAN_FIRES_SQL
 from emberlens.sources.io import write_table
+from emberlens.sources.rasters import raster_catalog, raster_cells
 from emberlens.sources.reports import CLEAN_REPORTS_SQL
 
 
@@ -49,13 +51,17 @@ def source_comparison_years(spark: SparkSession, data_dir: str, years: tuple[int
         "year", "month", label, "modis_count", "straw_count", "total_events").orderBy("year", "month")
 
 
+def _both_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fires of the study decade with the labels of both classifiers."""
+    fires = inputs.fires(spark, data_dir, ["fire_id", "acq_date", "year", "doy", "lon", "lat"]).where("year between 2010 and 2019")
+    lookup = crops.RasterLookup.build(inputs.rasters(spark, data_dir))
+    maize = crops.classify_maize_first(fires, lookup).select(*fires.columns, "fire_type")
+    return crops.classify_wheat_first(maize, lookup)
+
+
 def classifier_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per study year, how the maize-first and the wheat-first classifier label the same fires."""
-    fires = inputs.fires(spark, data_dir, ["fire_id", "year", "doy", "lon", "lat"]).where("year between 2010 and 2019")
-    lookup = crops.RasterLookup.build(inputs.rasters(spark, data_dir))
-    maize = crops.classify_maize_first(fires, lookup).select("fire_id", "year", "doy", "lon", "lat", "fire_type")
-    both = crops.classify_wheat_first(maize, lookup)
-    counts = both.groupBy("year", "fire_type", "burn_type").agg(F.count("*").alias("fire_count"))
+    counts = _both_labels(spark, data_dir).groupBy("year", "fire_type", "burn_type").agg(F.count("*").alias("fire_count"))
     totals = counts.groupBy("year").agg(F.sum("fire_count").alias("total"))
     pairs = (("maize_burn", "maize_burning"), ("wheat_burn", "wheat_burning"), ("other", "non-crop"))
     agree = F.concat_ws("/", "fire_type", "burn_type").isin(*["/".join(p) for p in pairs])
@@ -63,6 +69,23 @@ def classifier_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
                                               (F.col("fire_count") / F.col("total") * 100).alias("year_percent"))
 
 
+def classifier_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both crop-fire classifiers against the crops that field records show to be mature nearby."""
+    return cropland.classifier_accuracy(_both_labels(spark, data_dir), inputs.crop_records(spark, data_dir))
+
+
+def county_crop_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each county's crop area and ripening day per year, and its crop fires against that area."""
+    rasters, index = inputs.rasters(spark, data_dir), CountyIndex.build(inputs.counties(spark, data_dir))
+    catalog = raster_catalog(rasters)
+    fields = cropland.county_cropland(raster_cells(rasters, catalog), catalog, index)
+    fires = crops.classify_wheat_first(inputs.fires(spark, data_dir, ["fire_id", "year", "doy", "lon", "lat"]),
+                                       crops.RasterLookup.build(rasters))
+    crop = F.when(F.col("burn_type") == "maize_burning", "maize").when(F.col("burn_type") == "wheat_burning", "wheat")
+    return cropland.with_crop_fires(fields, fires.select("year", "lon", "lat", crop.alias("crop")), index).select(
+        "county_id", "crop", "year", "crop_cells", "crop_km2", "median_doy", "crop_fires", "fire_density")
+
+
 def reproject_county_boundaries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the county boundaries in Web Mercator metres and return them."""
     out = (out_dir or new_run_dir(spark, "reproject_county_boundaries")).rstrip("/")

@@ -68,11 +68,21 @@ MATURITY_RASTERS_SCHEMA = T.StructType([
     T.StructField("pixels", T.ArrayType(T.DoubleType())),
 ])
 
+CROP_RECORDS_SCHEMA = T.StructType([
+    T.StructField("record_id", T.LongType()),
+    T.StructField("crop", T.StringType()),
+    T.StructField("maturity_date", T.DateType()),
+    T.StructField("lon", T.DoubleType()),
+    T.StructField("lat", T.DoubleType()),
+    T.StructField("note", T.StringType()),
+])
+
 SCHEMAS = {
     "fire_detections": FIRE_DETECTIONS_SCHEMA,
     "straw_reports": STRAW_REPORTS_SCHEMA,
     "counties": COUNTIES_SCHEMA,
     "maturity_rasters": MATURITY_RASTERS_SCHEMA,
+    "crop_records": CROP_RECORDS_SCHEMA,
 }
 
 
