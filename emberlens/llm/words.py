@@ -22,8 +22,11 @@ SLICE_BYTES = 1_000_000
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of all rows and the row offsets; a null text is empty."""
-    texts = texts.fill_null("").cast(pa.large_string())
+    """The UTF-8 bytes of all rows and the row offsets; a null text is empty.
+
+    Rows may also be binary pieces of texts, which can begin or end inside a character.
+    """
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = texts.buffers()
     if not len(texts):
         return np.empty(0, np.uint8), np.zeros(1, np.int64)

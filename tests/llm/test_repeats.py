@@ -58,6 +58,15 @@ def test_crowded_anchors_are_counted_window_by_window(spark, monkeypatch):
     check(spark, documents(), 100)
 
 
+def test_crowded_anchors_may_cut_characters(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWD", 2)
+    rng = random.Random(8)
+    # Made-up texts around one common passage: most pieces begin or end inside a character of several bytes.
+    passage = "".join(rng.choices("日本語éüж€", k=40))
+    texts = ["".join(rng.choices("漢字かなéß", k=60)) + passage + "".join(rng.choices("漢字かなéß", k=60)) for _ in range(12)]
+    check(spark, [(i, t, "ja", "s", 0) for i, t in enumerate(texts)], 50)
+
+
 def test_repeated_and_missing_ids_are_documents_of_their_own(spark):
     text = "one long line that is told twice " * 3
     rows = [(1, text, "en", "s", 0), (1, text, "en", "s", 0), (1, text + "!", "en", "s", 0), (None, text, "en", "s", 0), (None, None, "en", "s", 0)]
