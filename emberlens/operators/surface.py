@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,36 +16,74 @@ from emberlens.operators.one_row import with_one_row
 EARTH_RADIUS_KM = 6378.137
 # Registers of a place sketch, as a power of two: a standard error of about 0.7 percent.
 SKETCH_SIZE = 14
+# Fires whose weights are summed together, side of the blocks of cells that hold the sums, and weights worked out at once.
+POINTS, BLOCK, AT_ONCE = 200_000, 256, 500_000
+
+
+def _group_bounds(*keys: np.ndarray) -> list[int]:
+    """Where each group of equal neighbouring keys starts, and the number of rows at the end."""
+    new = np.logical_or.reduce([np.diff(k) != 0 for k in keys])
+    return [0, *(np.flatnonzero(new) + 1).tolist(), len(keys[0])] if len(keys[0]) else [0]
+
+
+def _spread(lon: np.ndarray, lat: np.ndarray, cell: float, reach_km: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Cell numbers and summed weights of points, each of which has a weight of 1."""
+    high = int(math.degrees(reach_km / EARTH_RADIUS_KM) / cell) + 1
+    # Degrees of longitude that the reach spans at each latitude; all of them around a pole.
+    turn = np.arcsin(np.minimum(1.0, math.sin(reach_km / EARTH_RADIUS_KM) / np.cos(np.radians(lat))))
+    wide = np.abs((np.degrees(turn) / cell).astype(np.int64) + 1)
+    x0, y0 = np.floor(lon / cell).astype(np.int64), np.floor(lat / cell).astype(np.int64)
+    order = np.lexsort((y0 // BLOCK, x0 // BLOCK, wide))
+    lon, lat, wide, x0, y0 = (v[order] for v in (lon, lat, wide, x0, y0))
+    for first, stop in pairwise(_group_bounds(wide, x0 // BLOCK, y0 // BLOCK)):
+        reach = int(wide[first])
+        dy, dx = np.arange(-high, high + 1), np.arange(-reach, reach + 1)
+        left, low = int(x0[first:stop].min()) - reach, int(y0[first:stop].min()) - high
+        width, height = int(x0[first:stop].max()) + reach - left + 1, int(y0[first:stop].max()) + high - low + 1
+        total, step = np.zeros(width * height), max(1, AT_ONCE // (len(dx) * len(dy)))
+        for at in range(first, stop, step):
+            own = slice(at, min(at + step, stop))
+            x, y = x0[own, None] + dx, y0[own, None] + dy
+            north, south = np.radians(lat[own, None]), np.radians((y + 0.5) * cell)
+            tall = np.sin((south - north) / 2) ** 2
+            across = np.sin(np.radians((x + 0.5) * cell - lon[own, None]) / 2) ** 2
+            half = tall[:, :, None] + (np.cos(north) * np.cos(south))[:, :, None] * across[:, None, :]
+            weight = np.maximum(1 - (2 * EARTH_RADIUS_KM / reach_km * np.arcsin(np.sqrt(np.minimum(half, 1)))) ** 2, 0)
+            weight /= weight.sum(axis=(1, 2), keepdims=True)
+            place = ((y - low) * width)[:, :, None] + (x - left)[:, None, :]
+            total += np.bincount(place.ravel(), weight.ravel(), len(total))
+        reached = np.flatnonzero(total)
+        yield reached % width + left, reached // width + low, total[reached]
 
 
 def density_surface(fires: DataFrame, cell: float = 0.05, reach_km: float = 20.0) -> DataFrame:
     """``cell_x``, ``cell_y``, ``fires`` and ``mean_annual``: every fire spread over the cells around it.
 
     A fire gives a weight of 1 to all cells whose centre is nearer than ``reach_km``, in
-    proportion to 1 - (distance / reach)².  Fires of one point and year are counted
-    before they are spread, and cells are summed on each executor before the shuffle.
+    proportion to 1 - (distance / reach)².  Each task sums the weights of many fires by
+    cell before the shuffle, so that carries cells and not fires.
     """
-    points = fires.groupBy("lon", "lat", "year").agg(F.count("*").alias("n"))
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+
+        def summed() -> Iterator[pa.RecordBatch]:
+            points = np.concatenate(held, axis=1)
+            points = points[:, np.isfinite(points).all(axis=0)]
+            for x, y, weight in _spread(*points, cell, reach_km):
+                yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int32)), pa.array(y.astype(np.int32)), pa.array(weight)],
+                                                 ["cell_x", "cell_y", "weight"])
+
+        for batch in batches:
+            held.append(np.stack([batch.column(c).to_numpy(zero_copy_only=False) for c in ("lon", "lat")]))
+            if sum(h.shape[1] for h in held) >= POINTS:
+                yield from summed()
+                held.clear()
+        if held:
+            yield from summed()
+
     years = fires.agg(F.countDistinct("year").alias("n_years"))
-    points = points.groupBy("lon", "lat").agg(F.sum("n").alias("n"))
-    high = int(math.degrees(reach_km / EARTH_RADIUS_KM) / cell) + 1
-    # Degrees of longitude that the reach spans at this latitude; all of them around a pole.
-    turn = F.asin(F.least(F.lit(1.0), math.sin(reach_km / EARTH_RADIUS_KM) / F.cos(F.radians("lat"))))
-    wide = (F.degrees(turn) / cell).cast("int") + 1
-    x0, y0 = F.floor(F.col("lon") / cell).cast("int"), F.floor(F.col("lat") / cell).cast("int")
-
-    def weight(x, y):
-        lon, lat = (x + 0.5) * cell, (y + 0.5) * cell
-        half = F.sin(F.radians(lat - F.col("lat")) / 2) ** 2 + (
-            F.cos(F.radians("lat")) * F.cos(F.radians(lat)) * F.sin(F.radians(lon - F.col("lon")) / 2) ** 2)
-        return 1 - (2 * EARTH_RADIUS_KM * F.asin(F.sqrt(half)) / reach_km) ** 2
-
-    around = F.flatten(F.transform(F.sequence(y0 - high, y0 + high), lambda y: F.transform(
-        F.sequence(x0 - wide, x0 + wide), lambda x: F.struct(x.alias("x"), y.alias("y"), weight(x, y).alias("w")))))
-    reached = points.withColumn("cells", F.filter(around, lambda c: c["w"] > 0))
-    whole = F.aggregate("cells", F.lit(0.0), lambda total, c: total + c["w"])
-    shares = reached.withColumn("whole", whole).select("n", "whole", F.explode("cells").alias("c"))
-    surface = shares.groupBy(F.col("c.x").alias("cell_x"), F.col("c.y").alias("cell_y")).agg(F.sum(F.col("n") * F.col("c.w") / F.col("whole")).alias("fires"))
+    shares = fires.select("lon", "lat").mapInArrow(spread, "cell_x int, cell_y int, weight double")
+    surface = shares.groupBy("cell_x", "cell_y").agg(F.sum("weight").alias("fires"))
     return with_one_row(surface, years).select("cell_x", "cell_y", "fires", F.try_divide("fires", "n_years").alias("mean_annual"))
 
 

@@ -108,6 +108,15 @@ def test_density_equals_a_direct_sum(spark):
     assert sum(r.fires for r in found) == pytest.approx(5) and found[0].mean_annual == pytest.approx(found[0].fires / 3)
 
 
+def test_density_sums_cells_before_they_are_shuffled(spark):
+    rng = random.Random(5)
+    fires = [(rng.uniform(-170, 170), rng.uniform(-80, 80), 2014) for _ in range(500)] + [(126.3, 46.0, 2015)] * 500
+    found = surface.density_surface(spark.createDataFrame(fires, "lon double, lat double, year int"))
+    assert sum(r.fires for r in found.collect()) == pytest.approx(1000)
+    # No row per fire and cell is made, whose number would be over a hundred times that of the fires.
+    assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_burned_places_stay_within_the_error(spark, sf001, scratch_dir):
     found = {(r.first_month, r.last_month): r.burned_places for r in outlook_jobs.burned_places_by_range(spark, sf001, scratch_dir).collect()}
     assert len(found) == 7260
