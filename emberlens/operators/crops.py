@@ -81,6 +81,34 @@ def _within(doy: Column, value: Column, window: int) -> Column:
     return F.coalesce((value >= doy - window) & (value <= doy + window), F.lit(False))
 
 
+_LOOKED_UP = ("maize_has_raster", "wheat_has_raster", "maize_on_grid", "wheat_on_grid")
+
+
+def _with_maize_first(f: DataFrame, window: int) -> DataFrame:
+    """Add ``fire_type`` to fires with both crops attached; values become NULL when either raster is missing."""
+    both = F.col("maize_has_raster") & F.col("wheat_has_raster")
+    f = f.withColumns({"maize_value": F.when(both, F.col("maize_value")),
+                       "wheat_value": F.when(both, F.col("wheat_value"))})
+    doy = F.col("doy")
+    label = (F.when(_within(doy, F.col("maize_value"), window), MAIZE_FIRST_LABELS[0])
+             .when(_within(doy, F.col("wheat_value"), window), MAIZE_FIRST_LABELS[1])
+             .otherwise(MAIZE_FIRST_LABELS[2]))
+    return f.withColumn("fire_type", label)
+
+
+def _with_wheat_first(f: DataFrame, window: int) -> DataFrame:
+    """Add ``maize_doy``, ``wheat_doy`` and ``burn_type`` to fires with both crops attached."""
+    f = f.withColumns({
+        "maize_doy": F.when(valid_maturity(F.col("maize_value")), F.col("maize_value")),
+        "wheat_doy": F.when(valid_maturity(F.col("wheat_value")), F.col("wheat_value")),
+    })
+    doy = F.col("doy")
+    label = (F.when(_within(doy, F.col("wheat_doy"), window), WHEAT_FIRST_LABELS[0])
+             .when(_within(doy, F.col("maize_doy"), window), WHEAT_FIRST_LABELS[1])
+             .otherwise(WHEAT_FIRST_LABELS[2]))
+    return f.withColumn("burn_type", label)
+
+
 def classify_maize_first(fires: DataFrame, lookup: RasterLookup,
                          window: int = MATCH_WINDOW_DAYS) -> DataFrame:
     """Raw maize and wheat values under each fire; maize wins when both match.
@@ -90,15 +118,7 @@ def classify_maize_first(fires: DataFrame, lookup: RasterLookup,
     ``maize_value``, ``wheat_value`` and ``fire_type``.
     """
     f = lookup.attach(lookup.attach(fires, "maize"), "wheat")
-    both = F.col("maize_has_raster") & F.col("wheat_has_raster")
-    f = f.withColumns({"maize_value": F.when(both, F.col("maize_value")),
-                       "wheat_value": F.when(both, F.col("wheat_value"))})
-    doy = F.col("doy")
-    label = (F.when(_within(doy, F.col("maize_value"), window), MAIZE_FIRST_LABELS[0])
-             .when(_within(doy, F.col("wheat_value"), window), MAIZE_FIRST_LABELS[1])
-             .otherwise(MAIZE_FIRST_LABELS[2]))
-    return f.withColumn("fire_type", label).drop(
-        "maize_has_raster", "wheat_has_raster", "maize_on_grid", "wheat_on_grid")
+    return _with_maize_first(f, window).drop(*_LOOKED_UP)
 
 
 def classify_wheat_first(fires: DataFrame, lookup: RasterLookup,
@@ -109,17 +129,14 @@ def classify_wheat_first(fires: DataFrame, lookup: RasterLookup,
     only its own crop.  Adds ``maize_doy``, ``wheat_doy`` and ``burn_type``.
     """
     f = lookup.attach(lookup.attach(fires, "maize"), "wheat")
-    f = f.withColumns({
-        "maize_doy": F.when(valid_maturity(F.col("maize_value")), F.col("maize_value")),
-        "wheat_doy": F.when(valid_maturity(F.col("wheat_value")), F.col("wheat_value")),
-    })
-    doy = F.col("doy")
-    label = (F.when(_within(doy, F.col("wheat_doy"), window), WHEAT_FIRST_LABELS[0])
-             .when(_within(doy, F.col("maize_doy"), window), WHEAT_FIRST_LABELS[1])
-             .otherwise(WHEAT_FIRST_LABELS[2]))
-    return f.withColumn("burn_type", label).drop(
-        "maize_has_raster", "wheat_has_raster", "maize_on_grid", "wheat_on_grid",
-        "maize_value", "wheat_value")
+    return _with_wheat_first(f, window).drop(*_LOOKED_UP, "maize_value", "wheat_value")
+
+
+def classify_both(fires: DataFrame, lookup: RasterLookup, window: int = MATCH_WINDOW_DAYS) -> DataFrame:
+    """``fire_type`` and ``burn_type`` of both classifiers, from one look at each crop's rasters."""
+    f = lookup.attach(lookup.attach(fires, "maize"), "wheat")
+    # Maize first blanks values that wheat first still needs, so it comes last.
+    return _with_maize_first(_with_wheat_first(f, window), window).select(*fires.columns, "fire_type", "burn_type")
 
 
 def raster_coverage_check(fires: DataFrame, lookup: RasterLookup) -> DataFrame:

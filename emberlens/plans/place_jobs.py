@@ -54,9 +54,7 @@ def source_comparison_years(spark: SparkSession, data_dir: str, years: tuple[int
 def _both_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fires of the study decade with the labels of both classifiers."""
     fires = inputs.fires(spark, data_dir, ["fire_id", "acq_date", "year", "doy", "lon", "lat"]).where("year between 2010 and 2019")
-    lookup = crops.RasterLookup.build(inputs.rasters(spark, data_dir))
-    maize = crops.classify_maize_first(fires, lookup).select(*fires.columns, "fire_type")
-    return crops.classify_wheat_first(maize, lookup)
+    return crops.classify_both(fires, crops.RasterLookup.build(inputs.rasters(spark, data_dir)))
 
 
 def classifier_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,12 @@ def test_classifier_pairs_add_up(spark, sf0001):
     assert all(math.isclose(s, 100) for s in share.values())
 
 
+def test_both_classifiers_share_one_look_at_the_rasters(spark, sf0001):
+    plan = place_jobs._both_labels(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    # For each crop, one join with the catalog and one with the pixel rows.
+    assert plan.count("Join LeftOuter") == 4
+
+
 def test_boundaries_go_to_metres_and_back(spark, sf0001):
     degrees = {r.county_id: r for r in ingest_jobs.load_county_boundaries(spark, sf0001).collect()}
     metres = place_jobs.reproject_county_boundaries(spark, sf0001).collect()
