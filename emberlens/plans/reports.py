@@ -163,8 +163,9 @@ def province_temporal_report(spark: SparkSession, data_dir: str, out_dir: str |
     out = _out(spark, out_dir, "province_temporal_report")
     fires = t.filter_years(_clean_fires_snapshot(spark, data_dir, out, clean_fires), *years)
     own = inputs.counties(spark, data_dir).where(F.col("province") == province)
-    # A fire on a border touches several counties and still counts once.
-    inside = sp.CountyIndex.build(own).join(fires, how="inner").select(*fires.columns).dropDuplicates(["fire_id"])
+    # One province's boundaries fit every task, so the fires stay where they are; one on a border still counts once.
+    index = sp.CountyIndex.build(own)
+    inside = sp.CountyIndex(F.broadcast(index.index), index.cell).join(fires, how="left_semi")
     snap = spark.read.parquet(write_table(inside, f"{out}/province_fires"))
     weekly = spark.read.parquet(write_table(t.weekly_fire_stats(snap), f"{out}/weekly_fire_stats"))
     write_table(t.dekad_fire_stats(snap), f"{out}/dekad_fire_stats")

@@ -140,3 +140,17 @@ def test_weeks_of_one_province(spark, sf0001, clean_fires, counties, fire_hits,
     dekads = spark.read.parquet(f"{scratch_dir}/dekad_fire_stats").collect()
     assert {(r.year, r.month, r.ten_day): r.fire_count for r in dekads} == Counter(
         zip(fires["year"], fires["month"], fires["ten_day"]))
+
+
+def test_province_fires_are_not_compared_with_each_other(spark, sf0001, scratch_dir, monkeypatch):
+    plans, write = {}, reports.write_table
+
+    def noted(df, path, *args, **kwargs):
+        plans[path.rsplit("/", 1)[-1]] = df._jdf.queryExecution().optimizedPlan().toString()
+        return write(df, path, *args, **kwargs)
+
+    monkeypatch.setattr(reports, "write_table", noted)
+    reports.province_temporal_report(spark, sf0001, scratch_dir)
+    assert "Aggregate [fire_id" not in plans["province_fires"]
+    found = spark.read.parquet(f"{scratch_dir}/province_fires")
+    assert found.count() == found.select("fire_id").distinct().count() > 0
