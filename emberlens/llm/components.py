@@ -8,26 +8,12 @@ pre-aggregated and its join partition can be split.
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberlens.llm.storage import saved
 
 
-def local_components(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For ids 0..n-1 and links between ``a`` and ``b``: the smallest id reachable."""
-    label = np.arange(n)
-    while len(a):
-        low, high = np.minimum(label[a], label[b]), np.maximum(label[a], label[b])
-        apart = low != high
-        a, b = a[apart], b[apart]
-        np.minimum.at(label, high[apart], low[apart])
-        while not np.array_equal(label, shorter := label[label]):
-            label = shorter
-    return label
-
-
 def _large_star(links: DataFrame) -> DataFrame:
     both = links.union(links.select("b", "a")).toDF("a", "b")
     lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))

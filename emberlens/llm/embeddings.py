@@ -24,9 +24,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberlens.llm.components import connected_components, local_components
+from emberlens.llm.components import connected_components
 from emberlens.llm.groups import group_starts, whole_groups
 from emberlens.llm.storage import saved
+from emberlens.operators.links import local_components
 
 # Vectors compared in one task; fuller filters are compared block by block.
 CROWD = 4096

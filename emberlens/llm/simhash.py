@@ -23,10 +23,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberlens.llm.components import connected_components, local_components
+from emberlens.llm.components import connected_components
 from emberlens.llm.groups import whole_groups
 from emberlens.llm.storage import saved
 from emberlens.llm.words import Words, slices
+from emberlens.operators.links import local_components
 
 BITS = 64
 CROWD = 4096

@@ -43,15 +43,20 @@ def reburn_cells(fires: DataFrame, gap_days: int = 7) -> DataFrame:
                                    F.max("gap").alias("longest_gap")).where("reburns > 0")
 
 
-def static_locations(fires: DataFrame, per_degree: int = 64) -> DataFrame:
-    """Each location (about one satellite pixel) with its fires, active months and whether it burns all year.
+def with_location(fires: DataFrame, per_degree: int = 64) -> DataFrame:
+    """``fires`` with the numbers of their location, about one satellite pixel."""
+    return fires.withColumn("loc_x", F.floor(F.col("lon") * per_degree).cast("int")).withColumn(
+        "loc_y", F.floor(F.col("lat") * per_degree).cast("int"))
+
+
+def static_locations(fires: DataFrame) -> DataFrame:
+    """Each location of ``fires`` with its fires, active months and whether it burns all year.
 
     A static location has fires in at least half of all months from the first
     fire to the last, and a third of its fires or more outside the peak season.
     """
     month = F.year("acq_date") * 12 + F.month("acq_date")
-    months = fires.groupBy(F.floor(F.col("lon") * per_degree).cast("int").alias("loc_x"),
-                           F.floor(F.col("lat") * per_degree).cast("int").alias("loc_y"), month.alias("month")).agg(F.count("*").alias("n"))
+    months = fires.groupBy("loc_x", "loc_y", month.alias("month")).agg(F.count("*").alias("n"))
     off_peak = F.when(~((F.col("month") - 1) % 12 + 1).isin(*PEAK_MONTHS), F.col("n")).otherwise(0)
     places = months.groupBy("loc_x", "loc_y").agg(F.count("*").alias("active_months"), F.sum("n").alias("fire_count"),
                                                   F.sum(off_peak).alias("off_peak"))
@@ -62,9 +67,8 @@ def static_locations(fires: DataFrame, per_degree: int = 64) -> DataFrame:
 
 def with_static_flag(fires: DataFrame, per_degree: int = 64) -> DataFrame:
     """``fires`` with their location, its active months and whether it is static."""
-    placed = fires.withColumn("loc_x", F.floor(F.col("lon") * per_degree).cast("int")).withColumn(
-        "loc_y", F.floor(F.col("lat") * per_degree).cast("int"))
-    return placed.join(static_locations(fires, per_degree).drop("fire_count"), ["loc_x", "loc_y"])
+    placed = with_location(fires, per_degree)
+    return placed.join(static_locations(placed).drop("fire_count"), ["loc_x", "loc_y"])
 
 
 def hotspot_significance(fires: DataFrame, least_z: float = 1.96) -> DataFrame:

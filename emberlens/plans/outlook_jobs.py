@@ -20,8 +20,12 @@ from emberlens.streaming.county_alerts import CountyAlertStream
 def fire_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the event of every vegetation fire; return each event's duration, size and radiated power."""
     out = (out_dir or new_run_dir(spark, "fire_events")).rstrip("/")
-    flagged = cells.with_static_flag(inputs.fires(spark, data_dir, ["fire_id", "acq_date", "lon", "lat", "frp"]))
-    fires = flagged.where("not is_static").select("fire_id", "acq_date", "loc_x", "loc_y", "frp")
+    fires = cells.with_location(inputs.fires(spark, data_dir, ["fire_id", "acq_date", "lon", "lat", "frp"])).drop("lon", "lat")
+    # Written first, so that the raw fires are collapsed once and Spark knows whether the static locations can be broadcast.
+    fires = spark.read.parquet(write_table(fires, f"{out}/all_fires"))
+    static = cells.static_locations(fires).where("is_static").select("loc_x", "loc_y")
+    static = spark.read.parquet(write_table(static, f"{out}/static_locations"))
+    fires = fires.join(static, ["loc_x", "loc_y"], "left_anti")
     fires = spark.read.parquet(write_table(fires, f"{out}/vegetation_fires"))
     days = spark.read.parquet(write_table(events.event_days(fires), f"{out}/event_days"))
     place = ["loc_x", "loc_y", "acq_date"]

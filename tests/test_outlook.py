@@ -65,6 +65,16 @@ def test_events_equal_a_direct_search(spark):
     assert events.fire_events(events.event_days(spark.createDataFrame([], FIRES))).count() == 0
 
 
+def test_only_fires_near_tile_edges_are_linked_across_the_cluster(spark, monkeypatch):
+    start, links = dt.date(2015, 3, 1), []
+    monkeypatch.setattr(events, "connected_sets", lambda pairs: links.append(pairs.count()) or connected_sets(pairs))
+    # A block inside one tile that burns again and again, and two neighbours on either side of a tile's corner.
+    block = [(100 + 400 * t + 20 * x + y, 5 + x, 5 + y, start + dt.timedelta(20 * t), 1.0) for t in range(5) for x in range(20) for y in range(20)]
+    corner = [(1, 63, 64, start, 2.0), (2, 64, 63, start + dt.timedelta(6), None), (3, -1, 0, start, 1.0), (4, 0, -1, start, 1.0)]
+    check_events(spark, block + corner)
+    assert links and max(links) <= 2 * len(corner)
+
+
 def test_connected_sets(spark):
     links = [(5, 3), (3, 9), (9, 9), (7, 8), (8, 7), (1, 2), (2, 4), (4, 6), (6, None), (40, 41)] + [(100, i) for i in range(101, 160)]
     found = {r.id: r.smallest for r in connected_sets(spark.createDataFrame(links, "a long, b long")).collect()}
