@@ -78,6 +78,7 @@ def straw_nearest_fires(spark: SparkSession, data_dir: str, out_dir: str | None
     """The fires nearest to each straw report around its date; reports that no fire confirms are written apart."""
     out = (out_dir or new_run_dir(spark, "straw_nearest_fires")).rstrip("/")
     reports = located_reports(inputs.reports(spark, data_dir))
+    reports = spark.read.parquet(write_table(reports, f"{out}/located_reports"))
     fires = inputs.fires(spark, data_dir, ["fire_id", "acq_date", "lon", "lat"])
     found = spark.read.parquet(write_table(nearest.nearest_fires(reports, fires, k, days), f"{out}/nearest_fires"))
     write_table(reports.join(found, "report_id", "left_anti"), f"{out}/unconfirmed_reports")

@@ -53,6 +53,22 @@ def test_nearest_fires_equal_a_direct_search(spark):
     check_nearest(spark, reports, fires[:4], k=5, days=3)
 
 
+def test_candidates_do_not_grow_with_the_density_of_fires(monkeypatch):
+    rng, compared, distance = np.random.default_rng(4), [], nearest.great_circle_m
+    monkeypatch.setattr(nearest, "great_circle_m", lambda *points: compared.append(len(points[0])) or distance(*points))
+    for n in (2000, 40000):
+        # Half of the fires and places crowd into a corner of the tile.
+        lon, lat = (np.append(rng.uniform(a, a + 2, c), rng.uniform(a, a + 0.1, c)) for a, c in ((126, n // 2), (46, n // 2)))
+        places, fires = (lon[::n // 400], lat[::n // 400]), (lon + 0.0003, lat, rng.permutation(n))
+        compared.clear()
+        place, fire, metres_apart = nearest.nearest_points(places, fires, 3, 127.0)
+        assert sum(compared) < 100 * len(places[0])
+        for i in range(0, len(places[0]), 20):
+            whole = np.floor(distance(places[0][i], places[1][i], *fires[:2]) + 0.5)
+            expected = np.lexsort((fires[2], whole))[:3]
+            assert fire[place == i].tolist() == expected.tolist() and metres_apart[place == i].tolist() == whole[expected].tolist()
+
+
 def test_reports_without_fires_are_written_apart(spark, sf0001, scratch_dir):
     found = outlook_jobs.straw_nearest_fires(spark, sf0001, scratch_dir)
     rest = spark.read.parquet(f"{scratch_dir}/unconfirmed_reports")
